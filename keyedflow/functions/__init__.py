@@ -11,6 +11,8 @@ from keyedflow.functions.codecs import (
     json_object_text,
     long_to_be_bytes,
     parse_json_object,
+    parsed_field,
+    parsed_ok,
     utf8_bytes,
     utf8_text,
 )
@@ -25,6 +27,8 @@ __all__ = [
     "json_object_text",
     "long_to_be_bytes",
     "parse_json_object",
+    "parsed_field",
+    "parsed_ok",
     "tokenize",
     "utf8_bytes",
     "utf8_text",

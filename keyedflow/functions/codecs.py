@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt"
+# Reader options for strict JSON: no single quotes, no NaN or Infinity.
+_STRICT_JSON = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowComments": "false",
+}
+# Whitespace allowed around a JSON document.
+_BLANKS = "\t\n\r "
 
 
 def utf8_text(col: Column | str) -> Column:
@@ -38,7 +49,7 @@ def long_to_be_bytes(col: Column | str) -> Column:
 
 def is_json_null(text: Column) -> Column:
     """True when a payload is the JSON literal null (a tombstone)."""
-    return F.trim(text, "\t\n\r ") == F.lit("null")
+    return F.trim(text, F.lit(_BLANKS)) == F.lit("null")
 
 
 def json_object_text(text: Column) -> Column:
@@ -47,23 +58,33 @@ def json_object_text(text: Column) -> Column:
     The JSON reader stops after the first complete value, so text after the
     closing brace would otherwise pass unnoticed.
     """
-    t = F.trim(text, "\t\n\r ")
+    t = F.trim(text, F.lit(_BLANKS))
     return t.startswith("{") & t.endswith("}")
 
 
-def parse_json_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
+def parse_json_object(text: Column, schema: T.StructType) -> Column:
     """Parse a JSON object payload against a fixed schema.
 
-    Returns ``(fields, ok)``: ``fields`` is the struct of typed fields and
-    ``ok`` is true when the whole payload is one well-formed JSON object whose
-    fields all have the declared types.  Unknown fields are ignored; absent
-    fields and JSON nulls give null fields.
+    Returns one struct column with the typed fields plus ``_ok``, true when
+    the whole payload is one well-formed JSON object whose fields all have
+    the declared types.  Unknown fields are ignored; absent fields and JSON
+    nulls give null fields.  Select it once and read fields from the
+    result, so the payload is parsed once.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    ok = parsed.isNotNull() & parsed[CORRUPT].isNull() & json_object_text(text)
-    fields = F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])
-    return fields, F.coalesce(ok, F.lit(False))
+    parsed = F.from_json(text, with_corrupt, _STRICT_JSON)
+    return F.struct(parsed.alias("_p"), json_object_text(text).alias("_shape"))
+
+
+def parsed_ok(parsed: Column) -> Column:
+    """Whether a :func:`parse_json_object` result is a valid object."""
+    p = parsed["_p"]
+    return F.coalesce(p.isNotNull() & p[CORRUPT].isNull() & parsed["_shape"], F.lit(False))
+
+
+def parsed_field(parsed: Column, name: str) -> Column:
+    """One typed field of a :func:`parse_json_object` result."""
+    return parsed["_p"][name]
 
 
 def decimal_text(col: Column | str) -> Column:

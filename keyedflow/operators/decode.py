@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyedflow.functions.codecs import be_bytes_to_long, is_json_null, parse_json_object, utf8_text
+from keyedflow.functions.codecs import (
+    be_bytes_to_long,
+    is_json_null,
+    parse_json_object,
+    parsed_field,
+    parsed_ok,
+    utf8_text,
+)
 
 # Status values.
 OK = "ok"
@@ -52,6 +59,10 @@ PRODUCT_STRUCT = "struct<productId:bigint,productName:string,productPrice:decima
 _DATE_ARRAY = r"^\[\s*(\d{1,4})\s*,\s*(\d{1,2})\s*,\s*(\d{1,2})\s*\]$"
 
 
+def _parsed(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    return raw.select("*", parse_json_object(utf8_text(F.col("value")), schema).alias("_j"))
+
+
 def _json_status(value: Column, ok: Column) -> Column:
     text = utf8_text(value)
     return (
@@ -70,18 +81,20 @@ def decode_ticks(raw: DataFrame) -> DataFrame:
     decimal; ``"n/a"`` makes the payload malformed; a null or absent price
     gives status ``missing_price``.
     """
-    fields, ok = parse_json_object(utf8_text(F.col("value")), TICK_FIELDS)
-    status = _json_status(F.col("value"), ok)
-    return raw.select(
+    p = _parsed(raw, TICK_FIELDS)
+    j = F.col("_j")
+    status = _json_status(F.col("value"), parsed_ok(j))
+    price = parsed_field(j, "price")
+    return p.select(
         "partition",
         "offset",
         "ts",
         utf8_text("key").alias("key"),
         F.col("key").alias("key_bytes"),
         "value",
-        fields["symbol"].alias("symbol"),
-        fields["price"].alias("price"),
-        F.when((status == OK) & fields["price"].isNull(), F.lit(MISSING_PRICE)).otherwise(status).alias("status"),
+        parsed_field(j, "symbol").alias("symbol"),
+        price.alias("price"),
+        F.when((status == OK) & price.isNull(), F.lit(MISSING_PRICE)).otherwise(status).alias("status"),
     )
 
 
@@ -118,8 +131,8 @@ def _order_date(text: Column) -> Column:
     y = F.regexp_extract(text, _DATE_ARRAY, 1)
     m = F.regexp_extract(text, _DATE_ARRAY, 2)
     d = F.regexp_extract(text, _DATE_ARRAY, 3)
-    from_array = F.when(y != "", F.try_to_date(F.concat_ws("-", y, m, d), F.lit("y-M-d")))
-    return F.when(text.startswith("["), from_array).otherwise(F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    from_array = F.when(y != "", F.try_to_date(F.concat_ws("-", y, m, d), "y-M-d"))
+    return F.when(text.startswith("["), from_array).otherwise(F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def decode_orders(raw: DataFrame) -> DataFrame:
@@ -130,22 +143,24 @@ def decode_orders(raw: DataFrame) -> DataFrame:
     order_key, key_bytes, value, order_id, order_date, order_total,
     product_id, customer_id, status.
     """
-    fields, ok = parse_json_object(utf8_text(F.col("value")), ORDER_FIELDS)
-    raw_date = fields["orderDate"]
-    date = _order_date(raw_date)
-    ok = ok & (raw_date.isNull() | date.isNotNull())
-    return raw.select(
+    p = _parsed(raw, ORDER_FIELDS)
+    j = F.col("_j")
+    raw_date = parsed_field(j, "orderDate")
+    p = p.withColumn("_date", _order_date(raw_date))
+    date = F.col("_date")
+    ok = parsed_ok(j) & (raw_date.isNull() | date.isNotNull())
+    return p.select(
         "partition",
         "offset",
         "ts",
         be_bytes_to_long("key").alias("order_key"),
         F.col("key").alias("key_bytes"),
         "value",
-        fields["orderId"].alias("order_id"),
+        parsed_field(j, "orderId").alias("order_id"),
         date.alias("order_date"),
-        fields["orderTotal"].alias("order_total"),
-        fields["productId"].alias("product_id"),
-        fields["customerId"].alias("customer_id"),
+        parsed_field(j, "orderTotal").alias("order_total"),
+        parsed_field(j, "productId").alias("product_id"),
+        parsed_field(j, "customerId").alias("customer_id"),
         _json_status(F.col("value"), ok).alias("status"),
     )
 
@@ -157,18 +172,19 @@ def decode_customers(raw: DataFrame) -> DataFrame:
     customer_id, customer_name, status (``ok``, ``null_value``,
     ``tombstone`` or ``malformed``).
     """
-    fields, ok = parse_json_object(utf8_text(F.col("value")), CUSTOMER_FIELDS)
-    status = _json_status(F.col("value"), ok)
+    p = _parsed(raw, CUSTOMER_FIELDS)
+    j = F.col("_j")
+    status = _json_status(F.col("value"), parsed_ok(j))
     live = status == OK
-    return raw.select(
+    return p.select(
         "partition",
         "offset",
         "ts",
         be_bytes_to_long("key").alias("customer_key"),
         "value",
         status.isin(NULL_VALUE, TOMBSTONE).alias("is_delete"),
-        F.when(live, fields["customerId"]).alias("customer_id"),
-        F.when(live, fields["customerName"]).alias("customer_name"),
+        F.when(live, parsed_field(j, "customerId")).alias("customer_id"),
+        F.when(live, parsed_field(j, "customerName")).alias("customer_name"),
         status.alias("status"),
     )
 
@@ -179,19 +195,20 @@ def decode_products(raw: DataFrame) -> DataFrame:
     Columns: partition, offset, ts, product_key, value, is_delete,
     product_id, product_name, product_price, status.
     """
-    fields, ok = parse_json_object(utf8_text(F.col("value")), PRODUCT_FIELDS)
-    status = _json_status(F.col("value"), ok)
+    p = _parsed(raw, PRODUCT_FIELDS)
+    j = F.col("_j")
+    status = _json_status(F.col("value"), parsed_ok(j))
     live = status == OK
-    return raw.select(
+    return p.select(
         "partition",
         "offset",
         "ts",
         be_bytes_to_long("key").alias("product_key"),
         "value",
         status.isin(NULL_VALUE, TOMBSTONE).alias("is_delete"),
-        F.when(live, fields["productId"]).alias("product_id"),
-        F.when(live, fields["productName"]).alias("product_name"),
-        F.when(live, fields["productPrice"]).alias("product_price"),
+        F.when(live, parsed_field(j, "productId")).alias("product_id"),
+        F.when(live, parsed_field(j, "productName")).alias("product_name"),
+        F.when(live, parsed_field(j, "productPrice")).alias("product_price"),
         status.alias("status"),
     )
 

@@ -332,3 +332,136 @@ def run_region_click_totals_as_of(spark: SparkSession, folder: str, out: str) ->
 
 def region_click_totals_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_region_click_totals_as_of(spark, folder, job_folder(spark, "region_click_totals_as_of"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the raw topic tables (registered as views under
+# their topic names) that state what the jobs above return.  Tests compare
+# each job with its statement.
+
+_SQL_BE_LONG = (
+    "CAST(CASE WHEN ('0x' || hex({b}))::UBIGINT >= 9223372036854775808 "
+    "THEN ('0x' || hex({b}))::UBIGINT::HUGEINT - 18446744073709551616 "
+    "ELSE ('0x' || hex({b}))::UBIGINT::HUGEINT END AS BIGINT)"
+)
+
+_SQL_ROWS = f"""
+WITH clicks AS (
+  SELECT DISTINCT partition, "offset", ts::TIMESTAMP AS ts, decode(key) AS user_id,
+         {_SQL_BE_LONG.format(b="value")} AS clicks
+  FROM click_events
+  WHERE key IS NOT NULL AND value IS NOT NULL AND octet_length(value) = 8
+), regions AS (
+  SELECT user_id, region FROM (
+    SELECT decode(key) AS user_id, decode(value) AS region,
+           row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, partition DESC) AS rn
+    FROM user_regions WHERE key IS NOT NULL)
+  WHERE rn = 1 AND region IS NOT NULL
+), rows AS (
+  SELECT c.partition, c."offset", c.ts, c.user_id, coalesce(r.region, 'UNKNOWN') AS region,
+         c.clicks, r.region IS NOT NULL AS known
+  FROM clicks c LEFT JOIN regions r USING (user_id)
+)
+"""
+
+REGION_CLICK_TOTALS_SQL = _SQL_ROWS + """
+SELECT region, CAST(sum(clicks) AS BIGINT) AS clicks
+FROM rows WHERE region <> '' AND clicks >= 0 GROUP BY region
+"""
+
+CLICKS_WITH_REGION_SQL = _SQL_ROWS + """
+SELECT partition, "offset", ts, user_id, region, clicks FROM rows
+"""
+
+REGION_CLICK_REJECTS_SQL = _SQL_ROWS + """
+SELECT partition, "offset", user_id, region, clicks,
+       concat_ws(',', CASE WHEN region = '' THEN 'empty_region' END,
+                      CASE WHEN clicks < 0 THEN 'negative_clicks' END) AS reason
+FROM rows WHERE region = '' OR clicks < 0
+"""
+
+UNKNOWN_USER_CLICKS_SQL = _SQL_ROWS + """
+SELECT user_id, count(*) AS records, CAST(sum(clicks) FILTER (WHERE clicks >= 0) AS BIGINT) AS clicks
+FROM rows WHERE NOT known GROUP BY user_id
+"""
+
+REGION_ACTIVE_USERS_SQL = _SQL_ROWS + """
+SELECT region, count(DISTINCT user_id) AS users, count(*) AS records, CAST(sum(clicks) AS BIGINT) AS clicks
+FROM rows WHERE region <> '' AND clicks >= 0 GROUP BY region
+"""
+
+RUNNING_REGION_CLICKS_SQL = _SQL_ROWS + """
+SELECT region, partition, "offset",
+       CAST(sum(clicks) OVER (PARTITION BY region ORDER BY ts, partition, "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS clicks
+FROM rows WHERE region <> '' AND clicks >= 0
+"""
+
+REGION_CLICKS_PER_WINDOW_SQL = _SQL_ROWS + """
+SELECT region, make_timestamp(epoch_us(ts) - epoch_us(ts) % 5000000) AS start,
+       make_timestamp(epoch_us(ts) - epoch_us(ts) % 5000000 + 5000000) AS "end",
+       CAST(sum(clicks) AS BIGINT) AS clicks
+FROM rows WHERE region <> '' AND clicks >= 0 GROUP BY ALL
+"""
+
+LATEST_USER_REGIONS_SQL = _SQL_ROWS + """
+SELECT user_id, region FROM regions
+"""
+
+DECODE_REGION_VALUES_SQL = """
+SELECT DISTINCT partition, "offset", ts::TIMESTAMP AS ts, decode(key) AS user_id, decode(value) AS region
+FROM user_regions
+"""
+
+DECODE_CLICK_VALUES_SQL = f"""
+SELECT DISTINCT partition, "offset", ts::TIMESTAMP AS ts, decode(key) AS user_id,
+       {_SQL_BE_LONG.format(b="value")} AS clicks
+FROM click_events WHERE octet_length(value) = 8
+"""
+
+CLICK_VALUE_REJECTS_SQL = """
+SELECT DISTINCT partition, "offset", ts::TIMESTAMP AS ts, decode(key) AS user_id,
+       CAST(octet_length(value) AS INTEGER) AS value_length
+FROM click_events WHERE value IS NOT NULL AND octet_length(value) <> 8
+"""
+
+READ_KEYED_TOPIC_SQL = """
+SELECT DISTINCT key, value, ts::TIMESTAMP AS ts, partition, "offset" FROM click_events
+"""
+
+USER_REGION_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", ts::TIMESTAMP AS ts, decode(key) AS user_id, decode(value) AS region
+           FROM user_regions WHERE key IS NOT NULL)
+SELECT user_id, "offset", region, valid_from, valid_to FROM (
+  SELECT user_id, "offset", region, ts AS valid_from,
+         lead(ts) OVER (PARTITION BY user_id ORDER BY "offset", partition) AS valid_to
+  FROM r)
+WHERE region IS NOT NULL
+"""
+
+_SQL_AS_OF_ROWS = _SQL_ROWS + """
+, changes AS (
+  SELECT DISTINCT partition, "offset", ts::TIMESTAMP AS ts, decode(key) AS user_id, decode(value) AS region
+  FROM user_regions WHERE key IS NOT NULL
+), timeline AS (
+  SELECT partition, "offset", ts, user_id, clicks, 1 AS side, NULL AS v FROM clicks
+  UNION ALL
+  SELECT partition, "offset", ts, user_id, NULL, 0, {'region': region} FROM changes
+), as_of AS (
+  SELECT partition, "offset", ts, user_id, clicks,
+         coalesce(last_value(v IGNORE NULLS) OVER (
+             PARTITION BY user_id ORDER BY ts, side, partition, "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW).region, 'UNKNOWN') AS region
+  FROM timeline QUALIFY side = 1
+)
+"""
+
+CLICKS_REGION_AS_OF_SQL = _SQL_AS_OF_ROWS + """
+SELECT partition, "offset", user_id, region, clicks FROM as_of
+"""
+
+REGION_CLICK_TOTALS_AS_OF_SQL = _SQL_AS_OF_ROWS + """
+SELECT region, CAST(sum(clicks) AS BIGINT) AS clicks
+FROM as_of WHERE region <> '' AND clicks >= 0 GROUP BY region
+"""

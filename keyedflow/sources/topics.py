@@ -76,3 +76,27 @@ def distinct_records(df: DataFrame) -> DataFrame:
     if missing:
         raise ValueError(f"distinct_records needs the record id columns, missing {missing}")
     return df.distinct()
+
+
+def as_topic_records(records: DataFrame) -> DataFrame:
+    """Key/value byte records in the envelope, ready to be written as a topic.
+
+    ``records`` has binary ``key`` and ``value``.  Each Spark partition
+    becomes a topic partition, and offsets count rows within it, so no
+    shuffle or global numbering is needed.
+    """
+    from pyspark.sql import functions as F
+
+    part = F.spark_partition_id()
+    return records.select(
+        "key",
+        "value",
+        F.current_timestamp().alias("ts"),
+        part.alias("partition"),
+        (F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)).alias("offset"),
+    )
+
+
+def write_topic(records: DataFrame, path: str) -> None:
+    """Write key/value byte records as a topic folder in the envelope."""
+    as_topic_records(records).write.mode("errorifexists").parquet(path)
