@@ -6,7 +6,8 @@ from keyedflow.sources.topics import (
     distinct_records,
     read_topic,
     read_topic_stream,
+    topic_glob,
     topic_path,
 )
 
-__all__ = ["ENVELOPE", "TOPICS", "distinct_records", "read_topic", "read_topic_stream", "topic_path"]
+__all__ = ["ENVELOPE", "TOPICS", "distinct_records", "read_topic", "read_topic_stream", "topic_glob", "topic_path"]

@@ -8,9 +8,13 @@ that lost the race, is never visible.  Committing a batch id twice is a
 no-op, which makes replays after a failure idempotent.
 
 Rows carry the table's key and value columns plus ``_deleted``; the current
-table is the latest committed row of each key.  A ``snapshot`` batch holds a
-whole table, so readers skip every batch before the latest snapshot; writing
-one is how old batches are compacted away.  Nothing is ever deleted.
+table is the latest committed row of each key.  A ``snapshot`` holds a whole
+table, so readers skip everything before the latest snapshot; writing one is
+how old batches are compacted away.  Nothing is ever deleted.
+
+Internally rows are ordered by a sequence number: batch ``b`` is written as
+``2b`` and a snapshot taken after it as ``2b + 1``, so compaction never
+takes a batch id of its own.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ SNAPSHOT = "snapshot"
 
 _COMMIT_SCHEMA = T.StructType(
     [
+        T.StructField("seq", T.LongType()),
         T.StructField("batch", T.LongType()),
         T.StructField("attempt", T.StringType()),
         T.StructField("kind", T.StringType()),
@@ -50,7 +55,7 @@ def commits(spark: SparkSession, root: str) -> DataFrame:
 
 def committed(spark: SparkSession, root: str, batch: int | None = None, tag: str | None = None) -> bool:
     """Whether a batch id (or a tag) has been committed."""
-    c = commits(spark, root)
+    c = commits(spark, root).where(F.col("kind") == DELTA)
     if batch is not None:
         c = c.where(F.col("batch") == batch)
     if tag is not None:
@@ -60,7 +65,7 @@ def committed(spark: SparkSession, root: str, batch: int | None = None, tag: str
 
 def last_batch(spark: SparkSession, root: str) -> int:
     """The largest committed batch id, or -1."""
-    row = commits(spark, root).agg(F.max("batch")).first()
+    row = commits(spark, root).where(F.col("kind") == DELTA).agg(F.max("batch")).first()
     return -1 if row is None or row[0] is None else int(row[0])
 
 
@@ -78,51 +83,68 @@ def commit(
     row is an upsert.
     """
     spark = df.sparkSession
-    if committed(spark, root, batch=batch):
+    seq = 2 * batch + (1 if kind == SNAPSHOT else 0)
+    done = commits(spark, root).where(F.col("seq") == seq)
+    if not done.isEmpty():
         return False
     attempt = "a" + uuid.uuid4().hex
     rows = df.withColumn("_deleted", F.col(deleted) if deleted else F.lit(False))
     if deleted and deleted != "_deleted":
         rows = rows.drop(deleted)
-    rows.write.mode("errorifexists").parquet(f"{root}/{DATA}/batch={batch}/attempt={attempt}")
-    record = spark.createDataFrame([(batch, attempt, kind, tag)], _COMMIT_SCHEMA)
+    rows.write.mode("errorifexists").parquet(f"{root}/{DATA}/seq={seq}/attempt={attempt}")
+    record = spark.createDataFrame([(seq, batch, attempt, kind, tag)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
     return True
 
 
-def read_current(spark: SparkSession, root: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:
-    """The current table: latest committed row per key, deleted keys left out.
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, since_snapshot: bool = True) -> DataFrame:
+    """Every committed row with its ``batch`` and ``_deleted`` flag.
 
-    ``schema`` is the table's own columns (key and values).
+    With ``since_snapshot`` only the latest snapshot and later batches are
+    read, which is all the current table depends on.
     """
-    values = [f.name for f in schema.fields if f.name not in key]
-    # The commit log is metadata, one row per batch, so it is read whole.
-    chosen: dict[int, tuple[str, str]] = {}
+    # The commit log is metadata, one row per commit, so it is read whole.
+    chosen: dict[int, tuple[str, str, int]] = {}
     for r in commits(spark, root).collect():
-        if r.batch not in chosen or r.attempt < chosen[r.batch][0]:
-            chosen[r.batch] = (r.attempt, r.kind)
-    if not chosen:
-        return spark.createDataFrame([], schema)
-    start = max([b for b, (_, kind) in chosen.items() if kind == SNAPSHOT], default=-1)
-    visible = [(b, a) for b, (a, _) in chosen.items() if b >= start]
+        if r.seq not in chosen or r.attempt < chosen[r.seq][0]:
+            chosen[r.seq] = (r.attempt, r.kind, r.batch)
     full = T.StructType(
         list(schema.fields)
         + [
             T.StructField("_deleted", T.BooleanType()),
-            T.StructField("batch", T.LongType()),
+            T.StructField("seq", T.LongType()),
             T.StructField("attempt", T.StringType()),
         ]
     )
+    if not chosen:
+        return spark.createDataFrame([], full).withColumn("batch", F.lit(0).cast("bigint")).drop("attempt")
+    snapshots = [q for q, (_, kind, _) in chosen.items() if kind == SNAPSHOT]
+    start = max(snapshots, default=-1) if since_snapshot else -1
+    visible = [(q, a, b) for q, (a, kind, b) in chosen.items() if q >= start and (kind == DELTA or q == start)]
     data_dir = f"{root}/{DATA}"
     data = spark.read.schema(full).option("basePath", data_dir).parquet(data_dir)
-    # One attempt per batch, and nothing before the latest snapshot.
-    keep = spark.createDataFrame(visible, "batch bigint, attempt string")
-    rows = data.where(F.col("batch") >= start).join(F.broadcast(keep), ["batch", "attempt"])
+    # One attempt per commit: the commit log names it.
+    keep = spark.createDataFrame(visible, "seq bigint, attempt string, batch bigint")
+    return data.where(F.col("seq") >= start).join(F.broadcast(keep), ["seq", "attempt"]).drop("attempt")
+
+
+def read_current(
+    spark: SparkSession, root: str, schema: T.StructType, key: Sequence[str], include_deleted: bool = False
+) -> DataFrame:
+    """The current table: latest committed row per key, deleted keys left out.
+
+    ``schema`` is the table's own columns (key and values).  With
+    ``include_deleted`` deleted keys are kept, flagged by ``_deleted``.
+    """
+    values = [f.name for f in schema.fields if f.name not in key]
+    rows = read_batches(spark, root, schema)
     record = F.struct("_deleted", *[F.col(v) for v in values])
-    latest = rows.groupBy(*key).agg(F.max_by(record, "batch").alias("_r"))
+    latest = rows.groupBy(*key).agg(F.max_by(record, "seq").alias("_r"))
+    if include_deleted:
+        return latest.select(*key, *[F.col(f"_r.{v}").alias(v) for v in [*values, "_deleted"]])
     return latest.where(~F.col("_r._deleted")).select(*key, *[F.col(f"_r.{v}").alias(v) for v in values])
 
 
 def compact(spark: SparkSession, root: str, schema: T.StructType, key: Sequence[str], batch: int) -> bool:
-    """Write the current table as a snapshot batch; earlier batches stop being read."""
+    """Snapshot the table as of batch ``batch``; earlier commits stop being read."""
     return commit(read_current(spark, root, schema, key), root, batch, kind=SNAPSHOT)

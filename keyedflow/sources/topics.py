@@ -43,6 +43,15 @@ def topic_path(folder: str, topic: str) -> str:
     return f"{folder.rstrip('/')}/{topic}.parquet"
 
 
+def topic_glob(folder: str, topic: str) -> str:
+    """A glob naming a topic inside a folder, for stream readers.
+
+    A stream source needs a folder or a glob; the glob matches the topic
+    whether it is stored as one file or as a folder of part files.
+    """
+    return f"{folder.rstrip('/')}/{topic}.parque[t]"
+
+
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Read a topic dump for batch replay, with the declared envelope.
 
@@ -54,7 +63,11 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a topic folder as a stream of new files, with the same envelope."""
+    """Read a topic folder (or glob) as a stream of new files, same envelope.
+
+    Files are taken oldest first, so a folder written one file per cut of
+    the topic is replayed in that order.
+    """
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
