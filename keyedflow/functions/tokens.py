@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 
 # Runs of characters that are not ASCII word characters separate words.
 WORD_SEPARATORS = r"[^A-Za-z0-9_]+"
+_WORD_CHAR = r"[A-Za-z0-9_]"
 
 
 def tokenize(text: Column, separators: str = WORD_SEPARATORS) -> Column:
-    """Array of the line's tokens, in order; null for a null line."""
-    parts = F.split(F.lower(text), separators)
-    # Index of the last non-empty token, or -1 when every token is empty.
-    last = F.array_max(F.transform(parts, lambda x, i: F.when(x != "", i).otherwise(F.lit(-1))))
-    kept = F.filter(parts, lambda x, i: i <= last)
-    return F.when(text == "", F.array(F.lit(""))).otherwise(kept)
+    """Array of the line's tokens, in order; null for a null line.
+
+    Splitting after the trailing separators are stripped drops exactly the
+    trailing empty tokens, and a line with no word character at all has no
+    token, unless it is empty.  One regex pass per step, linear in the line.
+    """
+    lowered = F.lower(text)
+    has_word = lowered.rlike(_WORD_CHAR)
+    parts = F.split(F.regexp_replace(lowered, f"(?:{separators})$", ""), separators)
+    return (
+        F.when(text == "", F.array(F.lit("")))
+        .when(~has_word, F.array().cast("array<string>"))
+        .otherwise(parts)
+    )

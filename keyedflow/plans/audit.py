@@ -156,6 +156,11 @@ def _raws(spark: SparkSession, folder: str, topics=TOPICS) -> dict[str, DataFram
     return {t: read_topic(spark, topic_path(folder, t)) for t in topics}
 
 
+def read_keyed_topic_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The click topic in the envelope, one row per record."""
+    return distinct_records(read_topic(spark, topic_path(folder, "click_events")))
+
+
 def topic_partition_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return _union([partition_stats(df, t) for t, df in _raws(spark, folder).items()])
 

@@ -111,6 +111,12 @@ def report_lines(ticks_with_decimals: DataFrame, requested: DataFrame | None = N
     return t.select(line.alias("line")).distinct()
 
 
+def write_report(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+    """Write report lines as a text output; returns the lines read back."""
+    lines.write.mode("errorifexists").text(f"{out}/report")
+    return spark.read.schema("line string").text(f"{out}/report")
+
+
 def export_records(totals_table: DataFrame) -> DataFrame:
     """Totals as key/value bytes: UTF-8 key, UTF-8 JSON number value."""
     return totals_table.select(utf8_bytes(F.col("key")).alias("key"), utf8_bytes(decimal_text("total")).alias("value"))
