@@ -19,6 +19,7 @@ state store before the batch reaches this code.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,7 +90,25 @@ def apply_click_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
     rows = j.select(
         "partition", "offset", "ts", "user_id", F.coalesce(F.col("_r.region"), F.lit(UNKNOWN)).alias("region"), "clicks"
     )
+    # The batch's rows feed both totals and rejects; keep them for this batch only.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _commit_rows(spark, rows, totals_root, rejects_root, batch_id, publish_to)
+    finally:
+        rows.unpersist()
+
+    last = changes.groupBy("user_id").agg(
+        F.max_by(F.struct("region", "ts", "partition", "offset"), F.struct("ts", "partition", "offset")).alias("_l")
+    )
+    advanced = last.select(
+        "user_id", "_l.region", "_l.ts", "_l.partition", "_l.offset", F.col("_l.region").isNull().alias("_gone")
+    )
+    kept.commit(advanced, state_root, batch_id, deleted="_gone")
 
+
+def _commit_rows(
+    spark: SparkSession, rows: DataFrame, totals_root: str, rejects_root: str, batch_id: int, publish_to: str | None
+) -> None:
     if not kept.committed(spark, totals_root, batch=batch_id):
         delta = totals_of_rows(rows)
         current = kept.read_current(spark, totals_root, TOTALS_SCHEMA, ["region"])
@@ -101,14 +120,6 @@ def apply_click_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
     if publish_to is not None:
         publish_totals(spark, totals_root, publish_to, batch_id)
 
-    last = changes.groupBy("user_id").agg(
-        F.max_by(F.struct("region", "ts", "partition", "offset"), F.struct("ts", "partition", "offset")).alias("_l")
-    )
-    advanced = last.select(
-        "user_id", "_l.region", "_l.ts", "_l.partition", "_l.offset", F.col("_l.region").isNull().alias("_gone")
-    )
-    kept.commit(advanced, state_root, batch_id, deleted="_gone")
-
 
 def publish_totals(spark: SparkSession, totals_root: str, topic: str, batch_id: int) -> None:
     """Append the totals changed by ``batch_id`` to an envelope topic folder.

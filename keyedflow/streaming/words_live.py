@@ -19,6 +19,7 @@ state outside the result table is one row per topic partition.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,7 +71,19 @@ def apply_text_batch(
     carried = F.broadcast(progress.select("partition", "last_offset", F.col("stream_time").alias("_carried")))
     recs = text_records(raw_batch).join(carried, "partition", "left")
     recs = recs.where(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset")))
+    # The batch's new records feed both counts and progress; keep them for this batch only.
+    recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _fold(spark, root, recs, batch_id, grace_seconds)
+    finally:
+        recs.unpersist()
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        kept.compact(spark, counts_table(root), COUNTS_SCHEMA, COUNTS_KEY, batch_id)
+        kept.compact(spark, progress_table(root), PROGRESS_SCHEMA, ["partition"], batch_id)
+    return True
+
 
+def _fold(spark: SparkSession, root: str, recs: DataFrame, batch_id: int, grace_seconds: int) -> None:
     timed = with_stream_time(recs.select("partition", "offset", "ts", "line", "_carried"))
     timed = timed.withColumn("stream_time", F.greatest("stream_time", "_carried"))
     timed = timed.withColumn("start", window_start(F.col("ts"), WINDOW_SECONDS)).withColumn(
@@ -92,10 +105,6 @@ def apply_text_batch(
         F.greatest(F.max("ts"), F.max("_carried")).alias("stream_time"),
     )
     kept.commit(advanced, progress_table(root), batch_id)
-    if compact_every and batch_id % compact_every == compact_every - 1:
-        kept.compact(spark, counts_table(root), COUNTS_SCHEMA, COUNTS_KEY, batch_id)
-        kept.compact(spark, progress_table(root), PROGRESS_SCHEMA, ["partition"], batch_id)
-    return True
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
