@@ -75,3 +75,34 @@ def spark_rows(df) -> list[tuple]:
 
 def duck_rows(con, sql: str) -> list[tuple]:
     return canon(con.sql(sql).fetchall())
+
+
+ENVELOPE_DDL = "key binary, value binary, ts timestamp, partition int, offset bigint"
+T0 = dt.datetime(2024, 1, 1, 0, 0, 0)
+
+
+def at(seconds: float) -> dt.datetime:
+    """A timestamp ``seconds`` after 2024-01-01 00:00:00 UTC."""
+    return T0 + dt.timedelta(seconds=seconds)
+
+
+def text(s):
+    return None if s is None else s.encode("utf-8")
+
+
+def be(n: int) -> bytes:
+    return int(n).to_bytes(8, "big", signed=True)
+
+
+def envelope(spark, rows):
+    """Raw topic rows: (key, value, ts, partition, offset); text is UTF-8 encoded."""
+    fixed = [
+        (text(k) if isinstance(k, str) else k, text(v) if isinstance(v, str) else v, ts, p, o)
+        for k, v, ts, p, o in rows
+    ]
+    return spark.createDataFrame(fixed, ENVELOPE_DDL)
+
+
+def in_order(rows, partition: int = 0, start_seconds: float = 0.0, step: float = 1.0):
+    """(key, value) pairs as raw rows of one partition, one second apart."""
+    return [(k, v, at(start_seconds + i * step), partition, i) for i, (k, v) in enumerate(rows)]
