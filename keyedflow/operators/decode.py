@@ -60,7 +60,11 @@ _DATE_ARRAY = r"^\[\s*(\d{1,4})\s*,\s*(\d{1,2})\s*,\s*(\d{1,2})\s*\]$"
 
 
 def _parsed(raw: DataFrame, schema: T.StructType) -> DataFrame:
-    return raw.select("*", parse_json_object(utf8_text(F.col("value")), schema).alias("_j"))
+    # The parse is produced by a one-row generator, so filters on its result
+    # stay above it instead of being pushed down with the parse inlined into
+    # them: each payload is parsed once.
+    parsed = parse_json_object(utf8_text(F.col("value")), schema)
+    return raw.select("*", F.explode(F.array(parsed)).alias("_j"))
 
 
 def _json_status(value: Column, ok: Column) -> Column:

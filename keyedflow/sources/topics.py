@@ -58,8 +58,17 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     Rows are returned as stored; exact re-deliveries are removed by
     :func:`distinct_records` after the caller has narrowed the columns, so the
     de-duplicating shuffle carries only what the job needs.
+
+    Payload decoding is the heaviest per-row work and runs in the scan's
+    tasks.  A dump stored as fewer splits than the session has cores (one
+    small file, say) is spread round-robin over the cores first; a large
+    dump already has enough splits and is read as it is, without a shuffle.
     """
-    return spark.read.schema(ENVELOPE).parquet(path)
+    df = spark.read.schema(ENVELOPE).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
