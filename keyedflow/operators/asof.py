@@ -42,7 +42,7 @@ def asof_lookup(
     values: Sequence[str],
     deleted: Column,
     out: str = "asof",
-    bucket_seconds: int = 60,
+    bucket_seconds: int = 10,
 ) -> DataFrame:
     """Attach to each event the as-of version of a changelog.
 

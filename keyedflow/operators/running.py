@@ -23,7 +23,7 @@ def running_sum(
     value: str,
     out: str,
     order: Sequence[str] = ("ts", "partition", "offset"),
-    bucket_seconds: int = 60,
+    bucket_seconds: int = 10,
 ) -> DataFrame:
     """``df`` plus ``out``, the sum of ``value`` over the key's rows up to this one.
 

@@ -156,7 +156,7 @@ def product_daily_revenue(orders: DataFrame, customers: DataFrame, products: Dat
     return per_day.join(names, "product_id").select("product_id", "order_date", "product_name", "orders", "revenue")
 
 
-def enrich_as_of(orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def enrich_as_of(orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame, bucket_seconds: int = 10) -> DataFrame:
     """Enrich each order with the customer and product versions current at its ts."""
     cust = distinct_records(customer_changes(raw_customers).where(F.col("customer_key").isNotNull()))
     prod = distinct_records(product_changes(raw_products).where(F.col("product_key").isNotNull()))

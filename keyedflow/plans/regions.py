@@ -173,7 +173,7 @@ def valid_rows(rows: DataFrame) -> DataFrame:
     return rows.where(~_is_reject(F.col("region"), F.col("clicks")))
 
 
-def running_region_clicks(rows: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def running_region_clicks(rows: DataFrame, bucket_seconds: int = 10) -> DataFrame:
     """After each summed click row, the new total of its region."""
     r = running_sum(valid_rows(rows), "region", "clicks", "running", bucket_seconds=bucket_seconds)
     return r.select("region", "partition", "offset", F.col("running").alias("clicks"))
@@ -189,7 +189,7 @@ def region_clicks_per_window(rows: DataFrame, size_seconds: int = 5) -> DataFram
     )
 
 
-def clicks_region_as_of(clicks: DataFrame, raw_regions: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def clicks_region_as_of(clicks: DataFrame, raw_regions: DataFrame, bucket_seconds: int = 10) -> DataFrame:
     """Each click with the region its user had when the click arrived."""
     changes = distinct_records(decode_regions(raw_regions).where(F.col("user_id").isNotNull()))
     j = asof_lookup(

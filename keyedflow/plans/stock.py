@@ -66,7 +66,7 @@ def totals(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy("key").agg(F.sum("price").cast(TOTAL).alias("total"))
 
 
-def running_totals(ticks: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def running_totals(ticks: DataFrame, bucket_seconds: int = 10) -> DataFrame:
     """After each tick, its key's total so far in (ts, partition, offset) order."""
     r = running_sum(ticks, "key", "price", "running", bucket_seconds=bucket_seconds)
     return r.select("key", "partition", "offset", F.col("running").cast(TOTAL).alias("total"))

@@ -6,6 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # How often live jobs emit changed results.
 EMIT_INTERVAL = "2 seconds"
+# Kept tables are snapshotted every so many micro-batches, so each batch's
+# merge reads one snapshot plus a bounded number of later batches.
+COMPACT_EVERY = 20
 
 
 def with_trigger(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:

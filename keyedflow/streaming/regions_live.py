@@ -32,7 +32,7 @@ from keyedflow.plans.regions import UNKNOWN, rejects_of_rows, totals_of_rows
 from keyedflow.session import job_folder
 from keyedflow.sources import kept
 from keyedflow.sources.topics import read_topic, read_topic_stream, topic_glob
-from keyedflow.streaming.common import finish, with_trigger
+from keyedflow.streaming.common import COMPACT_EVERY, finish, with_trigger
 
 TOTALS_SCHEMA = T.StructType([T.StructField("region", T.StringType()), T.StructField("clicks", T.LongType())])
 STATE_SCHEMA = T.StructType(
@@ -104,6 +104,9 @@ def apply_click_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
         "user_id", "_l.region", "_l.ts", "_l.partition", "_l.offset", F.col("_l.region").isNull().alias("_gone")
     )
     kept.commit(advanced, state_root, batch_id, deleted="_gone")
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        kept.compact(spark, totals_root, TOTALS_SCHEMA, ["region"], batch_id)
+        kept.compact(spark, state_root, STATE_SCHEMA, ["user_id"], batch_id)
 
 
 def _commit_rows(

@@ -19,7 +19,7 @@ from keyedflow.plans.stock import TOTAL, TOTALS_SCHEMA
 from keyedflow.session import job_folder
 from keyedflow.sources import kept
 from keyedflow.sources.topics import read_topic_stream, topic_glob
-from keyedflow.streaming.common import finish, with_trigger
+from keyedflow.streaming.common import COMPACT_EVERY, finish, with_trigger
 
 
 def totals_stream(raw_stream: DataFrame) -> DataFrame:
@@ -49,6 +49,8 @@ def start_stock_totals_live(
 
     def commit_batch(changed: DataFrame, batch_id: int) -> None:
         kept.commit(changed, table, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            kept.compact(spark, table, TOTALS_SCHEMA, ["key"], batch_id)
 
     totals = with_trigger(
         totals_stream(raw)

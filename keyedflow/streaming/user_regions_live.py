@@ -17,7 +17,7 @@ from keyedflow.operators.decode import decode_regions
 from keyedflow.session import job_folder
 from keyedflow.sources import kept
 from keyedflow.sources.topics import read_topic_stream, topic_glob
-from keyedflow.streaming.common import finish, with_trigger
+from keyedflow.streaming.common import COMPACT_EVERY, finish, with_trigger
 
 TABLE_SCHEMA = T.StructType(
     [
@@ -43,6 +43,8 @@ def apply_region_batch(spark: SparkSession, root: str, batch: DataFrame, batch_i
         F.max_by(F.struct("region", "offset", "partition", "_deleted"), F.struct("offset", "partition")).alias("_w")
     )
     kept.commit(win.select("user_id", "_w.*"), table, batch_id, deleted="_deleted")
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        kept.compact(spark, table, TABLE_SCHEMA, ["user_id"], batch_id)
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:

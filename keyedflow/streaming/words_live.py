@@ -31,7 +31,7 @@ from keyedflow.functions.windows import window_end, window_start
 from keyedflow.session import job_folder
 from keyedflow.sources import kept
 from keyedflow.sources.topics import read_topic_stream, topic_glob
-from keyedflow.streaming.common import finish, with_trigger
+from keyedflow.streaming.common import COMPACT_EVERY, finish, with_trigger
 
 PROGRESS_SCHEMA = T.StructType(
     [
@@ -57,7 +57,7 @@ def apply_text_batch(
     raw_batch: DataFrame,
     batch_id: int,
     grace_seconds: int = DEFAULT_GRACE,
-    compact_every: int = 20,
+    compact_every: int = COMPACT_EVERY,
 ) -> bool:
     """Fold one batch of raw text records into the kept counts at ``root``.
 

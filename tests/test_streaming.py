@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyedflow.plans import orders, regions, stock, words
-from keyedflow.sources.topics import topic_path
+from keyedflow.sources.topics import ENVELOPE, topic_path
 from keyedflow.streaming import orders_live, regions_live, stock_live, user_regions_live, words_live
 from keyedflow.streaming.common import finish
 from tests.conftest import spark_rows
@@ -123,3 +123,15 @@ def test_enrich_orders_live_restart(spark, folder, tmp_path):
         finish(*orders_live.start_enrich_orders_live(spark, src, customers, products, out, available_now=True, max_files_per_trigger=1))
     got = spark.read.parquet(f"{out}/enriched_orders")
     assert spark_rows(got) == spark_rows(orders.enrich(*orders._inputs(spark, folder)))
+
+
+def test_word_count_batches_with_compaction(spark, folder, tmp_path):
+    t = read(folder, "text_lines")
+    masks, src, root = offset_cuts(t), str(tmp_path / "text"), str(tmp_path / "out")
+    write_cuts(t, masks, src, 0, CUTS)
+    for i in range(CUTS):
+        batch = spark.read.schema(ENVELOPE).parquet(f"{src}/cut-{i:03d}.parquet")
+        assert words_live.apply_text_batch(spark, root, batch, i, compact_every=2)
+        assert not words_live.apply_text_batch(spark, root, batch, i, compact_every=2)
+    want = words.windowed_counts(words._raw(spark, folder))
+    assert spark_rows(words_live.read_counts(spark, root)) == spark_rows(want)
