@@ -168,9 +168,18 @@ def approx_users_per_region(clicks: DataFrame, regions: DataFrame, lg_k: int = 1
     return sketches.select("region", F.hll_sketch_estimate("sketch").alias("users"))
 
 
-def valid_rows(rows: DataFrame) -> DataFrame:
-    """Rows of clicks_with_region that are summed."""
-    return rows.where(~_is_reject(F.col("region"), F.col("clicks")))
+def valid_rows(rows: DataFrame, fail: bool = False) -> DataFrame:
+    """Rows of clicks_with_region that are summed.
+
+    By default invalid rows are set aside (see :func:`rejects_of_rows`).
+    With ``fail`` an invalid row stops the job instead: the check sits in
+    the clicks column that the totals consume, so it cannot be pruned away.
+    """
+    bad = _is_reject(F.col("region"), F.col("clicks"))
+    if fail:
+        message = F.concat(F.lit("invalid click row: region '"), F.col("region"), F.lit("', clicks "), F.col("clicks").cast("string"))
+        return rows.withColumn("clicks", F.when(bad, F.raise_error(message)).otherwise(F.col("clicks")).cast("bigint"))
+    return rows.where(~bad)
 
 
 def running_region_clicks(rows: DataFrame, bucket_seconds: int = 10) -> DataFrame:
@@ -212,9 +221,9 @@ def clicks_region_as_of(clicks: DataFrame, raw_regions: DataFrame, bucket_second
     )
 
 
-def totals_of_rows(rows: DataFrame) -> DataFrame:
+def totals_of_rows(rows: DataFrame, fail: bool = False) -> DataFrame:
     """region, clicks summed over the valid rows of a clicks-with-region table."""
-    return valid_rows(rows).groupBy("region").agg(F.sum("clicks").alias("clicks"))
+    return valid_rows(rows, fail).groupBy("region").agg(F.sum("clicks").alias("clicks"))
 
 
 def rejects_of_rows(rows: DataFrame) -> DataFrame:

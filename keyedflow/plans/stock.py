@@ -19,6 +19,7 @@ from keyedflow.functions.codecs import decimal_text, utf8_bytes, utf8_text
 from keyedflow.functions.windows import window_end, window_start
 from keyedflow.operators.decode import MALFORMED, MISSING_PRICE, OK, decode_ticks
 from keyedflow.operators.running import running_sum
+from keyedflow.operators.tap import count_by, tap
 from keyedflow.session import job_folder
 from keyedflow.sources import kept
 from keyedflow.sources.topics import distinct_records, read_topic, topic_path, write_topic
@@ -149,10 +150,9 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 def run_stock_totals(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Totals kept as a result table in ``out``, rejects in their own table."""
     raw = _raw(spark, folder)
-    rejects = tick_rejects(raw)
+    rejects, seen = tap(tick_rejects(raw), "tick_rejects", *count_by("reason", [MALFORMED, MISSING_PRICE]))
     rejects.write.mode("errorifexists").parquet(f"{out}/tick_rejects")
-    counts = spark.read.parquet(f"{out}/tick_rejects").groupBy("reason").count().collect()
-    log.warning("tick rejects: %s", ", ".join(f"{r['reason']}={r['count']}" for r in sorted(counts)))
+    log.warning("tick rejects: %s", seen.get)
     kept.commit(totals(usable_ticks(raw)), f"{out}/stock_totals", 0, kind=kept.SNAPSHOT, tag="full")
     return kept.read_current(spark, f"{out}/stock_totals", TOTALS_SCHEMA, ["key"])
 

@@ -22,7 +22,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,14 +42,19 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system it names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def commits(spark: SparkSession, root: str) -> DataFrame:
-    """The commit records of a kept table: batch, attempt, kind, tag."""
-    try:
-        c = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}")
-        c.limit(1).collect()
-        return c
-    except AnalysisException:
+    """The commit records of a kept table: seq, batch, attempt, kind, tag."""
+    path = f"{root}/{COMMITS}"
+    if not path_exists(spark, path):
         return spark.createDataFrame([], _COMMIT_SCHEMA)
+    return spark.read.schema(_COMMIT_SCHEMA).parquet(path)
 
 
 def committed(spark: SparkSession, root: str, batch: int | None = None, tag: str | None = None) -> bool:

@@ -129,14 +129,14 @@ def publish_totals(spark: SparkSession, totals_root: str, topic: str, batch_id:
 
     Records are keyed by region (UTF-8) with the total as 8 big-endian bytes.
     Offsets rise with the batch id, so the latest record per key is the
-    current total.  A batch already published is not written again.
+    current total.  A batch whose write completed is not written again; a
+    write cut short leaves only uncommitted temporary files, and repeating
+    it repeats records of the same totals, which leaves the latest values
+    unchanged.
     """
     target = f"{topic}/batch={batch_id}"
-    try:
-        spark.read.parquet(target).limit(1).collect()
+    if kept.path_exists(spark, f"{target}/_SUCCESS"):
         return
-    except Exception:
-        pass
     rows = kept.read_batches(spark, totals_root, TOTALS_SCHEMA, since_snapshot=False).where(F.col("batch") == batch_id)
     offset = F.lit(batch_id).cast("bigint") * F.lit(1 << 32) + F.pmod(F.xxhash64("region"), F.lit(1 << 32))
     rows.select(
@@ -145,7 +145,7 @@ def publish_totals(spark: SparkSession, totals_root: str, topic: str, batch_id:
         F.current_timestamp().alias("ts"),
         F.lit(0).alias("partition"),
         offset.alias("offset"),
-    ).write.mode("errorifexists").parquet(target)
+    ).write.mode("append").parquet(target)
 
 
 def read_published(spark: SparkSession, topic: str) -> DataFrame:

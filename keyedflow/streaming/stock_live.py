@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyedflow.operators.decode import MALFORMED, MISSING_PRICE, OK, decode_ticks
+from keyedflow.operators.tap import tap
 from keyedflow.plans.stock import TOTAL, TOTALS_SCHEMA
 from keyedflow.session import job_folder
 from keyedflow.sources import kept
@@ -44,7 +45,7 @@ def start_stock_totals_live(
     max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the totals and rejects queries; state and progress live in ``out``."""
-    raw = read_topic_stream(spark, source, max_files_per_trigger)
+    raw, _ = tap(read_topic_stream(spark, source, max_files_per_trigger), "tick_records")
     table = f"{out}/stock_totals"
 
     def commit_batch(changed: DataFrame, batch_id: int) -> None:

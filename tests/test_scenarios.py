@@ -175,3 +175,21 @@ def test_tick_decoder_keeps_identity(spark):
     raw = envelope(spark, [(b" AB", b'{ "symbol" : "AB",\n "price" : "3.25" }', at(1), 3, 7)])
     r = decode_ticks(raw).first()
     assert (r.partition, r.offset, r.key, r.symbol, r.price, r.status) == (3, 7, " AB", "AB", Decimal("3.250"), "ok")
+
+
+def test_validation_can_be_fatal(spark):
+    log = envelope(spark, in_order([("u1", "europe"), ("u2", "")]))
+    clicks = envelope(spark, in_order([("u1", be(5)), ("u2", be(7))], start_seconds=100))
+    rows = regions.clicks_with_region(regions.usable_clicks(clicks), regions.current_regions(log))
+    assert dict(regions.totals_of_rows(rows).collect()) == {"europe": 5}
+    with pytest.raises(Exception, match="invalid click row"):
+        regions.totals_of_rows(rows, fail=True).collect()
+
+
+def test_tap_counts_without_changing_rows(spark):
+    from keyedflow.operators.tap import count_by, tap
+
+    raw = envelope(spark, in_order([("A", "{bad"), ("A", '{"symbol":"A"}'), ("A", '{"symbol":"A","price":1}')]))
+    tapped, seen = tap(stock.tick_rejects(raw), "rejects", *count_by("reason", ["malformed", "missing_price"]))
+    assert tapped.count() == 2
+    assert seen.get == {"records": 2, "malformed": 1, "missing_price": 1}
