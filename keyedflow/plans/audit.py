@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyedflow.functions.codecs import utf8_text
 from keyedflow.operators.decode import OK, decode_customers, decode_orders, decode_products, decode_ticks
 from keyedflow.operators.lateness import DAY_SECONDS, with_stream_time
 from keyedflow.session import job_folder

@@ -194,7 +194,7 @@ def region_clicks_per_window(rows: DataFrame, size_seconds: int = 5) -> DataFram
     return (
         v.groupBy("region", window_start(F.col("ts"), size_seconds).alias("start"))
         .agg(F.sum("clicks").alias("clicks"))
-        .select("region", "start", (F.col("start") + F.expr(f"INTERVAL {size_seconds} SECONDS")).alias("end"), "clicks")
+        .select("region", "start", window_end(F.col("start"), size_seconds).alias("end"), "clicks")
     )
 
 

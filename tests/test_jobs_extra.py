@@ -6,7 +6,6 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
