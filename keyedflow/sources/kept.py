@@ -133,22 +133,61 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, since_sna
 
 
 def read_current(
-    spark: SparkSession, root: str, schema: T.StructType, key: Sequence[str], include_deleted: bool = False
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    key: Sequence[str],
+    include_deleted: bool = False,
+    order: Sequence[str] = ("seq",),
 ) -> DataFrame:
     """The current table: latest committed row per key, deleted keys left out.
 
     ``schema`` is the table's own columns (key and values).  With
     ``include_deleted`` deleted keys are kept, flagged by ``_deleted``.
+    ``order`` decides which row of a key is latest: by default the last
+    committed; naming value columns (such as a source offset) lets batches
+    commit in any order.
     """
     values = [f.name for f in schema.fields if f.name not in key]
     rows = read_batches(spark, root, schema)
     record = F.struct("_deleted", *[F.col(v) for v in values])
-    latest = rows.groupBy(*key).agg(F.max_by(record, "seq").alias("_r"))
+    latest = rows.groupBy(*key).agg(F.max_by(record, F.struct(*[F.col(c) for c in order])).alias("_r"))
     if include_deleted:
         return latest.select(*key, *[F.col(f"_r.{v}").alias(v) for v in [*values, "_deleted"]])
     return latest.where(~F.col("_r._deleted")).select(*key, *[F.col(f"_r.{v}").alias(v) for v in values])
 
 
-def compact(spark: SparkSession, root: str, schema: T.StructType, key: Sequence[str], batch: int) -> bool:
-    """Snapshot the table as of batch ``batch``; earlier commits stop being read."""
-    return commit(read_current(spark, root, schema, key), root, batch, kind=SNAPSHOT)
+def compact(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    key: Sequence[str],
+    batch: int,
+    order: Sequence[str] = ("seq",),
+) -> bool:
+    """Snapshot the table as of batch ``batch``; earlier commits stop being read.
+
+    Deleted keys stay in the snapshot as tombstones, so an older write of a
+    deleted key committed later still loses to the delete.
+    """
+    current = read_current(spark, root, schema, key, include_deleted=True, order=order)
+    return commit(current, root, batch, kind=SNAPSHOT, deleted="_deleted")
+
+
+def read_sums(spark: SparkSession, root: str, schema: T.StructType, key: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """A table whose batches hold additive deltas: per key, ``sums`` summed.
+
+    Other value columns take their value from the key's latest commit.
+    """
+    values = [f.name for f in schema.fields if f.name not in key and f.name not in sums]
+    rows = read_batches(spark, root, schema)
+    aggs = [F.sum(c).cast(schema[c].dataType).alias(c) for c in sums]
+    aggs += [F.max_by(c, "seq").alias(c) for c in values]
+    return rows.groupBy(*key).agg(*aggs).select(*[f.name for f in schema.fields])
+
+
+def compact_sums(
+    spark: SparkSession, root: str, schema: T.StructType, key: Sequence[str], sums: Sequence[str], batch: int
+) -> bool:
+    """Snapshot an additive table as of batch ``batch``."""
+    return commit(read_sums(spark, root, schema, key, sums), root, batch, kind=SNAPSHOT)

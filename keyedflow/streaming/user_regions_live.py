@@ -1,9 +1,9 @@
 """The current user-region table, kept up to date from the changelog stream.
 
-Each micro-batch reduces its records to the highest-offset record per user,
-compares it with the kept row's offset, and commits the winners, deletes
-included, under the batch id.  Batches may arrive in any order of offsets:
-a lower offset never overwrites a higher one.
+Each micro-batch reduces its records to the highest-offset record per user
+and commits those winners, deletes included, with their offsets, under the
+batch id.  Readers take each user's highest-offset committed row, so batches
+may arrive in any order of offsets and a batch never reads the table.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from keyedflow.sources import kept
 from keyedflow.sources.topics import read_topic_stream, topic_glob
 from keyedflow.streaming.common import COMPACT_EVERY, finish, with_trigger
 
+BY_OFFSET = ("offset", "partition")
 TABLE_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.StringType()),
@@ -36,19 +37,17 @@ def apply_region_batch(spark: SparkSession, root: str, batch: DataFrame, batch_i
         return
     r = decode_regions(batch).where(F.col("user_id").isNotNull())
     incoming = r.select("user_id", "region", "offset", "partition", F.col("region").isNull().alias("_deleted"))
-    current = kept.read_current(spark, table, TABLE_SCHEMA, ["user_id"], include_deleted=True)
-    current = current.join(incoming.select("user_id").distinct(), "user_id", "left_semi")
-    both = incoming.unionByName(current.select(*incoming.columns))
-    win = both.groupBy("user_id").agg(
+    win = incoming.groupBy("user_id").agg(
         F.max_by(F.struct("region", "offset", "partition", "_deleted"), F.struct("offset", "partition")).alias("_w")
     )
     kept.commit(win.select("user_id", "_w.*"), table, batch_id, deleted="_deleted")
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-        kept.compact(spark, table, TABLE_SCHEMA, ["user_id"], batch_id)
+        kept.compact(spark, table, TABLE_SCHEMA, ["user_id"], batch_id, order=BY_OFFSET)
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
-    return kept.read_current(spark, f"{root}/user_regions", TABLE_SCHEMA, ["user_id"]).select("user_id", "region")
+    t = kept.read_current(spark, f"{root}/user_regions", TABLE_SCHEMA, ["user_id"], order=BY_OFFSET)
+    return t.select("user_id", "region")
 
 
 def start_user_regions_live(

@@ -9,8 +9,8 @@ table (last offset and stream time per partition).  Each micro-batch:
 1. drops records at or below its partition's last processed offset
    (re-deliveries of already counted records),
 2. computes stream time inside the batch, carried on from ``progress``,
-3. counts on-time tokens per (word, window) and adds them to the kept
-   counts of the windows it touched,
+3. counts on-time tokens per (word, window) and commits those counts;
+   readers add up the committed counts of each (word, window),
 4. commits counts, then progress, each under the batch id.
 
 The same step serves incremental batch runs: a run is one batch.  The only
@@ -78,7 +78,7 @@ def apply_text_batch(
     finally:
         recs.unpersist()
     if compact_every and batch_id % compact_every == compact_every - 1:
-        kept.compact(spark, counts_table(root), COUNTS_SCHEMA, COUNTS_KEY, batch_id)
+        kept.compact_sums(spark, counts_table(root), COUNTS_SCHEMA, COUNTS_KEY, ["count"], batch_id)
         kept.compact(spark, progress_table(root), PROGRESS_SCHEMA, ["partition"], batch_id)
     return True
 
@@ -92,13 +92,10 @@ def _fold(spark: SparkSession, root: str, recs: DataFrame, batch_id: int, grace_
     on_time = timed.where(~is_too_late(F.col("stream_time"), F.col("end"), grace_seconds))
 
     if not kept.committed(spark, counts_table(root), batch=batch_id):
+        # Counts add up, so a batch commits only its own counts: no read of
+        # the kept table, whatever its size.
         delta = window_counts(tokens(on_time.select("partition", "offset", "ts", "start", "end", "line")))
-        current = kept.read_current(spark, counts_table(root), COUNTS_SCHEMA, COUNTS_KEY)
-        merged = delta.alias("d").join(current.alias("c"), COUNTS_KEY, "left").select(
-            "word", "start", F.col("d.end").alias("end"),
-            (F.col("d.count") + F.coalesce(F.col("c.count"), F.lit(0))).cast("int").alias("count"),
-        )
-        kept.commit(merged, counts_table(root), batch_id)
+        kept.commit(delta.select("word", "start", "end", "count"), counts_table(root), batch_id)
 
     advanced = recs.groupBy("partition").agg(
         F.max("offset").alias("last_offset"),
@@ -109,7 +106,7 @@ def _fold(spark: SparkSession, root: str, recs: DataFrame, batch_id: int, grace_
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
     """The kept counts: word, count, start, end."""
-    c = kept.read_current(spark, counts_table(root), COUNTS_SCHEMA, COUNTS_KEY)
+    c = kept.read_sums(spark, counts_table(root), COUNTS_SCHEMA, COUNTS_KEY, ["count"])
     return c.select("word", "count", "start", "end")
 
 
