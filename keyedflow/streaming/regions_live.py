@@ -1,32 +1,35 @@
 """Streaming clicks per region while the user-region changelog streams too.
 
-Both topics are read as streams and unioned, so every micro-batch holds the
-clicks and region records up to its cut.  Each click takes the region its
-user had when it arrived: the batch's own region records, on top of the
-kept lookup state left by earlier batches.  The lookup uses the same
-bucketed as-of operator as batch replay, with the kept state entering as
-changes older than anything in the batch.  Per batch, and each under the
+Both topics are read as streams and unioned.  Each click takes the region
+its user had when the click arrived.  The lookup table is kept as Spark
+state, one entry per user, in the state store: every micro-batch groups its
+records by user, orders each user's records (by ts, region records before
+clicks, then partition and offset), and walks them from the user's stored
+region, so a batch touches only the state of the users in it.  Re-delivered
+records are dropped by (topic, partition, offset) first.
+
+The resolved click rows then go through ``foreachBatch``, which, under the
 batch id:
 
-1. region totals of the regions touched are added to the kept totals,
-2. rejects (empty region, negative clicks) are kept in their own table,
-3. the lookup state is advanced with the batch's last record per user,
-4. optionally, the changed totals are published as an envelope topic.
-
-Re-delivered records are dropped by (topic, partition, offset) in Spark's
-state store before the batch reaches this code.
+1. adds the batch's valid clicks to the kept region totals (one row per
+   region, so the merge reads a small table),
+2. keeps the rejects (empty region, negative clicks) in their own table,
+3. optionally publishes the changed totals as an envelope topic.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyedflow.functions.codecs import long_to_be_bytes, utf8_bytes
-from keyedflow.operators.asof import asof_lookup
 from keyedflow.operators.decode import OK, decode_clicks, decode_regions
 from keyedflow.plans.regions import UNKNOWN, rejects_of_rows, totals_of_rows
 from keyedflow.session import job_folder
@@ -35,83 +38,62 @@ from keyedflow.sources.topics import read_topic, read_topic_stream, topic_glob
 from keyedflow.streaming.common import COMPACT_EVERY, finish, with_trigger
 
 TOTALS_SCHEMA = T.StructType([T.StructField("region", T.StringType()), T.StructField("clicks", T.LongType())])
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-    ]
-)
-REJECTS_SCHEMA = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("user_id", T.StringType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("clicks", T.LongType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
+ROWS_DDL = "partition int, offset bigint, ts timestamp, user_id string, region string, clicks bigint"
+# Stored per user: the current region, or null when the user has none.
+STATE_DDL = "region string"
 CLICKS, REGIONS = "click_events", "user_regions"
+_DELETED = "\x00deleted"
+_ORDER = ["ts", "side", "partition", "offset"]
 
 
-def tagged_union(clicks_stream: DataFrame, regions_stream: DataFrame) -> DataFrame:
-    """Both topics in one stream, tagged, re-deliveries dropped."""
-    both = clicks_stream.withColumn("topic", F.lit(CLICKS)).unionByName(regions_stream.withColumn("topic", F.lit(REGIONS)))
-    return both.dropDuplicates(["topic", "partition", "offset"])
-
-
-def apply_click_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, publish_to: str | None = None) -> None:
-    """Fold one batch of tagged click and region records into the kept tables."""
-    totals_root, rejects_root, state_root = f"{root}/totals", f"{root}/rejects", f"{root}/regions"
-    if kept.committed(spark, state_root, batch=batch_id):
-        return
-    raw_clicks = batch.where(F.col("topic") == CLICKS)
-    clicks = decode_clicks(raw_clicks).where((F.col("status") == OK) & F.col("user_id").isNotNull())
-    clicks = clicks.select("partition", "offset", "ts", "user_id", "clicks")
-    changes = decode_regions(batch.where(F.col("topic") == REGIONS)).where(F.col("user_id").isNotNull())
-
-    # Earlier batches' state, for the users clicking now, enters as changes
-    # older than the batch.
-    users = clicks.select("user_id").distinct()
-    state = kept.read_current(spark, state_root, STATE_SCHEMA, ["user_id"], include_deleted=True)
-    state = state.join(users, "user_id", "left_semi")
-    prior = state.select(
-        "user_id",
-        F.when(~F.col("_deleted"), F.col("region")).alias("region"),
-        F.timestamp_micros(F.lit(-62135596800000000)).alias("ts"),
-        F.lit(-1).alias("partition"),
-        F.lit(-1).cast("bigint").alias("offset"),
-    )
-    timeline = prior.unionByName(changes.select("user_id", "region", "ts", "partition", "offset"))
-    j = asof_lookup(clicks, timeline, "user_id", "user_id", ["region"], F.col("region").isNull(), "_r")
-    rows = j.select(
-        "partition", "offset", "ts", "user_id", F.coalesce(F.col("_r.region"), F.lit(UNKNOWN)).alias("region"), "clicks"
+def timeline(clicks_stream: DataFrame, regions_stream: DataFrame) -> DataFrame:
+    """Usable clicks and region records of both topics, one row per record."""
+    c = decode_clicks(clicks_stream).where((F.col("status") == OK) & F.col("user_id").isNotNull())
+    c = c.select(
+        F.lit(CLICKS).alias("topic"), "user_id", "ts", F.lit(1).alias("side"), "partition", "offset",
+        F.lit(None).cast("string").alias("region"), "clicks",
     )
-    # The batch's rows feed both totals and rejects; keep them for this batch only.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _commit_rows(spark, rows, totals_root, rejects_root, batch_id, publish_to)
-    finally:
-        rows.unpersist()
-
-    last = changes.groupBy("user_id").agg(
-        F.max_by(F.struct("region", "ts", "partition", "offset"), F.struct("ts", "partition", "offset")).alias("_l")
+    r = decode_regions(regions_stream).where(F.col("user_id").isNotNull())
+    r = r.select(
+        F.lit(REGIONS).alias("topic"), "user_id", "ts", F.lit(0).alias("side"), "partition", "offset", "region",
+        F.lit(None).cast("bigint").alias("clicks"),
     )
-    advanced = last.select(
-        "user_id", "_l.region", "_l.ts", "_l.partition", "_l.offset", F.col("_l.region").isNull().alias("_gone")
+    return c.unionByName(r).dropDuplicates(["topic", "partition", "offset"])
+
+
+def _walk_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Resolve one user's clicks of a micro-batch against the user's region."""
+    pdf = pd.concat(list(batches), ignore_index=True)
+    current = state.get[0] if state.exists else None
+    is_change = pdf["side"].to_numpy() == 0
+    if not is_change.any():
+        region = UNKNOWN if current is None else current
+        out = pdf.assign(region=region)
+    else:
+        pdf = pdf.sort_values(_ORDER, kind="stable", ignore_index=True)
+        is_change = pdf["side"].to_numpy() == 0
+        marks = pdf["region"].fillna(_DELETED).where(is_change, None)
+        seen = pd.concat([pd.Series([_DELETED if current is None else current]), marks], ignore_index=True).ffill()
+        latest = seen.iloc[-1]
+        seen = seen.iloc[1:].reset_index(drop=True)
+        out = pdf.assign(region=seen.where(seen != _DELETED, UNKNOWN))[~is_change]
+        current = None if latest == _DELETED else latest
+        state.update((current,))
+    yield out[["partition", "offset", "ts", "user_id", "region", "clicks"]]
+
+
+def resolve_regions(events: DataFrame) -> DataFrame:
+    """Click rows with the region current when each click arrived."""
+    return events.groupBy("user_id").applyInPandasWithState(
+        _walk_user, ROWS_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout
     )
-    kept.commit(advanced, state_root, batch_id, deleted="_gone")
-    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-        kept.compact(spark, totals_root, TOTALS_SCHEMA, ["region"], batch_id)
-        kept.compact(spark, state_root, STATE_SCHEMA, ["user_id"], batch_id)
 
 
-def _commit_rows(
-    spark: SparkSession, rows: DataFrame, totals_root: str, rejects_root: str, batch_id: int, publish_to: str | None
-) -> None:
+def apply_rows_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id: int, publish_to: str | None = None) -> None:
+    """Fold one batch of resolved click rows into the kept totals and rejects."""
+    totals_root, rejects_root = f"{root}/totals", f"{root}/rejects"
+    if kept.committed(spark, rejects_root, batch=batch_id):
+        return
     if not kept.committed(spark, totals_root, batch=batch_id):
         delta = totals_of_rows(rows)
         current = kept.read_current(spark, totals_root, TOTALS_SCHEMA, ["region"])
@@ -119,9 +101,11 @@ def _commit_rows(
             "region", (F.col("d.clicks") + F.coalesce(F.col("c.clicks"), F.lit(0))).alias("clicks")
         )
         kept.commit(changed, totals_root, batch_id)
-    kept.commit(rejects_of_rows(rows), rejects_root, batch_id)
     if publish_to is not None:
         publish_totals(spark, totals_root, publish_to, batch_id)
+    kept.commit(rejects_of_rows(rows), rejects_root, batch_id)
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        kept.compact(spark, totals_root, TOTALS_SCHEMA, ["region"], batch_id)
 
 
 def publish_totals(spark: SparkSession, totals_root: str, topic: str, batch_id: int) -> None:
@@ -168,16 +152,22 @@ def start_region_clicks_live(
     max_files_per_trigger: int | None = None,
     publish_to: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream; totals, rejects and lookup state are kept under ``root``."""
-    both = tagged_union(
+    """Start the stream; lookup state, totals and rejects live under ``root``."""
+    events = timeline(
         read_topic_stream(spark, clicks_source, max_files_per_trigger),
         read_topic_stream(spark, regions_source, max_files_per_trigger),
     )
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_click_batch(spark, root, batch, batch_id, publish_to)
+    def each_batch(rows: DataFrame, batch_id: int) -> None:
+        # Rows feed totals, rejects and publishing: resolve them once.
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            apply_rows_batch(spark, root, rows, batch_id, publish_to)
+        finally:
+            rows.unpersist()
 
-    writer = both.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{root}/checkpoints/clicks")
+    writer = resolve_regions(events).writeStream.outputMode("append").foreachBatch(each_batch)
+    writer = writer.option("checkpointLocation", f"{root}/checkpoints/clicks")
     return with_trigger(writer, available_now).start()
 
 
