@@ -14,6 +14,8 @@ name lookup, so the lookup sees one row per id instead of one per order.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,10 +33,13 @@ from keyedflow.operators.decode import (
     product_struct,
 )
 from keyedflow.operators.latest import latest_by_key
+from keyedflow.operators.tap import tap
 from keyedflow.session import job_folder
 from keyedflow.sources import kept
 from keyedflow.sources.topics import distinct_records, read_topic, topic_path, write_topic
 
+log = logging.getLogger(__name__)
+
 CUSTOMERS_SCHEMA = T.StructType(
     [
         T.StructField("customer_key", T.LongType()),
@@ -207,12 +212,22 @@ def merge_customer_slice(spark: SparkSession, root: str, raw_slice: DataFrame, s
     whose winner is a delete are deleted.  The slice tag is recorded with
     the commit, so merging the same slice again changes nothing.
     """
-    if not kept.committed(spark, root, tag=slice_tag):
+    table, progress = f"{root}/customers", f"{root}/merged_offsets"
+    if not kept.committed(spark, table, tag=slice_tag):
+        batch = kept.last_batch(spark, table) + 1
         latest = latest_by_key(
             customer_changes(raw_slice), "customer_key", ["is_delete", "customer_id", "customer_name"], F.lit(False)
         )
-        kept.commit(latest, root, kept.last_batch(spark, root) + 1, tag=slice_tag, deleted="is_delete")
-    return kept.read_current(spark, root, CUSTOMERS_SCHEMA, ["customer_key"])
+        kept.commit(latest, table, batch, tag=slice_tag, deleted="is_delete")
+        offsets = raw_slice.groupBy("partition").agg(F.max("offset").alias("last_offset"))
+        kept.commit(offsets, progress, batch, tag=slice_tag)
+    return kept.read_current(spark, table, CUSTOMERS_SCHEMA, ["customer_key"])
+
+
+def merged_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """The last merged changelog offset per partition of a kept customer table."""
+    schema = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("last_offset", T.LongType())])
+    return kept.read_current(spark, f"{root}/merged_offsets", schema, ["partition"])
 
 
 # ---------------------------------------------------------------- jobs
@@ -230,10 +245,18 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Dat
     )
 
 
+def write_order_rejects(spark: SparkSession, raw_orders: DataFrame, out: str) -> DataFrame:
+    """Undecodable orders written to ``out``, their number logged; returns them read back."""
+    rejects, seen = tap(order_rejects(raw_orders), "order_rejects")
+    rejects.write.mode("errorifexists").parquet(out)
+    log.warning("undecodable orders skipped: %s", seen.get["records"])
+    return spark.read.parquet(out)
+
+
 def run_enrich_orders(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Enriched orders written to ``out``, undecodable orders to their own table."""
     raw_orders = _raw(spark, folder, "order_events")
-    order_rejects(raw_orders).write.mode("errorifexists").parquet(f"{out}/order_rejects")
+    write_order_rejects(spark, raw_orders, f"{out}/order_rejects")
     orders, customers, products = usable_orders(raw_orders), *_inputs(spark, folder)[1:]
     enrich(orders, customers, products).write.mode("errorifexists").parquet(f"{out}/enriched_orders")
     return spark.read.parquet(f"{out}/enriched_orders")
@@ -277,7 +300,8 @@ def orders_missing_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
-    return order_rejects(_raw(spark, folder, "order_events"))
+    out = job_folder(spark, "order_rejects")
+    return write_order_rejects(spark, _raw(spark, folder, "order_events"), f"{out}/order_rejects")
 
 
 def changelog_rejects_job(spark: SparkSession, folder: str) -> DataFrame:

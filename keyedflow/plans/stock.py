@@ -173,7 +173,12 @@ def decode_tick_events_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tick_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
-    return tick_rejects(_raw(spark, folder))
+    """Rejected ticks written to their own table, counted per reason in the log."""
+    out = job_folder(spark, "tick_rejects")
+    rejects, seen = tap(tick_rejects(_raw(spark, folder)), "tick_rejects", *count_by("reason", [MALFORMED, MISSING_PRICE]))
+    rejects.write.mode("errorifexists").parquet(f"{out}/tick_rejects")
+    log.warning("tick rejects: %s", seen.get)
+    return spark.read.parquet(f"{out}/tick_rejects")
 
 
 def running_stock_totals_job(spark: SparkSession, folder: str) -> DataFrame:

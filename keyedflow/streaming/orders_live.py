@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyedflow.operators.decode import MALFORMED, OK, decode_orders
+from keyedflow.operators.tap import tap
 from keyedflow.plans.orders import ORDER_COLUMNS, current_customers, current_products, enrich
 from keyedflow.session import job_folder
 from keyedflow.sources.topics import read_topic, read_topic_stream, topic_glob, topic_path
@@ -52,6 +53,8 @@ def start_enrich_orders_live(
     rejects = decoded.where(F.col("status") == MALFORMED).select(
         "partition", "offset", "ts", F.col("key_bytes").alias("key"), "value"
     ).dropDuplicates(["partition", "offset"])
+    # Skipped records are counted in every micro-batch's progress report.
+    rejects, _ = tap(rejects, "order_rejects")
     rejected = with_trigger(
         rejects.writeStream.outputMode("append")
         .format("parquet")
