@@ -189,7 +189,7 @@ def key_payload_mismatches_job(spark: SparkSession, folder: str) -> DataFrame:
     return key_payload_mismatches(_raws(spark, folder, ("tick_events", "order_events", "customer_log", "product_log")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 #
 # DuckDB statements over the raw topic tables that state what the jobs above
 # return; tests compare each job with its statement.

@@ -328,7 +328,7 @@ def export_enriched_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_topic(spark, out).select("key", "value")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 #
 # DuckDB statements over the raw topic tables that state what the jobs above
 # return; tests compare each job with its statement.

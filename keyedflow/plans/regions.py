@@ -343,7 +343,7 @@ def region_click_totals_as_of_job(spark: SparkSession, folder: str) -> DataFrame
     return run_region_click_totals_as_of(spark, folder, job_folder(spark, "region_click_totals_as_of"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 #
 # DuckDB statements over the raw topic tables (registered as views under
 # their topic names) that state what the jobs above return.  Tests compare

@@ -1,5 +1,5 @@
-"""The four pipelines on the small scenarios of the original application's
-tests, plus the edge cases each decision rests on.  All rows are made up
+"""The four pipelines on small hand-made scenarios,
+plus the edge cases each decision rests on.  All rows are made up
 for the tests."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns exactly the statement's rows.
+"""Every job with a DuckDB statement of its result returns exactly those rows.
 
 Runs on the ``odd`` tables (nulls, repeated rows and repeated keys) and on
 sf0.01.
