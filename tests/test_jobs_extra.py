@@ -1,4 +1,4 @@
-"""Jobs without a flat reference statement: approximations against exact
+"""Jobs without a flat DuckDB statement: approximations against exact
 counts, exports decoded back, and nested results against flattened SQL."""
 
 from __future__ import annotations

@@ -52,7 +52,7 @@ CASES = {
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, dataset, name):
+def test_job_matches_sql_statement(spark, data_root, dataset, name):
     job, sql = CASES[name]
     folder = f"{data_root}/{dataset}"
     got = spark_rows(job(spark, folder))
