@@ -45,3 +45,33 @@ def running_sum(
     local = b.withColumn("_local", F.sum(value).over(in_bucket))
     total = F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))
     return local.join(carry, [key, "_b"], "left").select(*df.columns, total.alias(out))
+
+
+def with_next(
+    df: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    out: str,
+    block_size: int = 1 << 16,
+) -> DataFrame:
+    """``df`` plus ``out``: ``value`` of the key's next row by ``order``.
+
+    ``order`` is a whole number (an offset).  Rows are cut into blocks of
+    ``block_size`` order values: a window inside each (key, block) finds the
+    next row within the block, and a small table of each block's first row,
+    looked ahead per key, supplies the next row for a block's last row.
+    """
+    b = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block_size)))
+    firsts = (
+        b.groupBy(key, "_blk")
+        .agg(F.min_by(value, order).alias("_first"))
+        .withColumn("_after", F.lead("_first").over(Window.partitionBy(key).orderBy("_blk")))
+        .select(key, "_blk", "_after")
+    )
+    in_block = Window.partitionBy(key, "_blk").orderBy(order)
+    local = b.withColumn("_next", F.lead(value).over(in_block)).withColumn(
+        "_last", F.lead(order).over(in_block).isNull()
+    )
+    nxt = F.when(F.col("_last"), F.col("_after")).otherwise(F.col("_next"))
+    return local.join(firsts, [key, "_blk"], "left").select(*df.columns, nxt.alias(out))

@@ -14,14 +14,14 @@ Only the rare rejects are looked up record by record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.windows import window_end, window_start
 from keyedflow.operators.asof import asof_lookup
 from keyedflow.operators.decode import OK, decode_clicks, decode_regions
 from keyedflow.operators.latest import latest_by_key
-from keyedflow.operators.running import running_sum
+from keyedflow.operators.running import running_sum, with_next
 from keyedflow.session import job_folder
 from keyedflow.sources.topics import distinct_records, read_topic, topic_path
 
@@ -52,12 +52,12 @@ def region_history(raw_regions: DataFrame) -> DataFrame:
 
     One row per record with a value: user_id, offset, region, valid_from
     (its ts) and valid_to (the ts of the user's next record, null for the
-    last).  A window per user is fine here: a user's changelog is short.
+    last).  The next record is found in blocks of offsets, so even a user
+    with a very long changelog is spread over many tasks.
     """
     r = distinct_records(decode_regions(raw_regions).where(F.col("user_id").isNotNull()))
-    w = Window.partitionBy("user_id").orderBy("offset", "partition")
     return (
-        r.withColumn("valid_to", F.lead("ts").over(w))
+        with_next(r, "user_id", "offset", "ts", "valid_to")
         .where(F.col("region").isNotNull())
         .select("user_id", "offset", "region", F.col("ts").alias("valid_from"), "valid_to")
     )

@@ -79,3 +79,17 @@ def test_kept_table_commits_once_and_compacts(spark, tmp_path):
     kept.commit(spark.createDataFrame([("a", 5, False)], schema), root, 2, deleted="gone")
     assert sorted(kept.read_current(spark, root, table, ["k"]).collect()) == [("a", 5), ("c", 3)]
     assert kept.last_batch(spark, root) == 2
+
+
+def test_with_next_matches_brute_force(spark):
+    from keyedflow.operators.running import with_next
+
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["hot"] * 6 + ["a", "b"]), o, at(rnd.randint(0, 999))) for o in rnd.sample(range(2000), 400)]
+    df = spark.createDataFrame(rows, "k string, offset bigint, ts timestamp")
+    got = {(r.k, r.offset): r.nxt for r in with_next(df, "k", "offset", "ts", "nxt", block_size=32).collect()}
+    want = {}
+    for k, o, _ in rows:
+        later = sorted((o2, t2) for k2, o2, t2 in rows if k2 == k and o2 > o)
+        want[(k, o)] = later[0][1] if later else None
+    assert got == want
