@@ -5,8 +5,10 @@ its user had when the click arrived.  The lookup table is kept as Spark
 state, one entry per user, in the state store: every micro-batch groups its
 records by user, orders each user's records (by ts, region records before
 clicks, then partition and offset), and walks them from the user's stored
-region, so a batch touches only the state of the users in it.  Re-delivered
-records are dropped by (topic, partition, offset) first.
+region, so a batch touches only the state of the users in it.  Batches
+must hold every record up to their cut in that order; a record's copies
+share its ts and its user, so they meet in one group of one batch, where
+they are dropped.  No per-record state is kept.
 
 The resolved click rows then go through ``foreachBatch``, which, under the
 batch id:
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -58,12 +61,17 @@ def timeline(clicks_stream: DataFrame, regions_stream: DataFrame) -> DataFrame:
         F.lit(REGIONS).alias("topic"), "user_id", "ts", F.lit(0).alias("side"), "partition", "offset", "region",
         F.lit(None).cast("bigint").alias("clicks"),
     )
-    return c.unionByName(r).dropDuplicates(["topic", "partition", "offset"])
+    return c.unionByName(r)
 
 
 def _walk_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Resolve one user's clicks of a micro-batch against the user's region."""
-    pdf = pd.concat(list(batches), ignore_index=True)
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    # Copies of a record have the same side, partition and offset.
+    ids = (pdf["side"].to_numpy().astype("int64") << 62) | (pdf["partition"].to_numpy().astype("int64") << 44) | pdf["offset"].to_numpy()
+    if np.unique(ids).size != ids.size:
+        pdf = pdf.drop_duplicates(["side", "partition", "offset"], ignore_index=True)
     current = state.get[0] if state.exists else None
     is_change = pdf["side"].to_numpy() == 0
     if not is_change.any():
