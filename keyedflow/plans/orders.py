@@ -339,40 +339,43 @@ _SQL_BE_LONG = (
     "ELSE ('0x' || hex({b}))::UBIGINT::HUGEINT END AS BIGINT)"
 )
 _SQL_BLANKS = "chr(9) || chr(10) || chr(13) || ' '"
-_SQL_INT = "coalesce(json_type(txt, '$.{f}'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')"
-_SQL_NUM = "coalesce(json_type(txt, '$.{f}'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')"
-_SQL_TEXT = "coalesce(json_type(txt, '$.{f}'), 'NULL') IN ('NULL', 'VARCHAR')"
+# JSON functions only see valid JSON: DuckDB may evaluate them before the
+# validity test that would have filtered a row out.
+_SQL_JSON = "CASE WHEN coalesce(json_valid(decode(value)), false) THEN decode(value) END"
+_SQL_INT = "coalesce(json_type(j, '$.{f}'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')"
+_SQL_NUM = "coalesce(json_type(j, '$.{f}'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')"
+_SQL_TEXT = "coalesce(json_type(j, '$.{f}'), 'NULL') IN ('NULL', 'VARCHAR')"
 
 _SQL_CHANGELOGS = f"""
 WITH cl AS (
   SELECT DISTINCT partition, "offset", ts::TIMESTAMP AS ts, {_SQL_BE_LONG.format(b="key")} AS k, value,
-         decode(value) AS txt
+         decode(value) AS txt, {_SQL_JSON} AS j
   FROM customer_log WHERE octet_length(key) = 8
 ), cd AS (
   SELECT *, value IS NULL OR trim(txt, {_SQL_BLANKS}) = 'null' AS is_delete,
          value IS NOT NULL AND trim(txt, {_SQL_BLANKS}) <> 'null' AND coalesce(json_valid(txt), false)
-           AND json_type(txt) = 'OBJECT' AND {_SQL_INT.format(f="customerId")}
+           AND json_type(j) = 'OBJECT' AND {_SQL_INT.format(f="customerId")}
            AND {_SQL_TEXT.format(f="customerName")} AS ok
   FROM cl
 ), customers AS (
-  SELECT k AS customer_key, CAST(json_extract(txt, '$.customerId') AS BIGINT) AS customer_id,
-         json_extract_string(txt, '$.customerName') AS customer_name
+  SELECT k AS customer_key, CAST(json_extract(j, '$.customerId') AS BIGINT) AS customer_id,
+         json_extract_string(j, '$.customerName') AS customer_name
   FROM cd WHERE is_delete OR ok
   QUALIFY row_number() OVER (PARTITION BY k ORDER BY "offset" DESC, partition DESC) = 1 AND NOT is_delete
 ), pl AS (
   SELECT DISTINCT partition, "offset", ts::TIMESTAMP AS ts, {_SQL_BE_LONG.format(b="key")} AS k, value,
-         decode(value) AS txt
+         decode(value) AS txt, {_SQL_JSON} AS j
   FROM product_log WHERE octet_length(key) = 8
 ), pd AS (
   SELECT *, value IS NULL OR trim(txt, {_SQL_BLANKS}) = 'null' AS is_delete,
          value IS NOT NULL AND trim(txt, {_SQL_BLANKS}) <> 'null' AND coalesce(json_valid(txt), false)
-           AND json_type(txt) = 'OBJECT' AND {_SQL_INT.format(f="productId")}
+           AND json_type(j) = 'OBJECT' AND {_SQL_INT.format(f="productId")}
            AND {_SQL_TEXT.format(f="productName")} AND {_SQL_NUM.format(f="productPrice")} AS ok
   FROM pl
 ), products AS (
-  SELECT k AS product_key, CAST(json_extract(txt, '$.productId') AS BIGINT) AS product_id,
-         json_extract_string(txt, '$.productName') AS product_name,
-         CAST(json_extract_string(txt, '$.productPrice') AS DECIMAL(18, 2)) AS product_price
+  SELECT k AS product_key, CAST(json_extract(j, '$.productId') AS BIGINT) AS product_id,
+         json_extract_string(j, '$.productName') AS product_name,
+         CAST(json_extract_string(j, '$.productPrice') AS DECIMAL(18, 2)) AS product_price
   FROM pd WHERE is_delete OR ok
   QUALIFY row_number() OVER (PARTITION BY k ORDER BY "offset" DESC, partition DESC) = 1 AND NOT is_delete
 )
@@ -380,30 +383,30 @@ WITH cl AS (
 
 _SQL_ORDERS = _SQL_CHANGELOGS + f"""
 , ol AS (
-  SELECT DISTINCT partition, "offset", ts::TIMESTAMP AS ts, key, value, decode(value) AS txt FROM order_events
+  SELECT DISTINCT partition, "offset", ts::TIMESTAMP AS ts, key, value, decode(value) AS txt, {_SQL_JSON} AS j FROM order_events
 ), oc AS (
-  SELECT *, coalesce(json_type(txt, '$.orderDate'), 'NULL') AS dt FROM ol
+  SELECT *, coalesce(json_type(j, '$.orderDate'), 'NULL') AS dt FROM ol
   WHERE value IS NOT NULL AND trim(txt, {_SQL_BLANKS}) <> 'null' AND coalesce(json_valid(txt), false)
-    AND json_type(txt) = 'OBJECT'
+    AND json_type(j) = 'OBJECT'
 ), od AS (
   SELECT *,
-    CASE WHEN dt = 'VARCHAR' THEN TRY_CAST(json_extract_string(txt, '$.orderDate') AS DATE)
-         WHEN dt = 'ARRAY' AND json_array_length(txt, '$.orderDate') = 3
-              AND json_type(txt, '$.orderDate[0]') = 'UBIGINT' AND json_type(txt, '$.orderDate[1]') = 'UBIGINT'
-              AND json_type(txt, '$.orderDate[2]') = 'UBIGINT'
-         THEN TRY_CAST(printf('%04d-%02d-%02d', CAST(json_extract(txt, '$.orderDate[0]') AS INTEGER),
-                              CAST(json_extract(txt, '$.orderDate[1]') AS INTEGER),
-                              CAST(json_extract(txt, '$.orderDate[2]') AS INTEGER)) AS DATE) END AS order_date
+    CASE WHEN dt = 'VARCHAR' THEN TRY_CAST(json_extract_string(j, '$.orderDate') AS DATE)
+         WHEN dt = 'ARRAY' AND json_array_length(j, '$.orderDate') = 3
+              AND json_type(j, '$.orderDate[0]') = 'UBIGINT' AND json_type(j, '$.orderDate[1]') = 'UBIGINT'
+              AND json_type(j, '$.orderDate[2]') = 'UBIGINT'
+         THEN TRY_CAST(printf('%04d-%02d-%02d', CAST(json_extract(j, '$.orderDate[0]') AS INTEGER),
+                              CAST(json_extract(j, '$.orderDate[1]') AS INTEGER),
+                              CAST(json_extract(j, '$.orderDate[2]') AS INTEGER)) AS DATE) END AS order_date
   FROM oc
   WHERE {_SQL_INT.format(f="orderId")} AND {_SQL_INT.format(f="productId")} AND {_SQL_INT.format(f="customerId")}
     AND {_SQL_NUM.format(f="orderTotal")} AND dt IN ('NULL', 'VARCHAR', 'ARRAY')
 ), orders AS (
   SELECT partition, "offset", ts,
          CASE WHEN octet_length(key) = 8 THEN {_SQL_BE_LONG.format(b="key")} END AS order_key,
-         CAST(json_extract(txt, '$.orderId') AS BIGINT) AS order_id, order_date,
-         CAST(json_extract_string(txt, '$.orderTotal') AS DECIMAL(18, 2)) AS order_total,
-         CAST(json_extract(txt, '$.productId') AS BIGINT) AS product_id,
-         CAST(json_extract(txt, '$.customerId') AS BIGINT) AS customer_id
+         CAST(json_extract(j, '$.orderId') AS BIGINT) AS order_id, order_date,
+         CAST(json_extract_string(j, '$.orderTotal') AS DECIMAL(18, 2)) AS order_total,
+         CAST(json_extract(j, '$.productId') AS BIGINT) AS product_id,
+         CAST(json_extract(j, '$.customerId') AS BIGINT) AS customer_id
   FROM od WHERE dt = 'NULL' OR order_date IS NOT NULL
 ), keyed AS (SELECT * FROM orders WHERE order_key IS NOT NULL)
 """
@@ -442,3 +445,63 @@ SELECT o.product_id, o.order_date, p.product_name, count(*) AS orders,
 FROM keyed o JOIN customers c ON o.customer_id = c.customer_key JOIN products p ON o.product_id = p.product_key
 GROUP BY o.product_id, o.order_date, p.product_name
 """
+
+_SQL_CUSTOMER_RECORDS = f"""
+WITH cl AS (
+  SELECT DISTINCT partition, "offset", ts::TIMESTAMP AS ts, key, value, decode(value) AS txt, {_SQL_JSON} AS j FROM customer_log
+), cd AS (
+  SELECT *, CASE WHEN octet_length(key) = 8 THEN {_SQL_BE_LONG.format(b="key")} END AS k,
+         value IS NULL OR trim(txt, {_SQL_BLANKS}) = 'null' AS is_delete,
+         value IS NOT NULL AND trim(txt, {_SQL_BLANKS}) <> 'null' AND coalesce(json_valid(txt), false)
+           AND json_type(j) = 'OBJECT' AND {_SQL_INT.format(f="customerId")}
+           AND {_SQL_TEXT.format(f="customerName")} AS ok
+  FROM cl
+)
+"""
+
+_SQL_PRODUCT_RECORDS = f"""
+WITH pl AS (
+  SELECT DISTINCT partition, "offset", ts::TIMESTAMP AS ts, key, value, decode(value) AS txt, {_SQL_JSON} AS j FROM product_log
+), pd AS (
+  SELECT *, CASE WHEN octet_length(key) = 8 THEN {_SQL_BE_LONG.format(b="key")} END AS k,
+         value IS NULL OR trim(txt, {_SQL_BLANKS}) = 'null' AS is_delete,
+         value IS NOT NULL AND trim(txt, {_SQL_BLANKS}) <> 'null' AND coalesce(json_valid(txt), false)
+           AND json_type(j) = 'OBJECT' AND {_SQL_INT.format(f="productId")}
+           AND {_SQL_TEXT.format(f="productName")} AND {_SQL_NUM.format(f="productPrice")} AS ok
+  FROM pl
+)
+"""
+
+DECODE_CUSTOMER_LOG_SQL = _SQL_CUSTOMER_RECORDS + """
+SELECT partition, "offset", ts, k AS customer_key, is_delete,
+       CASE WHEN ok THEN CAST(json_extract(j, '$.customerId') AS BIGINT) END AS customer_id,
+       CASE WHEN ok THEN json_extract_string(j, '$.customerName') END AS customer_name
+FROM cd WHERE is_delete OR ok
+"""
+
+DECODE_PRODUCT_LOG_SQL = _SQL_PRODUCT_RECORDS + """
+SELECT partition, "offset", ts, k AS product_key, is_delete,
+       CASE WHEN ok THEN CAST(json_extract(j, '$.productId') AS BIGINT) END AS product_id,
+       CASE WHEN ok THEN json_extract_string(j, '$.productName') END AS product_name,
+       CASE WHEN ok THEN CAST(json_extract_string(j, '$.productPrice') AS DECIMAL(18, 2)) END AS product_price
+FROM pd WHERE is_delete OR ok
+"""
+
+CHANGELOG_REJECTS_SQL = (
+    _SQL_CUSTOMER_RECORDS
+    + """, c AS (SELECT 'customer_log' AS source, partition, "offset", ts, k AS key, value FROM cd
+             WHERE NOT is_delete AND NOT ok)
+"""
+    + _SQL_PRODUCT_RECORDS.replace("WITH pl AS", ", pl AS")
+    + """
+SELECT * FROM c
+UNION ALL
+SELECT 'product_log', partition, "offset", ts, k, value FROM pd WHERE NOT is_delete AND NOT ok
+"""
+)
+
+ORDER_REJECTS_SQL = _SQL_ORDERS + f"""
+SELECT partition, "offset", ts, key, value FROM ol
+WHERE value IS NOT NULL AND trim(txt, {_SQL_BLANKS}) <> 'null'
+  AND (partition, "offset") NOT IN (SELECT (partition, "offset") FROM orders)
+"""

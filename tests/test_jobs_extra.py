@@ -114,12 +114,12 @@ FROM keyed o JOIN customers c ON o.customer_id = c.customer_key JOIN products p
 
 ENRICHED_AS_OF_FLAT = orders._SQL_ORDERS + """
 , cust_log AS (
-  SELECT k AS key, partition, "offset", ts, CASE WHEN ok THEN {'id': CAST(json_extract(txt, '$.customerId') AS BIGINT),
-         'name': json_extract_string(txt, '$.customerName')} END AS v, is_delete FROM cd WHERE ok OR is_delete
+  SELECT k AS key, partition, "offset", ts, CASE WHEN ok THEN {'id': CAST(json_extract(j, '$.customerId') AS BIGINT),
+         'name': json_extract_string(j, '$.customerName')} END AS v, is_delete FROM cd WHERE ok OR is_delete
 ), prod_log AS (
-  SELECT k AS key, partition, "offset", ts, CASE WHEN ok THEN {'id': CAST(json_extract(txt, '$.productId') AS BIGINT),
-         'name': json_extract_string(txt, '$.productName'),
-         'price': CAST(json_extract_string(txt, '$.productPrice') AS DECIMAL(18, 2))} END AS v, is_delete FROM pd WHERE ok OR is_delete
+  SELECT k AS key, partition, "offset", ts, CASE WHEN ok THEN {'id': CAST(json_extract(j, '$.productId') AS BIGINT),
+         'name': json_extract_string(j, '$.productName'),
+         'price': CAST(json_extract_string(j, '$.productPrice') AS DECIMAL(18, 2))} END AS v, is_delete FROM pd WHERE ok OR is_delete
 ), c_line AS (
   SELECT partition, "offset", ts, customer_id AS key, 1 AS side, NULL AS w, order_key, order_id, order_date, order_total,
          product_id, customer_id FROM keyed WHERE customer_id IS NOT NULL AND product_id IS NOT NULL

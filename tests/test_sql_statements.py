@@ -38,6 +38,10 @@ CASES = {
     "late_word_records": (words.late_word_records_job, words.LATE_WORD_RECORDS_SQL),
     "decode_order_events": (orders.decode_order_events_job, orders.DECODE_ORDER_EVENTS_SQL),
     "latest_customers": (orders.latest_customers_job, orders.LATEST_CUSTOMERS_SQL),
+    "decode_customer_log": (orders.decode_customer_log_job, orders.DECODE_CUSTOMER_LOG_SQL),
+    "decode_product_log": (orders.decode_product_log_job, orders.DECODE_PRODUCT_LOG_SQL),
+    "changelog_rejects": (orders.changelog_rejects_job, orders.CHANGELOG_REJECTS_SQL),
+    "order_rejects": (orders.order_rejects_job, orders.ORDER_REJECTS_SQL),
     "latest_products": (orders.latest_products_job, orders.LATEST_PRODUCTS_SQL),
     "orders_missing_lookup": (orders.orders_missing_lookup_job, orders.ORDERS_MISSING_LOOKUP_SQL),
     "customer_order_totals": (orders.customer_order_totals_job, orders.CUSTOMER_ORDER_TOTALS_SQL),

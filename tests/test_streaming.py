@@ -70,7 +70,12 @@ def test_stock_totals_live_restart(spark, folder, tmp_path):
     want = stock.totals(stock.usable_ticks(stock._raw(spark, folder)))
     assert spark_rows(stock_live.read_totals(spark, out)) == spark_rows(want)
     assert spark_rows(spark.read.parquet(f"{out}/tick_rejects")) == spark_rows(stock.tick_rejects(stock._raw(spark, folder)))
-    assert stock_live.read_updates(spark, out).select("batch_id").distinct().count() == CUTS
+    updates = stock_live.read_updates(spark, out)
+    assert updates.select("batch_id").distinct().count() == CUTS
+    from pyspark.sql import functions as F
+
+    last = updates.groupBy("key").agg(F.max_by("total", "batch_id").alias("total"))
+    assert spark_rows(last) == spark_rows(want)
 
 
 def test_word_counts_live_restart(spark, folder, tmp_path):
