@@ -44,9 +44,17 @@ _COMMIT_SCHEMA = T.StructType(
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system it names."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    try:
+        jvm, jsc = spark.sparkContext._jvm, spark.sparkContext._jsc
+    except Exception:
+        # A Spark Connect session has no JVM handle: probe with a read.
+        try:
+            spark.read.format("text").load(path).limit(0).collect()
+            return True
+        except Exception:
+            return False
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
 def commits(spark: SparkSession, root: str) -> DataFrame:

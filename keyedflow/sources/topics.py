@@ -65,10 +65,13 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     dump already has enough splits and is read as it is, without a shuffle.
     """
     df = spark.read.schema(ENVELOPE).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # A Spark Connect session exposes neither; read the dump as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
