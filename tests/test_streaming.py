@@ -140,3 +140,22 @@ def test_word_count_batches_with_compaction(spark, folder, tmp_path):
         assert not words_live.apply_text_batch(spark, root, batch, i, compact_every=2)
     want = words.windowed_counts(words._raw(spark, folder))
     assert spark_rows(words_live.read_counts(spark, root)) == spark_rows(want)
+
+
+def test_topic_stream_equals_batch_read(spark, folder, tmp_path):
+    from keyedflow.plans import audit
+    from keyedflow.sources.topics import distinct_records, read_topic_stream
+
+    t = read(folder, "click_events")
+    masks, src, out = scattered_cuts(t), str(tmp_path / "clicks"), str(tmp_path / "out")
+    write_cuts(t, masks, src, 0, CUTS)
+    q = (
+        distinct_records(read_topic_stream(spark, src, max_files_per_trigger=1))
+        .writeStream.format("parquet")
+        .option("path", f"{out}/records")
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    finish(q)
+    assert spark_rows(spark.read.parquet(f"{out}/records")) == spark_rows(audit.read_keyed_topic_job(spark, folder))
