@@ -68,26 +68,45 @@ def _walk_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     """Resolve one user's clicks of a micro-batch against the user's region."""
     parts = list(batches)
     pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    side = pdf["side"].to_numpy()
     # Copies of a record have the same side, partition and offset.
-    ids = (pdf["side"].to_numpy().astype("int64") << 62) | (pdf["partition"].to_numpy().astype("int64") << 44) | pdf["offset"].to_numpy()
+    ids = (side.astype("int64") << 62) | (pdf["partition"].to_numpy().astype("int64") << 44) | pdf["offset"].to_numpy()
     if np.unique(ids).size != ids.size:
         pdf = pdf.drop_duplicates(["side", "partition", "offset"], ignore_index=True)
+        side = pdf["side"].to_numpy()
     current = state.get[0] if state.exists else None
-    is_change = pdf["side"].to_numpy() == 0
-    if not is_change.any():
+    if not (side == 0).any():
+        # Only clicks: all of them see the stored region.
         region = UNKNOWN if current is None else current
-        out = pdf.assign(region=region)
-    else:
-        pdf = pdf.sort_values(_ORDER, kind="stable", ignore_index=True)
-        is_change = pdf["side"].to_numpy() == 0
-        marks = pdf["region"].fillna(_DELETED).where(is_change, None)
-        seen = pd.concat([pd.Series([_DELETED if current is None else current]), marks], ignore_index=True).ffill()
-        latest = seen.iloc[-1]
-        seen = seen.iloc[1:].reset_index(drop=True)
-        out = pdf.assign(region=seen.where(seen != _DELETED, UNKNOWN))[~is_change]
-        current = None if latest == _DELETED else latest
-        state.update((current,))
-    yield out[["partition", "offset", "ts", "user_id", "region", "clicks"]]
+        yield pd.DataFrame(
+            {
+                "partition": pdf["partition"],
+                "offset": pdf["offset"],
+                "ts": pdf["ts"],
+                "user_id": pdf["user_id"],
+                "region": region,
+                "clicks": pdf["clicks"],
+            }
+        )
+        return
+    pdf = pdf.sort_values(_ORDER, kind="stable", ignore_index=True)
+    is_change = pdf["side"].to_numpy() == 0
+    marks = pdf["region"].fillna(_DELETED).where(is_change, None)
+    seen = pd.concat([pd.Series([_DELETED if current is None else current]), marks], ignore_index=True).ffill()
+    latest = seen.iloc[-1]
+    seen = seen.iloc[1:].reset_index(drop=True)
+    state.update((None if latest == _DELETED else latest,))
+    out = pdf[~is_change]
+    yield pd.DataFrame(
+        {
+            "partition": out["partition"],
+            "offset": out["offset"],
+            "ts": out["ts"],
+            "user_id": out["user_id"],
+            "region": seen.where(seen != _DELETED, UNKNOWN)[~is_change],
+            "clicks": out["clicks"],
+        }
+    )
 
 
 def resolve_regions(events: DataFrame) -> DataFrame:
