@@ -30,6 +30,9 @@ TOTALS_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructFiel
 # Number of decimals a price is written with, as a number or a quoted text.
 log = logging.getLogger(__name__)
 
+# Kept totals are snapshotted every so many merged slices.
+COMPACT_EVERY = 20
+
 _PRICE_DECIMALS = r'"price"\s*:\s*"?\s*-?[0-9]*(?:\.([0-9]*))?'
 
 
@@ -136,7 +139,10 @@ def merge_slice(spark: SparkSession, root: str, slice_ticks: DataFrame, slice_ta
         changed = delta.alias("d").join(current.alias("c"), "key", "left").select(
             "key", (F.col("d.total") + F.coalesce(F.col("c.total"), F.lit(0))).cast(TOTAL).alias("total")
         )
-        kept.commit(changed, root, kept.last_batch(spark, root) + 1, tag=slice_tag)
+        batch = kept.last_batch(spark, root) + 1
+        kept.commit(changed, root, batch, tag=slice_tag)
+        if batch % COMPACT_EVERY == COMPACT_EVERY - 1:
+            kept.compact(spark, root, TOTALS_SCHEMA, ["key"], batch)
     return kept.read_current(spark, root, TOTALS_SCHEMA, ["key"])
 
 
