@@ -91,3 +91,18 @@ def decimal_text(col: Column | str) -> Column:
     """A decimal in plain notation (no exponent), as text."""
     c = F.col(col) if isinstance(col, str) else col
     return c.cast("string")
+
+
+# Sums of longs are taken as decimal(38,0), which cannot overflow for any
+# realistic row count, and narrowed back with an explicit range check, so a
+# total beyond the long range is an error whatever the session's ANSI mode.
+EXACT_LONG_SUM = "decimal(38,0)"
+_LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
+
+
+def checked_long(total: Column, what: str = "sum") -> Column:
+    """A decimal total as a long; an error when it is beyond the long range."""
+    out_of_range = (total < F.lit(_LONG_MIN).cast(EXACT_LONG_SUM)) | (total > F.lit(_LONG_MAX).cast(EXACT_LONG_SUM))
+    return F.when(out_of_range, F.raise_error(F.concat(F.lit(f"{what} overflows a long: "), total.cast("string")))).otherwise(
+        total
+    ).cast("bigint")

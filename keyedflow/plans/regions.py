@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.functions.codecs import EXACT_LONG_SUM, checked_long
 from keyedflow.functions.windows import window_end, window_start
 from keyedflow.operators.asof import asof_lookup
 from keyedflow.operators.decode import OK, decode_clicks, decode_regions
@@ -122,11 +123,14 @@ def region_click_rejects(clicks: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def clicks_per_user(clicks: DataFrame) -> DataFrame:
-    """Per user: records and clicks over rows with clicks >= 0, and all rows."""
+    """Per user: records and clicks over rows with clicks >= 0, and all rows.
+
+    ``clicks`` is an exact decimal(38,0) sum; narrow it with ``checked_long``.
+    """
     ok = F.col("clicks") >= 0
     return clicks.groupBy("user_id").agg(
         F.count(F.when(ok, 1)).alias("records"),
-        F.sum(F.when(ok, F.col("clicks"))).alias("clicks"),
+        F.sum(F.when(ok, F.col("clicks")).cast(EXACT_LONG_SUM)).alias("clicks"),
         F.count(F.lit(1)).alias("all_records"),
     )
 
@@ -142,11 +146,12 @@ def region_totals(clicks: DataFrame, regions: DataFrame) -> DataFrame:
     """Total clicks per region over valid rows: region, users, records, clicks."""
     u = _user_regions(clicks_per_user(clicks), regions)
     u = u.where((F.col("region") != "") & (F.col("records") > 0))
-    return u.groupBy("region").agg(
+    t = u.groupBy("region").agg(
         F.count(F.lit(1)).alias("users"),
         F.sum("records").alias("records"),
         F.sum("clicks").alias("clicks"),
     )
+    return t.withColumn("clicks", checked_long(F.col("clicks"), "region clicks"))
 
 
 def unknown_users(clicks: DataFrame, regions: DataFrame) -> DataFrame:
@@ -155,7 +160,7 @@ def unknown_users(clicks: DataFrame, regions: DataFrame) -> DataFrame:
     return u.select(
         "user_id",
         F.col("all_records").alias("records"),
-        "clicks",
+        checked_long(F.col("clicks"), "user clicks").alias("clicks"),
     )
 
 
@@ -223,7 +228,8 @@ def clicks_region_as_of(clicks: DataFrame, raw_regions: DataFrame, bucket_second
 
 def totals_of_rows(rows: DataFrame, fail: bool = False) -> DataFrame:
     """region, clicks summed over the valid rows of a clicks-with-region table."""
-    return valid_rows(rows, fail).groupBy("region").agg(F.sum("clicks").alias("clicks"))
+    t = valid_rows(rows, fail).groupBy("region").agg(F.sum(F.col("clicks").cast(EXACT_LONG_SUM)).alias("clicks"))
+    return t.withColumn("clicks", checked_long(F.col("clicks"), "region clicks"))
 
 
 def rejects_of_rows(rows: DataFrame) -> DataFrame:

@@ -111,11 +111,16 @@ def test_region_validation_and_deletes(spark):
     assert rejects == {(1, "empty_region"), (3, "negative_clicks"), (4, "empty_region,negative_clicks")}
 
 
-def test_region_total_overflow_is_an_error(spark):
-    log = envelope(spark, in_order([("u1", "r")]))
-    clicks = envelope(spark, in_order([("u1", be(2**63 - 1)), ("u1", be(1))]))
-    with pytest.raises(Exception):
-        regions.region_totals(regions.usable_clicks(clicks), regions.current_regions(log)).collect()
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_region_total_overflow_is_an_error(spark, ansi):
+    log = envelope(spark, in_order([("u1", "r"), ("u2", "r")]))
+    clicks = envelope(spark, in_order([("u1", be(2**63 - 1)), ("u2", be(1))]))
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="overflow"):
+            regions.region_totals(regions.usable_clicks(clicks), regions.current_regions(log)).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
 def test_as_of_keeps_clicks_with_the_region_of_their_time(spark):
