@@ -198,6 +198,12 @@ def start_region_clicks_live(
     return with_trigger(writer, available_now).start()
 
 
+def read_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Every emitted update: batch id, region and the region's new total."""
+    rows = kept.read_batches(spark, f"{root}/totals", TOTALS_SCHEMA, since_snapshot=False)
+    return rows.select(F.col("batch").alias("batch_id"), "region", "clicks")
+
+
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
     return kept.read_current(spark, f"{root}/totals", TOTALS_SCHEMA, ["region"])
 
@@ -208,6 +214,13 @@ def region_click_totals_live_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_totals(spark, root)
 
 
+def region_click_updates_per_trigger_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals each micro-batch emitted: batch_id, region, clicks."""
+    root = job_folder(spark, "region_click_updates_per_trigger")
+    finish(start_region_clicks_live(spark, topic_glob(folder, CLICKS), topic_glob(folder, REGIONS), root, available_now=True))
+    return read_updates(spark, root)
+
+
 def publish_region_click_updates_job(spark: SparkSession, folder: str) -> DataFrame:
     root = job_folder(spark, "publish_region_click_updates")
     topic = f"{root}/region_click_updates"

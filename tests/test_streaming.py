@@ -105,6 +105,13 @@ def test_region_clicks_live_restart_and_publish(spark, folder, tmp_path):
     want = spark_rows(regions.totals_of_rows(regions.clicks_region_as_of(usable, raw_log)))
     assert spark_rows(regions_live.read_totals(spark, root)) == want
     assert spark_rows(regions_live.read_published(spark, topic)) == want
+    from pyspark.sql import functions as F
+
+    updates = regions_live.read_updates(spark, root)
+    # A batch that changes no region (early cuts hold only region records) emits nothing.
+    assert 0 < updates.select("batch_id").distinct().count() <= CUTS
+    last = updates.groupBy("region").agg(F.max_by("clicks", "batch_id").alias("clicks"))
+    assert spark_rows(last) == want
 
 
 def test_user_regions_live_in_any_order(spark, folder, tmp_path):
