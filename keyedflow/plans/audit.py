@@ -161,6 +161,7 @@ def read_keyed_topic_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_partition_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and partition: rows, records, repeats, nulls, offset and ts bounds."""
     return _union([partition_stats(df, t) for t, df in _raws(spark, folder).items()])
 
 
@@ -173,19 +174,23 @@ def partition_offset_ranges_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_record_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-delivered rows and producer retries, grouped per topic and partition."""
     return _union([duplicate_groups(df, t) for t, df in _raws(spark, folder).items()])
 
 
 def hot_keys_per_topic_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten keys with the most records in each topic, with their share."""
     return _union([hot_keys(df, t) for t, df in _raws(spark, folder).items()])
 
 
 def late_record_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic: records trailing their partition's event time by a minute, an hour, a day."""
     topics = ("tick_events", "text_lines", "click_events", "order_events")
     return _union([lateness(df, t) for t, df in _raws(spark, folder, topics).items()])
 
 
 def key_payload_mismatches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose key differs from the id inside their payload."""
     return key_payload_mismatches(_raws(spark, folder, ("tick_events", "order_events", "customer_log", "product_log")))
 
 

@@ -263,19 +263,23 @@ def run_enrich_orders(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 
 def enrich_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with their current customer and product, written to a folder."""
     return run_enrich_orders(spark, folder, job_folder(spark, "enrich_orders"))
 
 
 def decode_order_events_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decodable order as typed columns, both date forms accepted."""
     return decoded_orders(_raw(spark, folder, "order_events"))
 
 
 def decode_customer_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decodable customer changelog record, deletes included."""
     c = customer_changes(_raw(spark, folder, "customer_log"))
     return distinct_records(c.select("partition", "offset", "ts", "customer_key", "is_delete", "customer_id", "customer_name"))
 
 
 def decode_product_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decodable product changelog record, deletes included."""
     p = product_changes(_raw(spark, folder, "product_log"))
     return distinct_records(
         p.select("partition", "offset", "ts", "product_key", "is_delete", "product_id", "product_name", "product_price")
@@ -283,40 +287,49 @@ def decode_product_log_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The current customer table, keyed by the record key."""
     return current_customers(_raw(spark, folder, "customer_log"))
 
 
 def latest_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The current product catalog, keyed by the record key."""
     return current_products(_raw(spark, folder, "product_log"))
 
 
 def orders_with_customer_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose customer is current, with that customer."""
     orders, customers, _ = _inputs(spark, folder)
     return orders_with_customer(orders, customers)
 
 
 def orders_missing_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Decodable orders that enrichment drops, with the missing lookup."""
     return missing_lookups(*_inputs(spark, folder))
 
 
 def order_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Undecodable orders, written to their own table."""
     out = job_folder(spark, "order_rejects")
     return write_order_rejects(spark, _raw(spark, folder, "order_events"), f"{out}/order_rejects")
 
 
 def changelog_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Undecodable customer and product changelog records."""
     return changelog_rejects(_raw(spark, folder, "customer_log"), _raw(spark, folder, "product_log"))
 
 
 def customer_order_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched orders and their summed totals per customer."""
     return customer_order_totals(*_inputs(spark, folder))
 
 
 def product_daily_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched orders and revenue per product per order date."""
     return product_daily_revenue(*_inputs(spark, folder))
 
 
 def enrich_orders_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with the customer and product versions current at their time."""
     orders = usable_orders(_raw(spark, folder, "order_events"))
     return enrich_as_of(orders, _raw(spark, folder, "customer_log"), _raw(spark, folder, "product_log"))
 

@@ -272,64 +272,77 @@ def flagship_region_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_user_regions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The current user-region table: last write wins, null deletes."""
     return current_regions(read_topic(spark, topic_path(folder, "user_regions")))
 
 
 def decode_region_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user-region record as text, tombstones kept."""
     return distinct_records(decode_regions(read_topic(spark, topic_path(folder, "user_regions"))))
 
 
 def decode_click_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every click record with an 8-byte value, decoded."""
     c = decode_clicks(read_topic(spark, topic_path(folder, "click_events"))).where(F.col("status") == OK)
     return distinct_records(c.select("partition", "offset", "ts", "user_id", "clicks"))
 
 
 def click_value_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Click records whose value is not 8 bytes long."""
     c = decode_clicks(read_topic(spark, topic_path(folder, "click_events")))
     c = c.where(F.col("value_length") != 8)
     return distinct_records(c.select("partition", "offset", "ts", "user_id", "value_length"))
 
 
 def clicks_with_region_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable click re-keyed by its user's current region."""
     clicks, _, regions = _inputs(spark, folder)
     return clicks_with_region(clicks, regions).drop("known")
 
 
 def region_click_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Click rows with an empty region or negative clicks, with the reason."""
     clicks, _, regions = _inputs(spark, folder)
     return region_click_rejects(clicks, regions)
 
 
 def unknown_user_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user without a current region: records and clicks."""
     clicks, _, regions = _inputs(spark, folder)
     return unknown_users(clicks, regions)
 
 
 def region_active_users_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region: distinct users, records and clicks."""
     clicks, _, regions = _inputs(spark, folder)
     return region_totals(clicks, regions)
 
 
 def approx_distinct_users_per_region_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region: a sketched count of distinct users."""
     clicks, _, regions = _inputs(spark, folder)
     return approx_users_per_region(clicks, regions)
 
 
 def running_region_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """After each summed click, its region's new total."""
     clicks, _, regions = _inputs(spark, folder)
     return running_region_clicks(clicks_with_region(clicks, regions))
 
 
 def region_clicks_per_window_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per region per 5-second window."""
     clicks, _, regions = _inputs(spark, folder)
     return region_clicks_per_window(clicks_with_region(clicks, regions))
 
 
 def user_region_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity intervals of each user's regions."""
     return region_history(read_topic(spark, topic_path(folder, "user_regions")))
 
 
 def clicks_region_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable click with the region its user had at that moment."""
     clicks, raw_regions, _ = _inputs(spark, folder)
     return clicks_region_as_of(clicks, raw_regions).drop("ts")
 
@@ -346,6 +359,7 @@ def run_region_click_totals_as_of(spark: SparkSession, folder: str, out: str) ->
 
 
 def region_click_totals_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per region at the moment of each click, kept with rejects."""
     return run_region_click_totals_as_of(spark, folder, job_folder(spark, "region_click_totals_as_of"))
 
 

@@ -164,6 +164,7 @@ def run_stock_totals(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 
 def stock_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact price totals per key, kept as a result table with rejects."""
     return run_stock_totals(spark, folder, job_folder(spark, "stock_totals"))
 
 
@@ -175,6 +176,7 @@ def stock_totals_scan_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_tick_events_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decodable tick as typed columns."""
     return decoded_ticks(_raw(spark, folder))
 
 
@@ -188,14 +190,17 @@ def tick_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_stock_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """After each summed tick, its key's new total."""
     return running_totals(usable_ticks(_raw(spark, folder)))
 
 
 def tick_window_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tick count and price total per key per 5-second window."""
     return window_totals(usable_ticks(_raw(spark, folder)))
 
 
 def approx_price_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key: approximate p50, p95 and p99 prices."""
     return price_quantiles(usable_ticks(_raw(spark, folder)))
 
 

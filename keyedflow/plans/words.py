@@ -145,34 +145,42 @@ def run_windowed_word_counts(spark: SparkSession, folder: str, out: str, grace_s
 
 
 def windowed_word_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts per 5-second window, late records dropped, kept as a table."""
     return run_windowed_word_counts(spark, folder, job_folder(spark, "windowed_word_counts"))
 
 
 def word_counts_short_grace_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Windowed word counts with a one-hour grace."""
     return windowed_counts(_raw(spark, folder), grace_seconds=3600)
 
 
 def tokenize_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token of every line, with its position."""
     return tokens(text_records(_raw(spark, folder)))
 
 
 def word_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences and lines per word, without windows."""
     return totals(tokens(text_records(_raw(spark, folder))))
 
 
 def late_word_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Text records dropped as past their window's grace."""
     return late_records(_raw(spark, folder))
 
 
 def approx_top_words_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 most frequent non-empty words."""
     return top_words(tokens(text_records(_raw(spark, folder))))
 
 
 def approx_distinct_words_per_window_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window: a sketched count of distinct words."""
     return approx_distinct_per_window(_on_time_tokens(spark, folder))
 
 
 def word_count_updates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """After each token, the new count of its word and window."""
     return count_updates(_on_time_tokens(spark, folder))
 
 

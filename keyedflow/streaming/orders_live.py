@@ -66,6 +66,7 @@ def start_enrich_orders_live(
 
 
 def enrich_orders_live_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming order enrichment appended to a folder."""
     out = job_folder(spark, "enrich_orders_live")
     customers, products = snapshot_tables(
         spark, topic_path(folder, "customer_log"), topic_path(folder, "product_log"), f"{out}/snapshots"

@@ -209,6 +209,7 @@ def read_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_click_totals_live_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming as-of region totals while both topics stream."""
     root = job_folder(spark, "region_click_totals_live")
     finish(start_region_clicks_live(spark, topic_glob(folder, CLICKS), topic_glob(folder, REGIONS), root, available_now=True))
     return read_totals(spark, root)
@@ -222,6 +223,7 @@ def region_click_updates_per_trigger_job(spark: SparkSession, folder: str) -> Da
 
 
 def publish_region_click_updates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Region totals published as a topic, read back as latest per region."""
     root = job_folder(spark, "publish_region_click_updates")
     topic = f"{root}/region_click_updates"
     q = start_region_clicks_live(

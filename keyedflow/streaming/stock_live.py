@@ -83,12 +83,14 @@ def read_updates(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stock_totals_live_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming stock totals, kept as a result table."""
     out = job_folder(spark, "stock_totals_live")
     finish(*start_stock_totals_live(spark, topic_glob(folder, "tick_events"), out, available_now=True))
     return read_totals(spark, out)
 
 
 def stock_total_updates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals each micro-batch of the stock stream emitted."""
     out = job_folder(spark, "stock_total_updates")
     finish(*start_stock_totals_live(spark, topic_glob(folder, "tick_events"), out, available_now=True))
     return read_updates(spark, out)

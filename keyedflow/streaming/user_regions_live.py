@@ -63,6 +63,7 @@ def start_user_regions_live(
 
 
 def latest_user_regions_live_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The user-region table kept up to date from the changelog stream."""
     root = job_folder(spark, "latest_user_regions_live")
     finish(start_user_regions_live(spark, topic_glob(folder, "user_regions"), root, available_now=True))
     return read_table(spark, root)

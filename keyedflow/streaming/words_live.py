@@ -129,6 +129,7 @@ def start_word_counts_live(
 
 
 def windowed_word_counts_live_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming windowed word counts with per-partition lateness."""
     root = job_folder(spark, "windowed_word_counts_live")
     finish(start_word_counts_live(spark, topic_glob(folder, "text_lines"), root, available_now=True))
     return read_counts(spark, root)
