@@ -56,9 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="keyedflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        context.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="keyedflow-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
