@@ -6,9 +6,10 @@ Aho-Corasick automaton then finds all lexicon entries in one pass.  An entry
 matches at the start of a word, so it also covers inflected forms.  Matches
 inside an exception phrase don't count.
 
-The weights found are summed and set against a part that grows with the
-logarithm of the text's length.  A text without matches scores 0, also a null or
-empty one.
+An entry's weight is the odds that a document of average length with this entry
+is toxic.  The odds fall as a text gets longer, because it holds more words by
+chance.  The score is the probability that at least one match is meant.  A text
+without matches scores 0, also a null or empty one.
 
 ``fit_lexicon`` learns entries and weights from labelled documents: word starts
 that occur in toxic documents far more often than chance explains.
@@ -32,7 +33,9 @@ from keyedflow.llm.common import keep, table
 TRAINING = 12_000
 SHORTEST, LONGEST = 3, 10
 # Least share of toxic documents among those that an entry occurs in.
-PRECISION = 0.9
+PRECISION = 0.95
+# Characters of a document of average length.
+AVERAGE_LENGTH = 3000
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum")
 
 # Cyrillic and Greek letters that look like Latin ones, and digits and signs
@@ -77,19 +80,19 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
     counts = marked.select("toxic", F.explode("starts").alias("start")).groupBy("start").agg(
         F.count_if(F.col("toxic") == 1).alias("bad"), F.count(F.lit(1)).alias("seen")
     )
-    weight = F.log((F.col("bad") + 0.5) / (sizes.bad + 1)) - F.log((F.col("seen") - F.col("bad") + 0.5) / (sizes.good + 1))
+    odds = (F.col("bad") + 0.5) / (F.col("seen") - F.col("bad") + 0.5)
     # Log of the odds against so uneven a split by chance; it must outweigh
     # the number of word starts that were tried.
     p = F.col("bad") / F.col("seen")
     surprise = F.col("seen") * (p * F.log(p / share) + F.when(p < 1, (1 - p) * F.log((1 - p) / (1 - share))).otherwise(0.0))
-    rated = keep(counts.where("bad > 1").select("start", "bad", "seen", weight.alias("weight"), surprise.alias("surprise")), "word-starts")
+    rated = keep(counts.where("bad > 1").select("start", "bad", "seen", odds.alias("odds"), surprise.alias("surprise")), "word-starts")
     precise = (F.col("bad") + 0.5) / (F.col("seen") + 1) >= PRECISION
-    found = rated.where(precise & (F.col("surprise") > math.log(rated.count() + 1) + 3)).select("start", "weight")
+    found = rated.where(precise & (F.col("surprise") > math.log(rated.count() + 1) + 3)).select("start", "odds")
     lexicon: dict[str, float] = {}
     for r in sorted(found.collect(), key=lambda r: len(r.start)):
-        # A longer start of the same words adds nothing.
-        if not any(r.start[:n] in lexicon for n in range(SHORTEST, len(r.start))):
-            lexicon[r.start] = r.weight
+        # A longer start must tell clearly more than the shorter ones.
+        if r.odds > 2 * max((lexicon.get(r.start[:n], 0.0) for n in range(SHORTEST, len(r.start))), default=0.0):
+            lexicon[r.start] = r.odds
     return lexicon
 
 
@@ -104,18 +107,18 @@ def toxicity(text: Column, lexicon: dict[str, float], exceptions: Sequence[str]
         for start, weight in lexicon.items():
             entries.add_word(f" {start}", (len(start), weight))
         for phrase in exceptions:
-            entries.add_word(fold(phrase), (len(fold(phrase)) - 2, None))
+            entries.add_word(fold(phrase), (len(fold(phrase)) - 1, math.inf))
         entries.make_automaton()
 
         def of(text: str | None) -> float:
             folded = fold(text or "")
-            hits = [(end - size + 1, end, weight) for end, (size, weight) in entries.iter(folded)]
-            # An exception ends with the blank behind it.
-            excused = {start - 1 for start, _, weight in hits if weight is None}
-            total = sum(weight for start, _, weight in hits if weight is not None and start not in excused)
-            if total <= 0:
-                return 0.0
-            return total / (total + 1 + math.log1p(len(folded) / 3000))
+            # The longest entry at a place decides, and an exception overrules all.
+            hits: dict[int, float] = {}
+            for end, (size, weight) in entries.iter(folded):
+                start = end - size
+                hits[start] = max(hits.get(start, 0.0), weight)
+            longer = len(folded) / AVERAGE_LENGTH
+            return 1 - math.prod(1 / (1 + weight / longer) for weight in hits.values() if weight < math.inf)
 
         for texts in batches:
             yield pd.Series([of(t) for t in texts], dtype="float64")
