@@ -8,7 +8,6 @@ from keyedflow.functions.codecs import (
     be_bytes_to_long,
     decimal_text,
     is_json_null,
-    json_object_text,
     long_to_be_bytes,
     parse_json_object,
     parsed_field,
@@ -24,7 +23,6 @@ __all__ = [
     "be_bytes_to_long",
     "decimal_text",
     "is_json_null",
-    "json_object_text",
     "long_to_be_bytes",
     "parse_json_object",
     "parsed_field",

@@ -52,20 +52,35 @@ def is_json_null(text: Column) -> Column:
     return F.trim(text, F.lit(_BLANKS)) == F.lit("null")
 
 
-def json_object_text(text: Column) -> Column:
-    """True when a payload looks like one JSON object, start to end.
+# JSON types, as Spark names them, that a field of each column type may have.
+_NUMBER = r"BIGINT|DOUBLE|DECIMAL\(.*\)"
+_JSON_TYPES = {T.StringType: "STRING", T.LongType: "BIGINT", T.DecimalType: _NUMBER}
 
-    The JSON reader stops after the first complete value, so text after the
-    closing brace would otherwise pass unnoticed.
-    """
-    t = F.trim(text, F.lit(_BLANKS))
-    return t.startswith("{") & t.endswith("}")
 
+def typed_as_declared(text: Column, schema: T.StructType, also: dict[str, Column] | None = None) -> Column:
+    """True when ``text`` is one JSON object whose fields have the declared types.
 
-def parse_json_object(text: Column, schema: T.StructType) -> Column:
+    The JSON reader turns numbers into text and text into numbers, and stops
+    after the first complete value.  A variant keeps each field's own type, and
+    inside brackets any text behind the object is an error or a second element.
+    Absent fields and JSON nulls pass.  ``also`` maps a field to a condition on
+    its text under which a string or an array is accepted too.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    ok = F.schema_of_variant(whole).startswith("ARRAY<OBJECT<") & F.try_variant_get(whole, "$[1]", "variant").isNull()
+    for f in schema.fields:
+        field = F.schema_of_variant(F.try_variant_get(whole, f"$[0].{f.name}", "variant"))
+        fits = field.rlike(f"^({_JSON_TYPES[type(f.dataType)]}|VOID)$")
+        if also and f.name in also:
+            fits = fits | (field.rlike("^(STRING|ARRAY<.*>)$") & also[f.name])
+        ok = ok & F.coalesce(fits, F.lit(True))
+    return F.coalesce(ok, F.lit(False))
+
+
+def parse_json_object(text: Column, schema: T.StructType, also: dict[str, Column] | None = None) -> Column:
     """Parse a JSON object payload against a fixed schema.
 
-    Returns one struct column with the typed fields plus ``_ok``, true when
+    Returns one struct column with the typed fields plus a flag, true when
     the whole payload is one well-formed JSON object whose fields all have
     the declared types.  Unknown fields are ignored; absent fields and JSON
     nulls give null fields.  Select it once and read fields from the
@@ -73,7 +88,7 @@ def parse_json_object(text: Column, schema: T.StructType) -> Column:
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     parsed = F.from_json(text, with_corrupt, _STRICT_JSON)
-    return F.struct(parsed.alias("_p"), json_object_text(text).alias("_shape"))
+    return F.struct(parsed.alias("_p"), typed_as_declared(text, schema, also).alias("_shape"))
 
 
 def parsed_ok(parsed: Column) -> Column:

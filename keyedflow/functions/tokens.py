@@ -20,15 +20,13 @@ _WORD_CHAR = r"[A-Za-z0-9_]"
 def tokenize(text: Column, separators: str = WORD_SEPARATORS) -> Column:
     """Array of the line's tokens, in order; null for a null line.
 
-    Splitting after the trailing separators are stripped drops exactly the
-    trailing empty tokens, and a line with no word character at all has no
-    token, unless it is empty.  One regex pass per step, linear in the line.
+    A separator run at the end leaves one empty token behind, which is cut off
+    after the split, so the cost is linear in the line.
     """
-    lowered = F.lower(text)
-    has_word = lowered.rlike(_WORD_CHAR)
-    parts = F.split(F.regexp_replace(lowered, f"(?:{separators})$", ""), separators)
+    parts = F.split(F.lower(text), separators, -1)
+    cut = F.slice(parts, F.lit(1), F.size(parts) - F.when(F.element_at(parts, -1) == "", 1).otherwise(0))
     return (
         F.when(text == "", F.array(F.lit("")))
-        .when(~has_word, F.array().cast("array<string>"))
-        .otherwise(parts)
+        .when(~F.lower(text).rlike(_WORD_CHAR), F.array().cast("array<string>"))
+        .otherwise(cut)
     )

@@ -59,11 +59,11 @@ PRODUCT_STRUCT = "struct<productId:bigint,productName:string,productPrice:decima
 _DATE_ARRAY = r"^\[\s*(\d{1,4})\s*,\s*(\d{1,2})\s*,\s*(\d{1,2})\s*\]$"
 
 
-def _parsed(raw: DataFrame, schema: T.StructType) -> DataFrame:
+def _parsed(raw: DataFrame, schema: T.StructType, also: dict[str, Column] | None = None) -> DataFrame:
     # The parse is produced by a one-row generator, so filters on its result
     # stay above it instead of being pushed down with the parse inlined into
     # them: each payload is parsed once.
-    parsed = parse_json_object(utf8_text(F.col("value")), schema)
+    parsed = parse_json_object(utf8_text(F.col("value")), schema, also)
     return raw.select("*", F.explode(F.array(parsed)).alias("_j"))
 
 
@@ -85,7 +85,9 @@ def decode_ticks(raw: DataFrame) -> DataFrame:
     decimal; ``"n/a"`` makes the payload malformed; a null or absent price
     gives status ``missing_price``.
     """
-    p = _parsed(raw, TICK_FIELDS)
+    # A quoted price must be a plain decimal: no exponent, no grouping.
+    quoted = F.get_json_object(utf8_text(F.col("value")), "$.price").rlike(r"^-?[0-9]+(\.[0-9]+)?$")
+    p = _parsed(raw, TICK_FIELDS, {"price": quoted})
     j = F.col("_j")
     status = _json_status(F.col("value"), parsed_ok(j))
     price = parsed_field(j, "price")
@@ -147,7 +149,7 @@ def decode_orders(raw: DataFrame) -> DataFrame:
     order_key, key_bytes, value, order_id, order_date, order_total,
     product_id, customer_id, status.
     """
-    p = _parsed(raw, ORDER_FIELDS)
+    p = _parsed(raw, ORDER_FIELDS, {"orderDate": F.lit(True)})
     j = F.col("_j")
     raw_date = parsed_field(j, "orderDate")
     p = p.withColumn("_date", _order_date(raw_date))

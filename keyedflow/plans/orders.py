@@ -218,9 +218,12 @@ def merge_customer_slice(spark: SparkSession, root: str, raw_slice: DataFrame, s
         latest = latest_by_key(
             customer_changes(raw_slice), "customer_key", ["is_delete", "customer_id", "customer_name"], F.lit(False)
         )
-        kept.commit(latest, table, batch, tag=slice_tag, deleted="is_delete")
+        if not kept.commit(latest, table, batch, tag=slice_tag, deleted="is_delete"):
+            raise RuntimeError(f"another writer committed batch {batch} of {table}")
+    # Checked by itself: a crash may have come between the two commits.
+    if not kept.committed(spark, progress, tag=slice_tag):
         offsets = raw_slice.groupBy("partition").agg(F.max("offset").alias("last_offset"))
-        kept.commit(offsets, progress, batch, tag=slice_tag)
+        kept.commit(offsets, progress, kept.last_batch(spark, progress) + 1, tag=slice_tag)
     return kept.read_current(spark, table, CUSTOMERS_SCHEMA, ["customer_key"])
 
 

@@ -27,18 +27,22 @@ from keyedflow.sources.topics import distinct_records, read_topic, topic_path, w
 TOTAL = T.DecimalType(28, 3)
 TOTALS_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("total", TOTAL)])
 
-# Number of decimals a price is written with, as a number or a quoted text.
 log = logging.getLogger(__name__)
 
 # Kept totals are snapshotted every so many merged slices.
 COMPACT_EVERY = 20
 
+# Number of decimals a price is written with, as a number or a quoted text.
 _PRICE_DECIMALS = r'"price"\s*:\s*"?\s*-?[0-9]*(?:\.([0-9]*))?'
 
 
 def price_decimals(value_text: Column) -> Column:
     """How many decimals the payload's price is written with."""
-    return F.length(F.regexp_extract(value_text, _PRICE_DECIMALS, 1))
+    written = F.length(F.regexp_extract(value_text, _PRICE_DECIMALS, 1))
+    # A nested object may hold a price of its own; then the price itself tells.
+    price = F.get_json_object(value_text, "$.price")
+    nested = F.length(value_text) - F.length(F.translate(value_text, "{", "")) > 1
+    return F.when(nested, F.length(F.regexp_extract(price, r"\.([0-9]*)$", 1))).otherwise(written)
 
 
 def usable_ticks(raw: DataFrame, with_decimals: bool = False) -> DataFrame:
@@ -140,7 +144,8 @@ def merge_slice(spark: SparkSession, root: str, slice_ticks: DataFrame, slice_ta
             "key", (F.col("d.total") + F.coalesce(F.col("c.total"), F.lit(0))).cast(TOTAL).alias("total")
         )
         batch = kept.last_batch(spark, root) + 1
-        kept.commit(changed, root, batch, tag=slice_tag)
+        if not kept.commit(changed, root, batch, tag=slice_tag):
+            raise RuntimeError(f"another writer committed batch {batch} of {root}")
         if batch % COMPACT_EVERY == COMPACT_EVERY - 1:
             kept.compact(spark, root, TOTALS_SCHEMA, ["key"], batch)
     return kept.read_current(spark, root, TOTALS_SCHEMA, ["key"])
@@ -159,7 +164,7 @@ def run_stock_totals(spark: SparkSession, folder: str, out: str) -> DataFrame:
     rejects, seen = tap(tick_rejects(raw), "tick_rejects", *count_by("reason", [MALFORMED, MISSING_PRICE]))
     rejects.write.mode("errorifexists").parquet(f"{out}/tick_rejects")
     log.warning("tick rejects: %s", seen.get)
-    kept.commit(totals(usable_ticks(raw)), f"{out}/stock_totals", 0, kind=kept.SNAPSHOT, tag="full")
+    kept.commit(totals(usable_ticks(raw)), f"{out}/stock_totals", kept.FIRST, kind=kept.SNAPSHOT, tag="full")
     return kept.read_current(spark, f"{out}/stock_totals", TOTALS_SCHEMA, ["key"])
 
 

@@ -30,6 +30,9 @@ COMMITS = "_commits"
 DATA = "data"
 DELTA = "delta"
 SNAPSHOT = "snapshot"
+# The batch id of a whole table written before any other batch, so that a
+# stream that starts with batch 0 adds to it.
+FIRST = -1
 
 _COMMIT_SCHEMA = T.StructType(
     [
@@ -76,8 +79,8 @@ def committed(spark: SparkSession, root: str, batch: int | None = None, tag: str
 
 
 def last_batch(spark: SparkSession, root: str) -> int:
-    """The largest committed batch id, or -1."""
-    row = commits(spark, root).where(F.col("kind") == DELTA).agg(F.max("batch")).first()
+    """The largest committed batch id, snapshots included, or -1."""
+    row = commits(spark, root).agg(F.max("batch")).first()
     return -1 if row is None or row[0] is None else int(row[0])
 
 
@@ -99,6 +102,9 @@ def commit(
     done = commits(spark, root).where(F.col("seq") == seq)
     if not done.isEmpty():
         return False
+    newest = commits(spark, root).where(F.col("kind") == SNAPSHOT).agg(F.max("seq")).first()[0]
+    if newest is not None and seq < newest:
+        raise ValueError(f"batch {batch} lies before the latest snapshot of {root}, where no reader would see it")
     attempt = "a" + uuid.uuid4().hex
     rows = df.withColumn("_deleted", F.col(deleted) if deleted else F.lit(False))
     if deleted and deleted != "_deleted":
@@ -121,23 +127,17 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, since_sna
         if r.seq not in chosen or r.attempt < chosen[r.seq][0]:
             chosen[r.seq] = (r.attempt, r.kind, r.batch)
     full = T.StructType(
-        list(schema.fields)
-        + [
-            T.StructField("_deleted", T.BooleanType()),
-            T.StructField("seq", T.LongType()),
-            T.StructField("attempt", T.StringType()),
-        ]
+        list(schema.fields) + [T.StructField("_deleted", T.BooleanType()), T.StructField("seq", T.LongType())]
     )
-    if not chosen:
-        return spark.createDataFrame([], full).withColumn("batch", F.lit(0).cast("bigint")).drop("attempt")
     snapshots = [q for q, (_, kind, _) in chosen.items() if kind == SNAPSHOT]
-    start = max(snapshots, default=-1) if since_snapshot else -1
-    visible = [(q, a, b) for q, (a, kind, b) in chosen.items() if q >= start and (kind == DELTA or q == start)]
+    start = max(snapshots, default=2 * FIRST) if since_snapshot else 2 * FIRST
+    # Only the folders that count are listed and read: the commit log names them.
     data_dir = f"{root}/{DATA}"
-    data = spark.read.schema(full).option("basePath", data_dir).parquet(data_dir)
-    # One attempt per commit: the commit log names it.
-    keep = spark.createDataFrame(visible, "seq bigint, attempt string, batch bigint")
-    return data.where(F.col("seq") >= start).join(F.broadcast(keep), ["seq", "attempt"]).drop("attempt")
+    visible = [f"{data_dir}/seq={q}/attempt={a}" for q, (a, kind, _) in chosen.items() if q >= start and (kind == DELTA or q == start)]
+    batch = F.shiftright("seq", 1).alias("batch")
+    if not visible:
+        return spark.createDataFrame([], full).select("*", batch)
+    return spark.read.schema(full).option("basePath", data_dir).parquet(*visible).select("*", batch)
 
 
 def read_current(

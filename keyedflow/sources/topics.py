@@ -59,19 +59,9 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     :func:`distinct_records` after the caller has narrowed the columns, so the
     de-duplicating shuffle carries only what the job needs.
 
-    Payload decoding is the heaviest per-row work and runs in the scan's
-    tasks.  A dump stored as fewer splits than the session has cores (one
-    small file, say) is spread round-robin over the cores first; a large
-    dump already has enough splits and is read as it is, without a shuffle.
+    The scan settings alone decide how a dump is split.
     """
-    df = spark.read.schema(ENVELOPE).parquet(path)
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # A Spark Connect session exposes neither; read the dump as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    return spark.read.schema(ENVELOPE).parquet(path)
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -17,10 +16,6 @@ from keyedflow.sources.topics import TOPICS, topic_path
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=4, shuffle_partitions=8, app="keyedflow-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="keyedflow-tests-")
-        s.conf.set("spark.checkpoint.dir", root)
-        s.sparkContext.setCheckpointDir(root)
     yield s
     s.stop()
 

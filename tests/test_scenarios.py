@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyedflow.functions.codecs import be_bytes_to_long, long_to_be_bytes
-from keyedflow.operators.decode import decode_orders, decode_ticks
+from keyedflow.operators.decode import decode_customers, decode_orders, decode_products, decode_ticks
+from keyedflow.functions.tokens import tokenize
 from keyedflow.plans import orders, regions, stock, words
+from keyedflow.sources import kept
 from tests.conftest import at, be, envelope, in_order
 
 
@@ -26,17 +28,60 @@ def tick(symbol, price):
 
 
 def test_stock_totals_scenario(spark):
-    pairs = [("SYM", tick("SYM", "10")), ("AAPL", tick("AAPL", "1.51")), ("SYM", tick("SYM", "10")),
-             ("AAPL", tick("AAPL", "2.99")), ("SYM", tick("SYM", "5.99")), ("AAPL", tick("AAPL", "8.45"))]
-    assert totals_of(spark, pairs) == {"SYM": Decimal("25.990"), "AAPL": Decimal("12.950")}
+    pairs = [("OAK", tick("OAK", "7.25")), ("ELM", tick("ELM", "0.40")), ("ELM", tick("ELM", "3")),
+             ("OAK", tick("OAK", "1.5")), ("FIR", tick("FIR", "12.125"))]
+    assert totals_of(spark, pairs) == {"OAK": Decimal("8.750"), "ELM": Decimal("3.400"), "FIR": Decimal("12.125")}
     raw = envelope(spark, in_order(pairs))
     running = stock.running_totals(stock.usable_ticks(raw)).orderBy("offset").collect()
     assert [(r.key, r.total) for r in running] == [
-        ("SYM", Decimal("10.000")), ("AAPL", Decimal("1.510")), ("SYM", Decimal("20.000")),
-        ("AAPL", Decimal("4.500")), ("SYM", Decimal("25.990")), ("AAPL", Decimal("12.950")),
+        ("OAK", Decimal("7.250")), ("ELM", Decimal("0.400")), ("ELM", Decimal("3.400")),
+        ("OAK", Decimal("8.750")), ("FIR", Decimal("12.125")),
     ]
 
 
+# Made up: payloads whose fields have the wrong JSON type, or with text behind them.
+@pytest.mark.parametrize("payload", [
+    '{"symbol":"A","price":"1,000"}', '{"symbol":"A","price":"1e3"}', '{"symbol":"A","price":1}{}',
+    '{"symbol":"A","price":1},{}', '{"symbol":7,"price":1}', '{"symbol":{"a":"b"},"price":1}', '{"symbol":"A","price":true}',
+])
+def test_wrongly_typed_ticks_are_rejected(spark, payload):
+    raw = envelope(spark, in_order([("A", payload), ("A", tick("A", "2"))]))
+    assert [r.reason for r in stock.tick_rejects(raw).collect()] == ["malformed"]
+    assert totals_of(spark, [("A", payload), ("A", tick("A", "2"))]) == {"A": Decimal("2.000")}
+
+
+def test_wrongly_typed_orders_and_changelogs_are_rejected(spark):
+    def statuses(decode, *payloads):
+        return [r.status for r in decode(envelope(spark, in_order([(be(1), p) for p in payloads]))).orderBy("offset").collect()]
+
+    assert statuses(decode_orders, '{"orderTotal":"12.50"}', '{"orderTotal":12.5}') == ["malformed", "ok"]
+    assert statuses(decode_customers, '{"customerId":1,"customerName":123}', '{"customerName":null}') == ["malformed", "ok"]
+    assert statuses(decode_products, '{"productPrice":"9.5"}', '{"productName":true}', '{"productPrice":9}') == ["malformed", "malformed", "ok"]
+
+
+def test_report_takes_decimals_from_the_price_itself(spark):
+    raw = envelope(spark, in_order([("A", '{"was":{"price":1.2345},"price":3.5}')]))
+    assert [r.line for r in stock.report_lines(stock.usable_ticks(raw, with_decimals=True)).collect()] == ["A : 3.50"]
+
+
+def test_slices_merged_after_a_full_write_are_kept(spark, tmp_path):
+    def ticks(*rows):
+        return spark.createDataFrame([(k, Decimal(v)) for k, v in rows], "key string, price decimal(18,3)")
+
+    root = str(tmp_path / "totals")
+    kept.commit(stock.totals(ticks(("A", "1"))), root, kept.FIRST, kind=kept.SNAPSHOT, tag="full")
+    assert dict(stock.merge_slice(spark, root, ticks(("A", "5"), ("B", "7")), "next").collect()) == {"A": 6, "B": 7}
+    assert dict(stock.merge_slice(spark, root, ticks(("A", "5"), ("B", "7")), "next").collect()) == {"A": 6, "B": 7}
+    assert kept.compact(spark, root, stock.TOTALS_SCHEMA, ["key"], 3)
+    with pytest.raises(ValueError, match="snapshot"):
+        kept.commit(stock.totals(ticks(("A", "1"))), root, 2)
+
+
+def test_tokens_of_a_line_with_very_many_blanks(spark):
+    df = spark.createDataFrame([("a" + " " * 1_000_000 + "B  ",), (" a b",), ("...",), ("",), ("a b.",)], "t string")
+    assert [r[0] for r in df.select(tokenize(F.col("t"))).collect()] == [["a", "b"], ["", "a", "b"], [], [""], ["a", "b"]]
+
+
 def test_key_decides_not_symbol(spark):
     assert totals_of(spark, [("A", tick("B", "1"))]) == {"A": Decimal("1.000")}
 
@@ -67,11 +112,10 @@ def test_lookup_absent_key(spark):
 
 
 def test_word_count_scenario(spark):
-    raw = envelope(spark, [(None, "dream DREAM dReAm", dt.datetime(2024, 1, 1, 0, 0, 1), 0, 0)])
-    rows = words.windowed_counts(raw).collect()
-    assert [(r.word, r["count"], r.start, r.end) for r in rows] == [
-        ("dream", 3, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 0, 0, 5))
-    ]
+    raw = envelope(spark, [(None, "Pebble, river; PEBBLE", dt.datetime(2025, 6, 3, 8, 0, 12), 0, 0)])
+    rows = words.windowed_counts(raw).orderBy("word").collect()
+    start, end = dt.datetime(2025, 6, 3, 8, 0, 10), dt.datetime(2025, 6, 3, 8, 0, 15)
+    assert [(r.word, r["count"], r.start, r.end) for r in rows] == [("pebble", 2, start, end), ("river", 1, start, end)]
 
 
 def test_window_bounds(spark):
@@ -93,12 +137,10 @@ def test_late_records_dropped_after_grace(spark):
 
 
 def test_region_scenario(spark):
-    log = envelope(spark, in_order([("u1", "europe"), ("u2", "africa"), ("u3", "west-asia"), ("u4", "usa"),
-                                     ("u5", "east-asia"), ("u3", "usa")]))
-    clicks = envelope(spark, in_order([("u1", be(123)), ("u3", be(11)), ("u5", be(21)), ("u4", be(15)),
-                                        ("u2", be(16)), ("u1", be(33)), ("u6", be(34))], start_seconds=100))
+    log = envelope(spark, in_order([("ann", "north"), ("ben", "coast"), ("cem", "hills"), ("ben", "north")]))
+    clicks = envelope(spark, in_order([("ann", be(40)), ("ben", be(2)), ("dot", be(9)), ("cem", be(5)), ("ben", be(8))], start_seconds=100))
     got = dict(regions.region_totals(regions.usable_clicks(clicks), regions.current_regions(log)).select("region", "clicks").collect())
-    assert got == {"europe": 156, "usa": 26, "east-asia": 21, "africa": 16, "UNKNOWN": 34}
+    assert got == {"north": 50, "hills": 5, "UNKNOWN": 9}
 
 
 def test_region_validation_and_deletes(spark):
@@ -155,8 +197,8 @@ def test_order_dates_both_forms(spark):
 
 
 def test_order_enrichment_scenario(spark):
-    prices = ["5.99", "45.99", "29.79", "75.00", "10.00", "45.00"]
-    totals = ["45.00", "10.00", "75.00", "29.79", "45.99", "5.99"]
+    prices = ["3.10", "18.00", "7.45", "22.20", "0.95", "61.30"]
+    totals = ["6.20", "18.00", "14.90", "44.40", "9.50", "61.30"]
     cust = envelope(spark, in_order([(be(100 + i), '{"customerId":%d,"customerName":"customer-%d"}' % (100 + i, 100 + i))
                                      for i in range(6)] + [(be(999), None)]))
     prod = envelope(spark, in_order([(be(100 + i), '{"productId":%d,"productName":"product-%d","productPrice":%s}'
@@ -170,7 +212,7 @@ def test_order_enrichment_scenario(spark):
     c, p = orders.current_customers(cust), orders.current_products(prod)
     out = {r.order_key: r for r in orders.enrich(o, c, p).collect()}
     assert sorted(out) == [1, 2, 3, 4, 5, 6, 7]
-    assert out[3].product.productPrice == Decimal("29.79") and out[3].order.orderTotal == Decimal("75.00")
+    assert out[3].product.productPrice == Decimal("7.45") and out[3].order.orderTotal == Decimal("14.90")
     assert out[7].customer.customerName == "customer-100" and out[7].product.productName == "product-105"
     missing = {r.order_key: r.reason for r in orders.missing_lookups(o, c, p).collect()}
     assert missing == {8: "no_customer", 9: "no_product"}
