@@ -53,9 +53,16 @@ def fold(text: str) -> str:
     return f" {text.translate(FOLD)} "
 
 
-def word_starts(text: str) -> set[str]:
-    """The distinct starts of all words, as lexicon entries."""
-    return {w[:n] for w in set(fold(text).split()) for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+def word_starts(folded: Column) -> Column:
+    """The distinct starts of all words of a folded text, as lexicon entries."""
+    words = F.filter(F.array_distinct(F.split(folded, " ")), lambda w: F.char_length(w) >= SHORTEST)
+    starts = F.transform(
+        words,
+        lambda w: F.transform(
+            F.sequence(F.lit(SHORTEST), F.least(F.char_length(w), F.lit(LONGEST))), lambda n: F.substr(w, F.lit(1), n)
+        ),
+    )
+    return F.array_distinct(F.flatten(starts))
 
 
 def fit_lexicon(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
@@ -67,12 +74,12 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING)
 
-    @F.pandas_udf("array<string>")
-    def starts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("string")
+    def folded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([list(word_starts(t or "")) for t in texts])
+            yield pd.Series([fold(t or "") for t in texts], dtype="object")
 
-    marked = docs.join(F.broadcast(sample), "doc_id").select("toxic", starts("text").alias("starts"))
+    marked = docs.join(F.broadcast(sample), "doc_id").select("toxic", word_starts(folded("text")).alias("starts"))
     sizes = docs.join(F.broadcast(sample), "doc_id").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good")).first()
     if not sizes.bad or not sizes.good:
         return {}
