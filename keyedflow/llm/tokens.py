@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from keyedflow.llm.common import table
 
 BATCH_CHARS = 1 << 20
-CACHED_PIECES = 150_000
+CACHED_PIECES = 400_000
 CACHED_LENGTH = 48
 SAFE_CUT = re.compile(r"(?= [^\s᠎])")
 
