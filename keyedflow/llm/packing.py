@@ -72,19 +72,18 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> np.ndarray:
 def token_pieces(docs: DataFrame, path: str, capacity: Capacity, closing_id: int = 0) -> DataFrame:
     """Encode documents (doc_id, text) and cut them into pieces."""
     size = capacity.tokens
-    closing = np.array([closing_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(path, lambda ids: np.array(ids, dtype="<u4").tobytes(), b"".join)
+        encoder = Encoder(path)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(batch.column(1).to_pylist()), strict=True):
-                ids += closing
-                n = len(ids) // 4
+                ids = np.append(ids, np.uint32(closing_id))
+                n = len(ids)
                 start, end = 0, n % size or size
                 piece = 0
                 while start < n:
-                    rows.append((doc_id, piece, start, end - start, crc32(ids[4 * start : 4 * end])))
+                    rows.append((doc_id, piece, start, end - start, crc32(ids[start:end])))
                     piece, start, end = piece + 1, end, end + size
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             columns = zip(*rows, strict=True) if rows else [()] * len(kinds)

@@ -1,10 +1,10 @@
 """Count and encode tokens with public tokenizer files.
 
-Texts reach the tokenizer in Arrow batches.  Where the vocabulary is byte-level
-BPE, no token crosses the place before a space that a visible character follows.
-Texts are cut at those places, so even a very long one is encoded in short
-pieces, and each distinct piece of a batch is encoded once.  Texts that hold a
-special token, and other vocabularies, are encoded whole.
+Texts reach the tokenizer in Arrow batches of even size.  A byte-level BPE
+vocabulary is read from its file into tiktoken, which gives the same ids in a
+quarter of the time.  No token of such a vocabulary crosses the place before a
+space that a visible character follows, so long texts are cut there and encoded
+in parts.  Other vocabularies run in their own library, on whole texts.
 
 A null text counts as empty.
 """
@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 from keyedflow.llm.common import table
 
 BATCH_CHARS = 1 << 20
-CACHED_PIECES = 400_000
-CACHED_LENGTH = 48
+PART_CHARS = 1 << 16
 SAFE_CUT = re.compile(r"(?= [^\s᠎])")
+# The split pattern of byte-level BPE, as published with the vocabulary.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def vocabulary(name: str = "byte_bpe_50k.json") -> str:
@@ -33,23 +35,37 @@ def vocabulary(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder:
-    """Encodes texts and keeps ``measure`` of each piece's ids.
+def byte_level_ranks(parts: dict) -> tuple[dict[bytes, int], dict[str, int]] | None:
+    """Byte ranks and special ids of a tokenizer file; None if it is no plain byte-level BPE."""
+    before, model = parts.get("pre_tokenizer") or {}, parts["model"]
+    added = parts.get("added_tokens", [])
+    plain_text = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and not parts.get("normalizer")
+    plain_model = model.get("type") == "BPE" and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    plain_added = not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in added)
+    if not (plain_text and plain_model and plain_added):
+        return None
+    ids = model["vocab"]
+    merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    # Vocabulary files write visible Latin-1 characters as themselves and the
+    # other bytes as characters from 256 on.
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {t["content"]: t["id"] for t in added}
+    return {bytes(byte_of[c] for c in token): i for token, i in ids.items() if token not in special}, special
+
 
-    Measures of the pieces of a text are combined by ``join``: lengths are
-    added, and encoded ids are put behind each other.
-    """
+class Encoder:
+    """Encodes texts into arrays of token ids."""
 
-    def __init__(self, path: str, measure: Callable, join: Callable):
-        self.measure, self.join = measure, join
-        self.known: dict[str, object] = {}
-        self.special: re.Pattern | None = None
-        self.pieces = False
+    def __init__(self, path: str):
+        self.in_parts = False
         if path.endswith(".model"):
             import sentencepiece
 
-            model = sentencepiece.SentencePieceProcessor(model_file=path)
-            self.encode = model.encode
+            self.encode: Callable = sentencepiece.SentencePieceProcessor(model_file=path).encode
             return
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -57,33 +73,44 @@ class Encoder:
         model = Tokenizer.from_file(path)
         self.encode = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
         with open(path, encoding="utf-8") as f:
-            parts = json.load(f)
-        before = parts.get("pre_tokenizer") or {}
-        self.pieces = (
-            before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and not parts.get("normalizer")
-        )
-        added = [re.escape(t["content"]) for t in parts.get("added_tokens", [])]
-        self.special = re.compile("|".join(added)) if added else None
-
-    def _batch(self, texts: list[str]) -> list:
-        cut = [
-            SAFE_CUT.split(t) if self.pieces and not (self.special and self.special.search(t)) else [t]
-            for t in texts
-        ]
-        new = list({p for pieces in cut for p in pieces}.difference(self.known))
-        self.known.update(zip(new, map(self.measure, self.encode(new)), strict=True))
-        known = self.known.__getitem__
-        out = [self.join(map(known, pieces)) for pieces in cut]
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        else:
-            for p in new:
-                if len(p) > CACHED_LENGTH:
-                    del self.known[p]
-        return out
-
-    def __call__(self, texts: list[str | None]) -> Iterator:
-        """The joined measure of every text, encoded in batches of even size."""
+            ranks = byte_level_ranks(json.load(f))
+        if ranks:
+            self.in_parts = True
+            self.encode = self._fast(*ranks, self.encode)
+
+    @staticmethod
+    def _fast(ranks: dict[bytes, int], special: dict[str, int], otherwise: Callable) -> Callable:
+        import tiktoken
+
+        model = tiktoken.Encoding("file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return model.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                # Its split pattern gives up on very long runs of white space.
+                return otherwise([text])[0]
+
+        return lambda texts: list(map(encode, texts))
+
+    def _parts(self, text: str) -> list[str]:
+        parts, start = [], 0
+        while self.in_parts and len(text) - start > PART_CHARS:
+            cut = SAFE_CUT.search(text, start + PART_CHARS)
+            if not cut:
+                break
+            parts.append(text[start : cut.start()])
+            start = cut.start()
+        return [*parts, text[start:]]
+
+    def _batch(self, texts: list[str]) -> Iterator[np.ndarray]:
+        cut = list(map(self._parts, texts))
+        ids = iter(self.encode([p for parts in cut for p in parts]))
+        for parts in cut:
+            yield np.concatenate([np.asarray(next(ids), dtype="<u4") for _ in parts])
+
+    def __call__(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The ids of every text, encoded in batches of even size."""
         batch: list[str] = []
         chars = 0
         for t in texts:
@@ -101,9 +128,9 @@ def token_count(text: Column, path: str) -> Column:
 
     @F.pandas_udf("bigint")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(path, len, sum)
+        encoder = Encoder(path)
         for texts in batches:
-            yield pd.Series(list(encoder(texts.tolist())), dtype="int64")
+            yield pd.Series(list(map(len, encoder(texts.tolist()))), dtype="int64")
 
     return count(text)
 
