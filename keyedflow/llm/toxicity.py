@@ -11,6 +11,9 @@ is toxic.  The odds fall as a text gets longer, because it holds more words by
 chance.  The score is the probability that at least one match is meant.  A text
 without matches scores 0, also a null or empty one.
 
+Some word starts also occur in clean texts, but less densely.  Such an entry has
+a ``Rate``: its odds rise with every match and fall with the text's length.
+
 ``fit_lexicon`` learns entries and weights from labelled documents: word starts
 that occur in toxic documents far more often than chance explains.
 """
@@ -20,7 +23,9 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +39,9 @@ TRAINING = 12_000
 SHORTEST, LONGEST = 3, 10
 # Least share of toxic documents among those that an entry occurs in.
 PRECISION = 0.95
+# Entries that are told apart by their density, at most; the clearest are taken.
+DENSE = 64
+LEAST_RATIO = 5
 # Characters of a document of average length.
 AVERAGE_LENGTH = 3000
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum")
@@ -45,6 +53,20 @@ FOLD = str.maketrans({chr(c): " " for c in range(128) if not chr(c).isalnum()} |
 MARKS = re.compile("[̀-ͯ]+")
 
 
+class Rate(NamedTuple):
+    """An entry that is denser in toxic texts than in clean ones."""
+
+    prior: float
+    """Odds that any document is toxic."""
+    ratio: float
+    """How much denser it is in toxic texts."""
+    excess: float
+    """Further matches per character in toxic texts."""
+
+    def odds(self, matches: int, size: int) -> float:
+        return self.prior * math.exp(min(matches * math.log(self.ratio) - size * self.excess, 100.0))
+
+
 def fold(text: str) -> str:
     """Lower-case letters between single marks of white space."""
     text = text.lower()
@@ -65,7 +87,26 @@ def word_starts(folded: Column) -> Column:
     return F.array_distinct(F.flatten(starts))
 
 
-def fit_lexicon(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
+def _rates(sample: DataFrame, starts: list[str], prior: float) -> dict[str, Rate]:
+    """Densities of word starts in a sample (toxic, folded), among texts that hold them."""
+    if not starts:
+        return {}
+    size = F.char_length("folded")
+    matches = F.array(*[
+        F.struct(F.lit(s).alias("start"), ((size - F.char_length(F.replace("folded", F.lit(f" {s}")))) / (len(s) + 1)).alias("n")) for s in starts
+    ])
+    found = sample.select("toxic", size.alias("size"), F.explode(matches).alias("m")).where("m.n > 0")
+    density = [F.sum(F.when(F.col("toxic") == t, F.col("m.n"))) / F.sum(F.when(F.col("toxic") == t, F.col("size"))) for t in (0, 1)]
+    rates = found.groupBy("m.start").agg(density[0].alias("clean"), density[1].alias("bad")).where(F.col("bad") > LEAST_RATIO * F.col("clean"))
+    # Of nested starts, the one that tells most per character of text stays.
+    chosen: dict[str, Rate] = {}
+    for r in sorted(rates.collect(), key=lambda r: (r.bad - r.clean - r.bad * math.log(r.bad / r.clean), r.start)):
+        if not any(r.start.startswith(c) or c.startswith(r.start) for c in chosen):
+            chosen[r.start] = Rate(prior, r.bad / r.clean, r.bad - r.clean)
+    return chosen
+
+
+def fit_lexicon(docs: DataFrame, labels: DataFrame) -> dict[str, float | Rate]:
     """Weights of word starts, learned from labels (doc_id, toxic).
 
     The sample is bounded by ``TRAINING``, so its ids may be broadcast and the
@@ -79,7 +120,8 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
         for texts in batches:
             yield pd.Series([fold(t or "") for t in texts], dtype="object")
 
-    marked = docs.join(F.broadcast(sample), "doc_id").select("toxic", word_starts(folded("text")).alias("starts"))
+    texts = docs.join(F.broadcast(sample), "doc_id").select("toxic", folded("text").alias("folded"))
+    marked = texts.select("toxic", word_starts(F.col("folded")).alias("starts"))
     sizes = docs.join(F.broadcast(sample), "doc_id").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good")).first()
     if not sizes.bad or not sizes.good:
         return {}
@@ -94,16 +136,18 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
     surprise = F.col("seen") * (p * F.log(p / share) + F.when(p < 1, (1 - p) * F.log((1 - p) / (1 - share))).otherwise(0.0))
     rated = keep(counts.where("bad > 1").select("start", "bad", "seen", odds.alias("odds"), surprise.alias("surprise")), "word-starts")
     precise = (F.col("bad") + 0.5) / (F.col("seen") + 1) >= PRECISION
-    found = rated.where(precise & (F.col("surprise") > math.log(rated.count() + 1) + 3)).select("start", "odds")
-    lexicon: dict[str, float] = {}
+    clear = rated.where(F.col("surprise") > math.log(rated.count() + 1) + 3)
+    found = clear.where(precise).select("start", "odds")
+    lexicon: dict[str, float | Rate] = {}
     for r in sorted(found.collect(), key=lambda r: len(r.start)):
         # A longer start must tell clearly more than the shorter ones.
         if r.odds > 2 * max((lexicon.get(r.start[:n], 0.0) for n in range(SHORTEST, len(r.start))), default=0.0):
             lexicon[r.start] = r.odds
-    return lexicon
+    mixed = clear.where(~precise & (F.col("bad") < F.col("seen")) & (p > share)).orderBy(F.desc("surprise"), "start").limit(DENSE)
+    return lexicon | _rates(texts, [r.start for r in mixed.collect()], sizes.bad / sizes.good)
 
 
-def toxicity(text: Column, lexicon: dict[str, float], exceptions: Sequence[str] = EXCEPTIONS) -> Column:
+def toxicity(text: Column, lexicon: dict[str, float | Rate], exceptions: Sequence[str] = EXCEPTIONS) -> Column:
     """The score of a text, from 0 to 1; 0.5 and more is toxic."""
 
     @F.pandas_udf("double")
@@ -121,11 +165,18 @@ def toxicity(text: Column, lexicon: dict[str, float], exceptions: Sequence[str]
             folded = fold(text or "")
             # The longest entry at a place decides, and an exception overrules all.
             hits: dict[int, float] = {}
+            rated: list[tuple[int, Rate]] = []
             for end, (size, weight) in entries.iter(folded):
                 start = end - size
-                hits[start] = max(hits.get(start, 0.0), weight)
+                if isinstance(weight, Rate):
+                    rated.append((start, weight))
+                else:
+                    hits[start] = max(hits.get(start, 0.0), weight)
             longer = len(folded) / AVERAGE_LENGTH
-            return 1 - math.prod(1 / (1 + weight / longer) for weight in hits.values() if weight < math.inf)
+            clean = math.prod(1 / (1 + weight / longer) for weight in hits.values() if weight < math.inf)
+            dense = Counter(rate for start, rate in rated if hits.get(start, 0.0) < math.inf)
+            # Texts in one language hold entries of that language, so the clearest one counts.
+            return 1 - clean / (1 + max((rate.odds(n, len(folded)) for rate, n in dense.items()), default=0.0))
 
         for texts in batches:
             yield pd.Series([of(t) for t in texts], dtype="float64")
