@@ -32,8 +32,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keyedflow.functions.codecs import long_to_be_bytes, utf8_bytes
+from keyedflow.functions.codecs import be_bytes_to_long, long_to_be_bytes, utf8_bytes
 from keyedflow.operators.decode import OK, decode_clicks, decode_regions
+from keyedflow.operators.latest import latest_by_key
 from keyedflow.plans.regions import UNKNOWN, rejects_of_rows, totals_of_rows
 from keyedflow.session import job_folder
 from keyedflow.sources import kept
@@ -45,6 +46,8 @@ ROWS_DDL = "partition int, offset bigint, ts timestamp, user_id string, region s
 # Stored per user: the current region, or null when the user has none.
 STATE_DDL = "region string"
 CLICKS, REGIONS = "click_events", "user_regions"
+# Partitions of a published topic.
+TOPIC_PARTITIONS = 8
 _DELETED = "\x00deleted"
 _ORDER = ["ts", "side", "partition", "offset"]
 
@@ -59,7 +62,8 @@ def timeline(clicks_stream: DataFrame, regions_stream: DataFrame) -> DataFrame:
     r = decode_regions(regions_stream).where(F.col("user_id").isNotNull())
     r = r.select(
         F.lit(REGIONS).alias("topic"), "user_id", "ts", F.lit(0).alias("side"), "partition", "offset", "region",
-        F.lit(None).cast("bigint").alias("clicks"),
+        # Not null: pandas would turn the column into floats, which are inexact above 2^53.
+        F.lit(0).cast("bigint").alias("clicks"),
     )
     return c.unionByName(r)
 
@@ -129,42 +133,39 @@ def apply_rows_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id:
         )
         kept.commit(changed, totals_root, batch_id)
     if publish_to is not None:
-        publish_totals(spark, totals_root, publish_to, batch_id)
+        latest = rows.agg(F.unix_micros(F.max("ts"))).first()[0]
+        publish_totals(spark, totals_root, publish_to, batch_id, latest)
     kept.commit(rejects_of_rows(rows), rejects_root, batch_id)
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
         kept.compact(spark, totals_root, TOTALS_SCHEMA, ["region"], batch_id)
 
 
-def publish_totals(spark: SparkSession, totals_root: str, topic: str, batch_id: int) -> None:
+def publish_totals(spark: SparkSession, totals_root: str, topic: str, batch_id: int, latest: int | None) -> None:
     """Append the totals changed by ``batch_id`` to an envelope topic folder.
 
-    Records are keyed by region (UTF-8) with the total as 8 big-endian bytes.
-    Offsets rise with the batch id, so the latest record per key is the
-    current total.  A batch whose write completed is not written again; a
-    write cut short leaves only uncommitted temporary files, and repeating
-    it repeats records of the same totals, which leaves the latest values
-    unchanged.
+    Records are keyed by region (UTF-8) with the total as 8 big-endian bytes,
+    and carry the batch's latest event time, ``latest`` (epoch microseconds).
+    All records of a region are in one topic partition.  Offsets rise with the
+    batch id, so the latest record per key is the current total.  Publishing a
+    batch again, after a restart, repeats the same records under the same
+    offsets, as a re-delivery does.
     """
-    target = f"{topic}/batch={batch_id}"
-    if kept.path_exists(spark, f"{target}/_SUCCESS"):
-        return
     rows = kept.read_batches(spark, totals_root, TOTALS_SCHEMA, since_snapshot=False).where(F.col("batch") == batch_id)
-    offset = F.lit(batch_id).cast("bigint") * F.lit(1 << 32) + F.pmod(F.xxhash64("region"), F.lit(1 << 32))
+    rows = rows.select("region", "clicks").repartition(TOPIC_PARTITIONS, "region").sortWithinPartitions("region")
+    part = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
     rows.select(
         utf8_bytes(F.col("region")).alias("key"),
         long_to_be_bytes(F.col("clicks")).alias("value"),
-        F.current_timestamp().alias("ts"),
-        F.lit(0).alias("partition"),
-        offset.alias("offset"),
-    ).write.mode("append").parquet(target)
+        F.timestamp_micros(F.lit(latest).cast("bigint")).alias("ts"),
+        part.alias("partition"),
+        (F.lit(batch_id).cast("bigint") * (1 << 32) + place).alias("offset"),
+    ).write.mode("append").parquet(topic)
 
 
 def read_published(spark: SparkSession, topic: str) -> DataFrame:
     """The published topic reduced to its latest record per region."""
-    from keyedflow.functions.codecs import be_bytes_to_long
-    from keyedflow.operators.latest import latest_by_key
-
-    t = read_topic(spark, f"{topic}/batch=*").select(
+    t = read_topic(spark, topic).select(
         F.col("key").cast("string").alias("region"), be_bytes_to_long("value").alias("clicks"), "partition", "offset"
     )
     return latest_by_key(t, "region", ["clicks"], F.lit(False))

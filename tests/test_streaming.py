@@ -8,6 +8,7 @@ rest of the files arrive.  Final results must equal the batch jobs.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -114,6 +115,31 @@ def test_region_clicks_live_restart_and_publish(spark, folder, tmp_path):
     assert spark_rows(last) == want
 
 
+def test_published_totals_are_exact_topic_records(spark, tmp_path):
+    # Made-up users; the sum of the clicks has no exact float.
+    regions_of = [(b"ann", b"north", 1), (b"bob", b"south", 2), (b"cy", b"east", 3)]
+    clicks = [(b"ann", 2**53 + 1, 10), (b"ann", 2, 11), (b"bob", 5, 12), (b"cy", 7, 13)]
+    ddl = "key binary, value binary, ts timestamp, partition int, offset bigint"
+
+    def write(name: str, rows: list) -> str:
+        timed = [(k, v, datetime(2026, 3, 2, 0, 0, at), 0, at) for k, v, at in rows]
+        spark.createDataFrame(timed, ddl).coalesce(1).write.parquet(f"{tmp_path}/{name}")
+        return f"{tmp_path}/{name}"
+
+    sources = write("clicks", [(k, n.to_bytes(8, "big"), at) for k, n, at in clicks]), write("regions", regions_of)
+    root, topic = f"{tmp_path}/out", f"{tmp_path}/topic"
+    finish(regions_live.start_region_clicks_live(spark, *sources, root, available_now=True, publish_to=topic))
+    want = {("north", 2**53 + 3), ("south", 5), ("east", 7)}
+    assert {tuple(r) for r in regions_live.read_totals(spark, root).collect()} == want
+    published = spark.read.parquet(topic)
+    assert published.columns == ENVELOPE.fieldNames()
+    assert published.select("partition", "offset").distinct().count() == published.count() == 3
+    before = {tuple(r) for r in published.collect()}
+    regions_live.publish_totals(spark, f"{root}/totals", topic, 0, int(published.selectExpr("unix_micros(max(ts))").first()[0]))
+    assert {tuple(r) for r in spark.read.parquet(topic).collect()} == before
+    assert {tuple(r) for r in regions_live.read_published(spark, topic).collect()} == want
+
+
 def test_user_regions_live_in_any_order(spark, folder, tmp_path):
     t = read(folder, "user_regions")
     masks, src, root = scattered_cuts(t), str(tmp_path / "log"), str(tmp_path / "out")
