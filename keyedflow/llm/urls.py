@@ -6,20 +6,19 @@ that the training URLs hold often enough.  The score of a URL is the difference
 of its log-likelihoods divided by its length; a URL is blocked if the score lies
 below a threshold calibrated on the accepted URLs.
 
-The models count character runs in a hashed table of fixed size.  A null URL, or
-one without ``://``, has no host and no path, fits no rule and scores 0.
+The models count every character run by itself, in a table that grows with the
+URLs and is joined to them.  A null URL, or one without ``://``, has no host and
+no path, fits no rule and scores 0.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm.common import constant_array, let, table
+from keyedflow.llm.common import keep, table
 
 ALLOW, BLOCK = "allow", "block"
 # Rule (host and path prefix) and verdict.
@@ -34,10 +33,11 @@ RULES = (
 UNWANTED = ("adult", "bets", "casino", "pills", "porn", "spam", "viagra")
 
 LONGEST = 5
-BUCKETS = 1 << 15
 ALPHABET = 40
 SMOOTHING = 0.5
 LEAST_CONTEXT = 5
+# Share of accepted training URLs that may fall below the threshold.
+FALSE_REJECTS = 0.01
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -63,70 +63,55 @@ def _characters(host: Column, path: Column) -> Column:
     return F.concat(F.lit("^"), F.regexp_replace(F.lower(F.concat(host, path)), "[0-9]", "0"))
 
 
-def _bucket(run: Column) -> Column:
-    return F.pmod(F.xxhash64(run), F.lit(BUCKETS)).cast("int")
-
-
-@dataclass(frozen=True)
-class UrlModel:
-    """Log count ratios of runs and of contexts by bucket, and the threshold."""
-
-    runs: Column
-    contexts: Column
-    threshold: float = 0.0
+def _windows(text: Column) -> Column:
+    """For every character of a text, the run of up to ``LONGEST`` that ends there."""
+    return F.transform(
+        F.sequence(F.lit(1), F.char_length(text)),
+        lambda i: F.substr(text, F.greatest(i - LONGEST + 1, F.lit(1)), F.least(i, F.lit(LONGEST))),
+    )
 
-    def score(self, host: Column, path: Column) -> Column:
-        def of(text: Column, runs: Column, contexts: Column) -> Column:
-            def character(i: Column) -> Column:
-                # Longest context first; the empty context always counts.
-                terms = []
-                for n in range(LONGEST, 0, -1):
-                    run = F.substr(text, i - n + 1, F.lit(n))
-                    before = F.substr(text, i - n + 1, F.lit(n - 1))
-                    term = F.coalesce(F.get(runs, _bucket(run)), F.lit(0.0)) - F.get(contexts, _bucket(before))
-                    terms.append(F.when(i >= n, term) if n > 1 else term)
-                return F.coalesce(*terms, F.lit(0.0))
 
-            places = F.filter(F.sequence(F.lit(1), F.char_length(text)), lambda i: i > 1)
-            total = F.aggregate(F.transform(places, character), F.lit(0.0), lambda a, b: a + b)
-            return total / F.greatest(F.char_length(text) - 1, F.lit(1))
+def _terms(windows: DataFrame) -> DataFrame:
+    """What the last character of each window adds to a score.
 
-        # Bound once, so that each table stands in the plan once.
-        return let(_characters(host, path), lambda t: let(self.runs, lambda r: let(self.contexts, lambda c: of(t, r, c))))
+    ``windows`` has each window once, with its number in accepted (good) and in
+    rejected (bad) URLs.
+    """
+    size = F.char_length("window")
+    ends = windows.select("good", "bad", F.explode(F.transform(F.sequence(F.lit(0), size), lambda n: F.substr("window", size - n + 1, n))).alias("run"))
+    counts = keep(ends.groupBy("run").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")), "url-runs")
+
+    def ratio(spread: float) -> Column:
+        return F.log((F.col("good") + spread) / (F.col("bad") + spread))
+
+    runs = counts.select("run", ratio(SMOOTHING).alias("of_run"))
+    # The empty context always counts.
+    often = (F.col("run") == "") | (F.col("good") + F.col("bad") >= LEAST_CONTEXT)
+    contexts = counts.where(often).select(F.col("run").alias("context"), ratio(SMOOTHING * ALPHABET).alias("of_context"))
+    asked = windows.select("window", F.explode(F.sequence(F.lit(1), size)).alias("n")).select(
+        "window", "n", F.substr("window", size - F.col("n") + 1, F.col("n")).alias("run"), F.substr("window", size - F.col("n") + 1, F.col("n") - 1).alias("context")
+    )
+    known = asked.join(runs, "run").join(contexts, "context")
+    return known.groupBy("window").agg(F.max_by(F.col("of_run") - F.col("of_context"), "n").alias("term"))
 
 
-def fit(urls: DataFrame, false_rejects: float = 0.01) -> UrlModel:
-    """Fit both models to ``urls`` (host, path, accepted).
+def score(urls: DataFrame) -> DataFrame:
+    """The score of every distinct ``text`` of ``urls`` (text, accepted).
 
-    The counts cover all rows; what reaches the driver is at most one row per
-    run length and bucket.  ``false_rejects`` is the share of accepted training
-    URLs that may fall below the threshold.
+    Both models are fitted to the same URLs, without those where ``accepted`` is
+    null.
     """
-    known = urls.select("host", "path", "accepted")
-    text = _characters(F.col("host"), F.col("path"))
-    starts = known.select("accepted", text.alias("text")).select(
-        "accepted", "text", F.explode(F.sequence(F.lit(1), F.char_length("text"))).alias("i")
-    )
-    runs = starts.select("accepted", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("n"), F.when(F.col("i") + n - 1 <= F.char_length("text"), F.substr("text", F.col("i"), F.lit(n))).alias("run"))
-        for n in range(LONGEST + 1)
-    ])).alias("r")).where("r.run is not null")
-    counts = runs.groupBy(F.col("r.n").alias("n"), _bucket(F.col("r.run")).alias("bucket")).agg(
-        F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")
-    )
-    ratios: list[float | None] = [None] * BUCKETS
-    contexts: list[float | None] = [None] * BUCKETS
-    spread = SMOOTHING * ALPHABET
-    # Runs of all lengths share a table; where two meet, the longer one stays.
-    for n, bucket, good, bad in sorted(counts.collect()):
-        if n:
-            ratios[bucket] = log((good + SMOOTHING) / (bad + SMOOTHING))
-        if n < LONGEST and (not n or good + bad >= LEAST_CONTEXT):
-            contexts[bucket] = log((good + spread) / (bad + spread))
-    model = UrlModel(constant_array(ratios), constant_array(contexts))
-    scored = known.where("accepted").select(model.score(F.col("host"), F.col("path")).alias("score"))
-    least = scored.agg(F.percentile_approx("score", false_rejects, 10_000)).first()[0]
-    return UrlModel(model.runs, model.contexts, min(0.0, least) if least is not None else 0.0)
+    texts = urls.groupBy("text").agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad"))
+    # The ids hold because they are written.
+    texts = keep(texts.withColumn("id", F.monotonically_increasing_id()), "url-texts")
+    places = texts.select("id", "good", "bad", F.explode(_windows(F.col("text"))).alias("window"))
+    windows = keep(places.groupBy("window").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")), "url-windows")
+    terms = keep(_terms(windows), "url-terms")
+    # The start mark is no character of the URL.  Whole billionths add up to the
+    # same sum in any order.
+    parts = places.where(F.char_length("window") > 1).select("id", "window").join(terms, "window")
+    sums = parts.groupBy("id").agg((F.sum(F.round(F.col("term") * 1e9).cast("bigint")) / 1e9 / F.count(F.lit(1))).alias("score"))
+    return texts.join(sums, "id", "left").select("text", F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, unwanted: Sequence[str] = UNWANTED) -> DataFrame:
@@ -141,9 +126,10 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, unwanted:
     accepted = F.coalesce(F.col("fit.verdict"), F.lit(ALLOW)) == ALLOW
     if unwanted:
         accepted = accepted & ~F.col("host").rlike("|".join(unwanted))
-    model = fit(ruled.where("host != ''").select("host", "path", accepted.alias("accepted")))
-    scored = ruled.withColumn("score", model.score(F.col("host"), F.col("path")))
-    own = F.when(F.col("score") < model.threshold, BLOCK).otherwise(ALLOW)
+    trained = ruled.withColumns({"text": _characters(F.col("host"), F.col("path")), "accepted": F.when(F.col("host") != "", accepted)})
+    scored = keep(trained.join(keep(score(trained), "url-scores"), "text").drop("text"), "scored-urls")
+    least = scored.where("accepted").agg(F.percentile_approx("score", FALSE_REJECTS, 10_000)).first()[0]
+    own = F.when(F.col("score") < min(0.0, least or 0.0), BLOCK).otherwise(ALLOW)
     return scored.select("row", "host", "path", F.col("fit.rule").alias("rule"), "score", F.coalesce("fit.verdict", own).alias("verdict"))
 
 
