@@ -6,8 +6,9 @@ are reported only if a part that completes them starts within the same scope:
 
 * ``login`` (user=..., client_id: ...) and ``endpoint`` (URLs, host=...) need a
   secret value nearby;
-* ``phrase`` (pwd=..., credentials: ...) needs an access identifier, a login or
-  an endpoint nearby.
+* ``phrase`` (pwd=..., credentials: ...), ``key`` (secret_access_key = ...,
+  AccountKey=...) and ``bare`` (40 base64 characters by themselves) need an
+  access identifier, a login or an endpoint nearby.
 
 Parts are joined to the nearest part of each role by one sorted pass per
 document, so a document with very many parts costs no pairs.  A null text has
@@ -21,17 +22,23 @@ from pyspark.sql import functions as F
 
 from keyedflow.llm.common import keep, table
 
-ASSIGN, ACCESS, HEX, LOGIN, ENDPOINT, PHRASE = "assign", "access", "hex", "login", "endpoint", "phrase"
-KINDS = (ASSIGN, ACCESS, HEX, LOGIN, ENDPOINT, PHRASE)
+ASSIGN, ACCESS, HEX, LOGIN, ENDPOINT, PHRASE, KEY, BARE = "assign", "access", "hex", "login", "endpoint", "phrase", "key", "bare"
+KINDS = (ASSIGN, ACCESS, HEX, LOGIN, ENDPOINT, PHRASE, KEY, BARE)
 _SET = r"""["']?\x20*[:=]\x20*["']?"""
 # Pattern and the group whose length counts, with its least length.
 PATTERNS = {
     ASSIGN: (rf"(?i:password|passwd|secret|token|api_?key){_SET}([A-Za-z0-9+/_.=-]+)", 1, 12),
     ACCESS: (r"AKIA[A-Z0-9]+", 0, 18),
     HEX: (r"[0-9a-f]{16,}", 0, 16),
-    LOGIN: (rf"(?<![A-Za-z0-9])(?i:user(?:name)?|login|account|client_?id){_SET}([A-Za-z0-9+/_.@-]+)", 1, 3),
+    LOGIN: (rf"(?<![A-Za-z0-9])(?i:user(?:name)?|login|account(?:_?name)?|client_?id){_SET}([A-Za-z0-9+/_.@-]+)", 1, 3),
     ENDPOINT: (rf"""(?<![A-Za-z0-9])(?:https?://[^\s"'<>]+|(?i:host|endpoint|server){_SET}[A-Za-z0-9_.:-]+)""", 0, 8),
     PHRASE: (rf"(?<![A-Za-z0-9])(?i:pwd|pass(?:phrase)?|credentials?|auth_?key){_SET}([A-Za-z0-9+/_.=-]+)", 1, 6),
+    # api_key is an assignment already.
+    KEY: (
+        rf"(?:-(?i:key)|(?<!(?i:api))(?:_(?i:key)|(?<=[a-z])Key|(?<=(?i:access|secret|private|account))(?i:key))){_SET}([A-Za-z0-9+/_.=-]+)", 1, 12
+    ),
+    # Letters of both cases tell random values from words and paths.
+    BARE: (r"(?<![A-Za-z0-9+/_.-])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40),
 }
 # Characters between the starts of two parts that belong together.
 SCOPE = 200
@@ -86,8 +93,8 @@ def find_spans(docs: DataFrame, keys: list[str], scope: int = SCOPE) -> DataFram
         after = F.last(start, True).over(backward) - F.col("start") <= scope
         return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
 
-    parts = parts.withColumns({"near_value": near(ASSIGN, PHRASE), "near_name": near(ACCESS, LOGIN, ENDPOINT)})
-    told = is_kind(ASSIGN, ACCESS, HEX) | (is_kind(LOGIN, ENDPOINT) & F.col("near_value")) | (is_kind(PHRASE) & F.col("near_name"))
+    parts = parts.withColumns({"near_value": near(ASSIGN, PHRASE, KEY, BARE), "near_name": near(ACCESS, LOGIN, ENDPOINT)})
+    told = is_kind(ASSIGN, ACCESS, HEX) | (is_kind(LOGIN, ENDPOINT) & F.col("near_value")) | (is_kind(PHRASE, KEY, BARE) & F.col("near_name"))
     span = F.when(told, F.struct("start", "kind", "end"))
     return parts.groupBy("row_no").agg(F.first("keys").alias("keys"), F.array_sort(F.collect_list(span)).alias("spans")).select("keys.*", "spans")
 
