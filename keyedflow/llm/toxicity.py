@@ -39,8 +39,7 @@ TRAINING = 12_000
 SHORTEST, LONGEST = 3, 10
 # Least share of toxic documents among those that an entry occurs in.
 PRECISION = 0.95
-# Entries that are told apart by their density, at most; the clearest are taken.
-DENSE = 64
+# How much denser an entry that clean texts also hold must be in toxic ones.
 LEAST_RATIO = 5
 # Characters of a document of average length.
 AVERAGE_LENGTH = 3000
@@ -91,11 +90,20 @@ def _rates(sample: DataFrame, starts: list[str], prior: float) -> dict[str, Rate
     """Densities of word starts in a sample (toxic, folded), among texts that hold them."""
     if not starts:
         return {}
-    size = F.char_length("folded")
-    matches = F.array(*[
-        F.struct(F.lit(s).alias("start"), ((size - F.char_length(F.replace("folded", F.lit(f" {s}")))) / (len(s) + 1)).alias("n")) for s in starts
-    ])
-    found = sample.select("toxic", size.alias("size"), F.explode(matches).alias("m")).where("m.n > 0")
+
+    @F.pandas_udf("array<struct<start:string,n:bigint>>")
+    def matches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        import ahocorasick
+
+        entries = ahocorasick.Automaton()
+        for start in starts:
+            entries.add_word(f" {start}", start)
+        entries.make_automaton()
+        for texts in batches:
+            counts = [Counter(start for _, start in entries.iter(t)) for t in texts]
+            yield pd.Series([[{"start": s, "n": n} for s, n in c.items()] for c in counts], dtype="object")
+
+    found = sample.select("toxic", F.char_length("folded").alias("size"), F.explode(matches("folded")).alias("m"))
     density = [F.sum(F.when(F.col("toxic") == t, F.col("m.n"))) / F.sum(F.when(F.col("toxic") == t, F.col("size"))) for t in (0, 1)]
     rates = found.groupBy("m.start").agg(density[0].alias("clean"), density[1].alias("bad")).where(F.col("bad") > LEAST_RATIO * F.col("clean"))
     # Of nested starts, the one that tells most per character of text stays.
@@ -143,7 +151,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame) -> dict[str, float | Rate]:
         # A longer start must tell clearly more than the shorter ones.
         if r.odds > 2 * max((lexicon.get(r.start[:n], 0.0) for n in range(SHORTEST, len(r.start))), default=0.0):
             lexicon[r.start] = r.odds
-    mixed = clear.where(~precise & (F.col("bad") < F.col("seen")) & (p > share)).orderBy(F.desc("surprise"), "start").limit(DENSE)
+    mixed = clear.where(~precise & (F.col("bad") < F.col("seen")) & (p > share)).select("start")
     return lexicon | _rates(texts, [r.start for r in mixed.collect()], sizes.bad / sizes.good)
 
 
