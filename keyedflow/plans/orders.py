@@ -165,6 +165,11 @@ def enrich_as_of(orders: DataFrame, raw_customers: DataFrame, raw_products: Data
     """Enrich each order with the customer and product versions current at its ts."""
     cust = distinct_records(customer_changes(raw_customers).where(F.col("customer_key").isNotNull()))
     prod = distinct_records(product_changes(raw_products).where(F.col("product_key").isNotNull()))
+    return enrich_from_versions(orders, cust, prod, bucket_seconds)
+
+
+def enrich_from_versions(orders: DataFrame, cust: DataFrame, prod: DataFrame, bucket_seconds: int = 10) -> DataFrame:
+    """Enrich each order from decoded customer and product changes, as of its ts."""
     o = orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
     o = asof_lookup(o, cust, "customer_id", "customer_key", ["customer_id", "customer_name"], F.col("is_delete"), "_c", bucket_seconds)
     o = o.where(F.col("_c").isNotNull())

@@ -70,10 +70,11 @@ def commits(spark: SparkSession, root: str) -> DataFrame:
 
 def committed(spark: SparkSession, root: str, batch: int | None = None, tag: str | None = None) -> bool:
     """Whether a batch id (or a tag) has been committed."""
-    c = commits(spark, root).where(F.col("kind") == DELTA)
+    c = commits(spark, root)
     if batch is not None:
-        c = c.where(F.col("batch") == batch)
+        c = c.where((F.col("kind") == DELTA) & (F.col("batch") == batch))
     if tag is not None:
+        # A slice may also have been the first one, written as a whole table.
         c = c.where(F.col("tag") == tag)
     return not c.isEmpty()
 
