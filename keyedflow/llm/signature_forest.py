@@ -114,15 +114,17 @@ def _parts(n: str, size: str) -> Column:
 
 def forest_groups(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Groups of classes to compare (part, class), and the members of crowded regions."""
-    places = classes.where("n_shingles > 0").select("class", "n_shingles", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    signatures = classes.where("n_shingles > 0").select("class", "n_shingles", "signature")
+    places = signatures.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
     groups: list[DataFrame] = []
     crowded = None
     for depth in DEPTHS:
-        located = places.withColumn("region", _prefix(depth))
+        # The signatures stay behind; only crowded classes need them again.
+        located = places.select("class", "n_shingles", "tree", _prefix(depth).alias("region"))
         regions = _with_sizes(located.select("region", "class", "n_shingles")).withColumn("parts", _parts("n", "size"))
         shared = keep(located.join(regions, "region"), "regions")
         groups.append(shared.where("parts = 1").select(F.xxhash64(F.lit(depth), "region").alias("part"), "class"))
-        places = shared.where("parts > 1").select("class", "n_shingles", "signature", "tree")
+        places = shared.where("parts > 1").select("class", "tree").join(signatures, "class")
         if crowded is None:
             crowded = shared.where("parts > 1").select("region", "class", "n_shingles")
     # Classes that even the deepest prefix doesn't tell apart are dealt at random,
