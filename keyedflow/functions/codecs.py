@@ -66,15 +66,19 @@ def typed_as_declared(text: Column, schema: T.StructType, also: dict[str, Column
     Absent fields and JSON nulls pass.  ``also`` maps a field to a condition on
     its text under which a string or an array is accepted too.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    ok = F.schema_of_variant(whole).startswith("ARRAY<OBJECT<") & F.try_variant_get(whole, "$[1]", "variant").isNull()
-    for f in schema.fields:
-        field = F.schema_of_variant(F.try_variant_get(whole, f"$[0].{f.name}", "variant"))
-        fits = field.rlike(f"^({_JSON_TYPES[type(f.dataType)]}|VOID)$")
-        if also and f.name in also:
-            fits = fits | (field.rlike("^(STRING|ARRAY<.*>)$") & also[f.name])
-        ok = ok & F.coalesce(fits, F.lit(True))
-    return F.coalesce(ok, F.lit(False))
+
+    def fits(whole: Column) -> Column:
+        ok = F.schema_of_variant(whole).startswith("ARRAY<OBJECT<") & F.try_variant_get(whole, "$[1]", "variant").isNull()
+        for f in schema.fields:
+            field = F.schema_of_variant(F.try_variant_get(whole, f"$[0].{f.name}", "variant"))
+            fit = field.rlike(f"^({_JSON_TYPES[type(f.dataType)]}|VOID)$")
+            if also and f.name in also:
+                fit = fit | (field.rlike("^(STRING|ARRAY<.*>)$") & also[f.name])
+            ok = ok & F.coalesce(fit, F.lit(True))
+        return F.coalesce(ok, F.lit(False))
+
+    # The payload is parsed once, into the one element that all checks read.
+    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))), fits)[0]
 
 
 def parse_json_object(text: Column, schema: T.StructType, also: dict[str, Column] | None = None) -> Column:
