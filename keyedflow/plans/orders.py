@@ -7,8 +7,8 @@ inside a payload.  An order is enriched only when both lookups succeed.
 
 The lookups are equi-joins against tables reduced from changelogs.  The
 planner shuffles both sides by the id unless adaptive execution measures a
-table small enough to broadcast; a hot customer is split by the skew-join
-handling.  Aggregates over enriched orders are computed per id before the
+table small enough to broadcast.  The orders of one customer then meet in one
+task, unless the lookup table was written first.  Aggregates over enriched orders are computed per id before the
 name lookup, so the lookup sees one row per id instead of one per order.
 """
 
