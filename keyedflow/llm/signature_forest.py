@@ -220,8 +220,10 @@ def components(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     texts = signed.select(F.col("row_no").alias("class"), "text")
     links = _links(groups, ["part"], texts, similarity)
     found = connected(links)
-    more = _links(_leftovers(crowded, found), ["region", "low", "high"], texts, similarity)
-    if not more.isEmpty():
+    # Written first, so that the texts are only shuffled for chunks that exist.
+    leftovers = keep(_leftovers(crowded, found), "leftovers")
+    if not leftovers.isEmpty():
+        more = _links(leftovers, ["region", "low", "high"], texts, similarity)
         found = connected(found.select(F.col("vertex").alias("a"), F.col("least").alias("b")).union(more))
     placed = classes.join(found, classes["class"] == found["vertex"], "left").withColumn("component", F.coalesce("least", "class"))
     firsts = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
