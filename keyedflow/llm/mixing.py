@@ -15,14 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyedflow.llm.common import WORD, table
+from keyedflow.llm.common import WORD, keep, table
 
 WEIGHTS = (5, 2, 1)
 REPEATS = 3
-SLICES = 1024
+# Slices of a source: so many at least, and so many that one holds about SLICE_ROWS.
+LEAST_SLICES, SLICE_ROWS = 1024, 20_000
 
 
 def word_count(text: Column) -> Column:
@@ -54,54 +55,79 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, repeats:
     ).select("source", "source_size", "weight", (F.col("time") * F.col("weight")).alias("target"))
 
 
-def schedule(docs: DataFrame, weights: Sequence[int] = WEIGHTS, repeats: int = REPEATS) -> DataFrame:
-    """When each document plays, and how often the mix takes it.
-
-    ``docs`` has doc_id, text and source.  The result holds the input row as
-    the struct ``row``, and size, source_size, weight, target, finish_time (of
-    the first play) and copies.  The cut falls inside a document for most
-    sources; that document is taken if at least half of it lies before the cut.
-    """
+def _placed(docs: DataFrame, weights: Sequence[int], repeats: int) -> DataFrame:
+    """Every row with its source's figures and ``end``, the words its source has played by then."""
+    slices = max(LEAST_SLICES, docs.count() // SLICE_ROWS)
     order = F.xxhash64("row.doc_id", F.lit("slice"))
     sized = docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size"))
     sized = sized.withColumn("source", F.coalesce(F.concat(F.lit("="), "row.source"), F.lit("-")))
     # A source is cut into slices of its shuffled order, so that a large one
     # is spread over many tasks.
-    sized = sized.withColumn("slice", F.pmod(order, F.lit(SLICES)))
-    slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
-    sources = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
+    sized = sized.withColumn("slice", F.pmod(order, F.lit(slices)))
+    sums = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
+    sources = sums.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
     named = sources.withColumn("source", F.when(F.col("source") != "-", F.expr("substring(source, 2)")))
     targets = source_targets(named, weights, repeats)
     targets = targets.withColumn("source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("-")))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = slices.withColumn("before", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0))).drop("slice_size")
+    starts = sums.withColumn("before", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0))).drop("slice_size")
     placed = sized.join(starts.join(targets, "source"), ["source", "slice"])
     within = Window.partitionBy("source", "slice").orderBy(F.xxhash64("row.doc_id"), "row.doc_id", "size")
-    end = F.col("before") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0))
-    placed = placed.withColumn("end", end)
-    plays = F.floor((F.col("target") - F.col("end") + F.col("size") / 2) / F.col("source_size")) + 1
-    copies = F.when(F.col("size") > 0, F.least(F.greatest(plays, F.lit(0)), F.lit(repeats))).otherwise(0)
-    return placed.select(
-        "row",
-        "size",
-        "source_size",
-        "weight",
-        "target",
-        (F.col("end") / F.col("weight")).alias("finish_time"),
-        copies.cast("int").alias("copies"),
+    return placed.withColumn("end", F.col("before") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def _play(repeat: int | Column) -> Column:
+    """The place of a document's play in the queue: its finish time; its source breaks ties."""
+    time = (F.col("end") + repeat * F.col("source_size")) / F.col("weight")
+    return F.struct(time.alias("time"), F.col("source").alias("source"))
+
+
+def last_play(placed: DataFrame, repeats: int) -> Row | None:
+    """The play during which the word budget is spent; None without any words.
+
+    All plays are sorted by range.  The sums of the ranges tell in which of them
+    the budget ends, and only that one is added up play by play.
+    """
+    plays = placed.where("size > 0").select("size", F.explode(F.array(*map(_play, range(repeats)))).alias("play"))
+    queue = keep(plays.repartitionByRange("play").withColumn("range", F.spark_partition_id()), "plays")
+    ranges = queue.groupBy("range").agg(F.sum("size").alias("words"))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranges.select(
+        "range", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("before"), F.sum("words").over(Window.partitionBy()).alias("all")
     )
+    # All documents together are the budget; the queue holds each ``repeats`` times.
+    cut = summed.where(F.col("before") * repeats < F.col("all")).orderBy(F.desc("range")).first()
+    if cut is None:
+        return None
+    earlier = Window.partitionBy("range").orderBy("play").rowsBetween(Window.unboundedPreceding, -1)
+    played = F.coalesce(F.sum("size").over(earlier), F.lit(0)) + cut["before"]
+    inside = queue.where(F.col("range") == cut["range"]).select("play", played.alias("played"))
+    return inside.where(F.col("played") * repeats < cut["all"]).agg(F.max("play")).first()[0]
+
+
+def schedule(docs: DataFrame, weights: Sequence[int] = WEIGHTS, repeats: int = REPEATS) -> DataFrame:
+    """When each document plays, and how often the mix takes it.
+
+    ``docs`` has doc_id, text and source.  The result holds the input row as
+    the struct ``row``, and size, source_size, weight, target, play (finish time
+    of the first play, and source) and copies.  The document during which the
+    budget is spent is taken whole.
+    """
+    placed = _placed(docs, weights, repeats)
+    last = last_play(placed, repeats)
+    copies = F.lit(0)
+    if last is not None:
+        end = F.struct(F.lit(last["time"]).alias("time"), F.lit(last["source"]).alias("source"))
+        for repeat in range(repeats):
+            copies = copies + F.when((F.col("size") > 0) & (_play(repeat) <= end), 1).otherwise(0)
+    return placed.select("row", "size", "source_size", "weight", "target", "end", "source", _play(0).alias("play"), copies.alias("copies"))
 
 
 def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, repeats: int = REPEATS) -> DataFrame:
     """The mixed corpus: the input's rows, repeated as taken, in playing order."""
     taken = schedule(docs, weights, repeats).where("copies > 0")
-    played = taken.select(
-        "row",
-        F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("repeat"),
-        "finish_time",
-        (F.col("source_size") / F.col("weight")).alias("lap"),
-    )
-    return played.orderBy(F.col("finish_time") + F.col("repeat") * F.col("lap")).select("row.*")
+    played = taken.select("*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("repeat"))
+    return played.orderBy(_play(F.col("repeat"))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

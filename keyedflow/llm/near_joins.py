@@ -1,7 +1,8 @@
 """Join near-duplicate documents by the Jaccard similarity of word n-grams.
 
-Every document gets 40 MinHash values of its five-word shingles, in 10 bands of
-4: a pair at similarity 0.8 shares a band with a probability of 99.5 %.
+Every document gets MinHash values of its five-word shingles, in bands of several
+rows.  Their numbers follow the similarity asked for: a pair at that similarity
+shares a band with a probability of at least ``RECALL``, a closer pair more surely.
 
 1. Documents with equal shingle sets form one class, which takes part once.
 2. Classes that share a band hash are candidates.  Of buckets with the same
@@ -19,6 +20,7 @@ copies of each other.  A null id or text is a value like any other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log, log1p
 
 import numpy as np
 import pandas as pd
@@ -29,13 +31,36 @@ from keyedflow.llm.common import keep, table
 
 WIDTH = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 10, 4
+# Least chance of finding a pair that is just similar enough.
+RECALL = 0.995
+# MinHash values of a document, at most, unless one row a band takes more.
+HASHES = 48
 # Most classes and shingles of a chunk.
 CHUNK_CLASSES, CHUNK_SHINGLES = 512, 1 << 18
 
-_RANDOM = np.random.default_rng(WIDTH)
-_FACTORS = _RANDOM.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACES = _RANDOM.integers(0, 1 << 63, WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+def _odd_numbers(n: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+_PLACES = _odd_numbers(WIDTH, seed=WIDTH)
+
+
+def banding(similarity: float, recall: float = RECALL) -> tuple[int, int]:
+    """Numbers of bands and of rows a band for a least similarity and recall.
+
+    A pair shares a band of r rows with probability similarity ** r.  More rows
+    leave fewer false candidates but need more bands, so the most rows that
+    ``HASHES`` values allow are taken.
+    """
+    if not 0 < similarity <= 1 or not 0 < recall < 1:
+        raise ValueError(f"similarity {similarity} or recall {recall} is out of range")
+
+    def bands(rows: int) -> int:
+        return ceil(log(1 - recall) / log1p(-(similarity**rows))) if similarity < 1 else 1
+
+    rows = max((r for r in range(2, HASHES + 1) if r * bands(r) <= HASHES), default=1)
+    return bands(rows), rows
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -54,19 +79,24 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(total * _PLACES[0])
 
 
-def band_hashes(found: np.ndarray) -> np.ndarray:
-    """One hash per band of the MinHash values of a shingle set."""
-    least = np.full(BANDS * ROWS, np.iinfo(np.uint64).max, dtype=np.uint64)
+def band_hashes(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """One hash per band of the MinHash values of a shingle set.
+
+    ``factors`` has a row per band and an odd number per MinHash value.
+    """
+    least = np.full(factors.size, np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(found), 4096):
-        values = found[at : at + 4096, None] * _FACTORS
+        values = found[at : at + 4096, None] * factors.ravel()
         values ^= values >> np.uint64(29)
         np.minimum(least, (values * _PLACES[1]).min(axis=0), out=least)
-    bands = least.reshape(BANDS, ROWS) * _PLACES[:ROWS]
+    bands = least.reshape(factors.shape) * factors[0]
     return (bands ^ (bands >> np.uint64(31))).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id, text_key, set_key, n_shingles and band hashes of every document."""
+    bands, rows = banding(similarity)
+    factors = _odd_numbers(bands * rows, seed=rows).reshape(bands, rows)
 
     @F.pandas_udf("set_key binary, n_shingles int, bands array<bigint>")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -77,7 +107,7 @@ def signatures(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({
                 "set_key": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
                 "n_shingles": [len(s) for s in sets],
-                "bands": [band_hashes(s) for s in sets],
+                "bands": [band_hashes(s, factors) for s in sets],
             })
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), sign("text").alias("s")).select("doc_id", "text_key", "s.*")
@@ -153,7 +183,7 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     shingle sets that are similar enough.  ``first`` marks one row of each group;
     ``text_key`` tells rows with the same doc_id apart.
     """
-    signed = keep(signatures(docs).withColumn("row_no", F.monotonically_increasing_id()), "signatures")
+    signed = keep(signatures(docs, similarity).withColumn("row_no", F.monotonically_increasing_id()), "signatures")
     classes = keep(
         signed.groupBy("set_key").agg(
             F.min("row_no").alias("class"),

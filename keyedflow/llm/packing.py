@@ -5,8 +5,9 @@ of squared piece lengths).  Pieces are placed longest first.  Of the sequences
 that can take a piece under every constraint, the one whose residual vector is
 smallest afterwards gets it; if there is none, a new one is opened.
 
-A document is its token ids and a closing id.  Only a document longer than a
-sequence is cut, into full pieces, the first of which may be shorter.  A null
+A document is its token ids and a closing id.  Only a document that no sequence
+can take whole is cut, into pieces of the longest length that meets both the token
+and the attention capacity; the first piece may be shorter.  A null
 text is an empty document, which still has its closing id.
 
 Pieces are dealt at random into shards of bounded size, each packed by one task,
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 from zlib import crc32
 
 import numpy as np
@@ -40,6 +42,12 @@ class Capacity:
     documents: int | None = None
     attention: int | None = None
 
+    def longest(self) -> int:
+        """Tokens of the longest piece that an empty sequence can take."""
+        if any(c is not None and c < 1 for c in (self.tokens, self.documents, self.attention)):
+            raise ValueError(f"a sequence must hold at least one token: {self}")
+        return self.tokens if self.attention is None else min(self.tokens, isqrt(self.attention))
+
     def vector(self) -> np.ndarray:
         return np.array([self.tokens, self.documents or self.tokens, self.attention or self.tokens**2], dtype=np.float64)
 
@@ -71,7 +79,7 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> np.ndarray:
 
 def token_pieces(docs: DataFrame, path: str, capacity: Capacity, closing_id: int = 0) -> DataFrame:
     """Encode documents (doc_id, text) and cut them into pieces."""
-    size = capacity.tokens
+    size = capacity.longest()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(path)

@@ -106,14 +106,16 @@ def told(spans: Column) -> Column:
 
 
 def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Replace every span in ``text`` by a mask; ``n_chars`` follows the text.
+    """Replace every span in ``text`` by a mask; ``n_chars``, if there, follows the text.
 
-    All other rows and columns stay as they are.
+    All other rows and columns stay as they are, whatever the columns' names.
     """
     key = F.xxhash64("text")
     found = find_spans(docs.select("doc_id", "text", key.alias("text_key")), ["doc_id", "text_key"]).where(F.size("spans") > 0)
     found = keep(found.dropDuplicates(["doc_id", "text_key"]), "secret-spans").withColumnRenamed("doc_id", "found_id")
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (key == F.col("text_key")), "left")
+    # The row travels as a struct, so its column names can't clash with the spans'.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), "text", key.alias("key"))
+    joined = rows.join(found, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("key") == F.col("text_key")), "left")
 
     def cut(at: Column, span: Column) -> Column:
         # ``at``: the text so far as pieces, and where the uncut rest begins.
@@ -127,9 +129,11 @@ def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
         lambda at: F.concat(at["done"], F.substr("text", at["rest"] + 1, F.char_length("text"))),
     )
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(whole)
-    count = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.char_length(text)).cast(docs.schema["n_chars"].dataType)
-    new = {"text": text, "n_chars": count}
-    return joined.select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
+    new = {"text": text}
+    if "n_chars" in docs.columns:
+        count = F.when(F.col("spans").isNull(), F.col("row.n_chars")).otherwise(F.char_length(text))
+        new["n_chars"] = count.cast(docs.schema["n_chars"].dataType)
+    return joined.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Toxicity scores from a weighted lexicon.
 
 Texts are folded first: case and accents go, look-alike letters and digits turn
-into the letters that they stand for, and everything else ends a word.  An
-Aho-Corasick automaton then finds all lexicon entries in one pass.  An entry
-matches at the start of a word, so it also covers inflected forms.  Matches
-inside an exception phrase don't count.
+into the letters that they stand for, invisible characters go, and everything
+else that is no letter or digit ends a word.  An Aho-Corasick
+automaton then finds all lexicon entries in one pass.  An entry matches at the
+start of a word, so it also covers inflected forms.  Words need white space or
+marks between them.  Matches at any word of an exception phrase don't count.
 
 An entry's weight is the odds that a document of average length with this entry
 is toxic.  The odds fall as a text gets longer, because it holds more words by
@@ -21,13 +22,13 @@ that occur in toxic documents far more often than chance explains.
 from __future__ import annotations
 
 import math
-import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +50,8 @@ EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum")
 # written for letters.
 LOOKALIKES = dict(zip("авекмнорстухіјѕԁαβεικνορτυχ013457@$", "abekmhopctyxijsdabeikvoptuxoieastas", strict=True))
 FOLD = str.maketrans({chr(c): " " for c in range(128) if not chr(c).isalnum()} | LOOKALIKES)
-MARKS = re.compile("[̀-ͯ]+")
+ACCENTS = regex.compile(r"[\u0300-\u036f\p{Cf}]+")
+WORD_ENDS = regex.compile(r"[^\p{L}\p{M}\p{N}]+")
 
 
 class Rate(NamedTuple):
@@ -70,7 +72,8 @@ def fold(text: str) -> str:
     """Lower-case letters between single marks of white space."""
     text = text.lower()
     if not text.isascii():
-        text = MARKS.sub("", unicodedata.normalize("NFKD", text))
+        text = ACCENTS.sub("", unicodedata.normalize("NFKD", text)).translate(FOLD)
+        return f" {WORD_ENDS.sub(' ', text)} "
     return f" {text.translate(FOLD)} "
 
 
@@ -166,23 +169,26 @@ def toxicity(text: Column, lexicon: dict[str, float | Rate], exceptions: Sequenc
         for start, weight in lexicon.items():
             entries.add_word(f" {start}", (len(start), weight))
         for phrase in exceptions:
-            entries.add_word(fold(phrase), (len(fold(phrase)) - 1, math.inf))
+            entries.add_word(fold(phrase), (len(fold(phrase)) - 1, None))
         entries.make_automaton()
 
         def of(text: str | None) -> float:
             folded = fold(text or "")
-            # The longest entry at a place decides, and an exception overrules all.
+            # The clearest entry at a place decides, and an exception overrules all.
             hits: dict[int, float] = {}
+            excused: set[int] = set()
             rated: list[tuple[int, Rate]] = []
             for end, (size, weight) in entries.iter(folded):
                 start = end - size
-                if isinstance(weight, Rate):
+                if weight is None:
+                    excused.update(range(start, end))
+                elif isinstance(weight, Rate):
                     rated.append((start, weight))
                 else:
                     hits[start] = max(hits.get(start, 0.0), weight)
             longer = len(folded) / AVERAGE_LENGTH
-            clean = math.prod(1 / (1 + weight / longer) for weight in hits.values() if weight < math.inf)
-            dense = Counter(rate for start, rate in rated if hits.get(start, 0.0) < math.inf)
+            clean = math.prod(1 / (1 + weight / longer) for start, weight in hits.items() if start not in excused)
+            dense = Counter(rate for start, rate in rated if start not in excused)
             # Texts in one language hold entries of that language, so the clearest one counts.
             return 1 - clean / (1 + max((rate.odds(n, len(folded)) for rate, n in dense.items()), default=0.0))
 
