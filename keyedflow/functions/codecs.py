@@ -63,19 +63,28 @@ def typed_as_declared(text: Column, schema: T.StructType, also: dict[str, Column
     The JSON reader turns numbers into text and text into numbers, and stops
     after the first complete value.  A variant keeps each field's own type, and
     inside brackets any text behind the object is an error or a second element.
-    Absent fields and JSON nulls pass.  ``also`` maps a field to a condition on
-    its text under which a string or an array is accepted too.
+    Absent fields and JSON nulls pass, but a nested record must be there.
+    ``also`` maps a field to a condition on its text under which a string or an
+    array is accepted too.
     """
 
     def fits(whole: Column) -> Column:
         ok = F.schema_of_variant(whole).startswith("ARRAY<OBJECT<") & F.try_variant_get(whole, "$[1]", "variant").isNull()
-        for f in schema.fields:
-            field = F.schema_of_variant(F.try_variant_get(whole, f"$[0].{f.name}", "variant"))
+        return F.coalesce(ok & fields_fit(whole, schema, "$[0]"), F.lit(False))
+
+    def fields_fit(whole: Column, record: T.StructType, path: str) -> Column:
+        ok = F.lit(True)
+        for f in record.fields:
+            at = f"{path}.{f.name}"
+            field = F.schema_of_variant(F.try_variant_get(whole, at, "variant"))
+            if isinstance(f.dataType, T.StructType):
+                ok = ok & F.coalesce(field.startswith("OBJECT<"), F.lit(False)) & fields_fit(whole, f.dataType, at)
+                continue
             fit = field.rlike(f"^({_JSON_TYPES[type(f.dataType)]}|VOID)$")
             if also and f.name in also:
                 fit = fit | (field.rlike("^(STRING|ARRAY<.*>)$") & also[f.name])
             ok = ok & F.coalesce(fit, F.lit(True))
-        return F.coalesce(ok, F.lit(False))
+        return ok
 
     # The payload is parsed once, into the one element that all checks read.
     return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))), fits)[0]
@@ -106,6 +115,27 @@ def parsed_field(parsed: Column, name: str) -> Column:
     return parsed["_p"][name]
 
 
+def json_number(text: Column, precision: int, scale: int) -> Column:
+    """The exact value of a text that is one JSON number, exponents included.
+
+    Null for any other text, and for a number that the decimal type can't hold
+    without rounding.
+    """
+    blanks = f"[{_BLANKS}]*"
+    pattern = rf"^{blanks}(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?{blanks}\z"
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, pattern, i)
+
+    digits = F.concat(part(2), part(3))
+    exponent = F.when(part(4) == "", F.lit(0)).otherwise(part(4).try_cast("int")).cast("bigint")
+    # Decimal places that are left once trailing zeros are gone.
+    places = F.char_length(F.rtrim(digits, F.lit("0"))) - F.char_length(part(2)) - exponent
+    value = F.trim(text, F.lit(_BLANKS)).try_cast(T.DecimalType(precision, scale))
+    zero = F.lit(0).cast(T.DecimalType(precision, scale))
+    return F.when(text.rlike(pattern), F.when(F.ltrim(digits, F.lit("0")) == "", zero).when(places <= scale, value))
+
+
 def decimal_text(col: Column | str) -> Column:
     """A decimal in plain notation (no exponent), as text."""
     c = F.col(col) if isinstance(col, str) else col

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from keyedflow.functions.codecs import (
     be_bytes_to_long,
     is_json_null,
+    json_number,
     parse_json_object,
     parsed_field,
     parsed_ok,
@@ -52,6 +53,18 @@ PRODUCT_FIELDS = T.StructType(
     ]
 )
 
+ENRICHED_ORDER_FIELDS = T.StructType(
+    [T.StructField("product", PRODUCT_FIELDS), T.StructField("customer", CUSTOMER_FIELDS), T.StructField("order", ORDER_FIELDS)]
+)
+WORD_COUNT_FIELDS = T.StructType(
+    [
+        T.StructField("word", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("start", T.LongType()),
+        T.StructField("end", T.LongType()),
+    ]
+)
+
 ORDER_STRUCT = "struct<orderId:bigint,orderDate:date,orderTotal:decimal(18,2),productId:bigint,customerId:bigint>"
 CUSTOMER_STRUCT = "struct<customerId:bigint,customerName:string>"
 PRODUCT_STRUCT = "struct<productId:bigint,productName:string,productPrice:decimal(18,2)>"
@@ -219,6 +232,69 @@ def decode_products(raw: DataFrame) -> DataFrame:
     )
 
 
+def decode_stock_totals(records: DataFrame) -> DataFrame:
+    """Published stock totals: key text, value a bare JSON number.
+
+    Columns: key_bytes, value, key (text), total decimal(28,3), status.  A total
+    that would have to be rounded is malformed.
+    """
+    total = json_number(utf8_text("value"), 28, 3)
+    return records.select(
+        F.col("key").alias("key_bytes"),
+        "value",
+        utf8_text("key").alias("key"),
+        total.alias("total"),
+        F.when(total.isNull(), F.lit(MALFORMED)).otherwise(F.lit(OK)).alias("status"),
+    )
+
+
+def decode_word_counts(records: DataFrame) -> DataFrame:
+    """Published word counts: a JSON object with word, count, start and end.
+
+    Columns: key_bytes, value, word, count int, start, end (timestamps), status.
+    All four fields must be there; the record's key isn't read.
+    """
+    p = _parsed(records, WORD_COUNT_FIELDS)
+    j = F.col("_j")
+    word, count, start, end = (parsed_field(j, f.name) for f in WORD_COUNT_FIELDS.fields)
+    # Epoch milliseconds whose microseconds fit a long.
+    most = (2**63 - 1) // 1000
+    ok = parsed_ok(j) & word.isNotNull() & count.between(-(2**31), 2**31 - 1) & start.between(-most, most) & end.between(-most, most)
+    ok = F.coalesce(ok, F.lit(False))
+    return p.select(
+        F.col("key").alias("key_bytes"),
+        "value",
+        F.when(ok, word).alias("word"),
+        F.when(ok, count).cast("int").alias("count"),
+        F.when(ok, F.timestamp_millis(start)).alias("start"),
+        F.when(ok, F.timestamp_millis(end)).alias("end"),
+        F.when(ok, F.lit(OK)).otherwise(F.lit(MALFORMED)).alias("status"),
+    )
+
+
+def decode_enriched_orders(records: DataFrame) -> DataFrame:
+    """Published enriched orders: 8-byte key, JSON with product, customer and order.
+
+    Columns: key_bytes, value, order_key, order, customer, product, status.  The
+    three nested records must be there; their fields may be null or absent.
+    """
+    p = _parsed(records, ENRICHED_ORDER_FIELDS, {"orderDate": F.lit(True)})
+    j = F.col("_j")
+    raw_date = parsed_field(j, "order")["orderDate"]
+    p = p.withColumn("_date", _order_date(raw_date))
+    key, date = be_bytes_to_long("key"), F.col("_date")
+    ok = parsed_ok(j) & key.isNotNull() & (raw_date.isNull() | date.isNotNull())
+    return p.select(
+        F.col("key").alias("key_bytes"),
+        "value",
+        key.alias("order_key"),
+        parsed_field(j, "order").withField("orderDate", date).alias("order"),
+        parsed_field(j, "customer").alias("customer"),
+        parsed_field(j, "product").alias("product"),
+        F.when(ok, F.lit(OK)).otherwise(F.lit(MALFORMED)).alias("status"),
+    )
+
+
 def order_struct(prefix: str = "") -> Column:
     """The decoded order payload as the nested ``order`` record."""
     return F.struct(

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,13 +170,7 @@ def enrich_as_of(orders: DataFrame, raw_customers: DataFrame, raw_products: Data
 
 def enrich_from_versions(orders: DataFrame, cust: DataFrame, prod: DataFrame, bucket_seconds: int = 10) -> DataFrame:
     """Enrich each order from decoded customer and product changes, as of its ts."""
-    o = orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-    o = asof_lookup(o, cust, "customer_id", "customer_key", ["customer_id", "customer_name"], F.col("is_delete"), "_c", bucket_seconds)
-    o = o.where(F.col("_c").isNotNull())
-    o = asof_lookup(
-        o, prod, "product_id", "product_key", ["product_id", "product_name", "product_price"], F.col("is_delete"), "_p", bucket_seconds
-    )
-    o = o.where(F.col("_p").isNotNull())
+    o = with_versions(orders, cust, prod, bucket_seconds)
     return o.select(
         "order_key",
         order_struct().alias("order"),
@@ -189,6 +183,39 @@ def enrich_from_versions(orders: DataFrame, cust: DataFrame, prod: DataFrame, bu
     )
 
 
+def with_versions(orders: DataFrame, cust: DataFrame, prod: DataFrame, bucket_seconds: int = 10) -> DataFrame:
+    """Orders with the customer ``_c`` and product ``_p`` of their time; those without either are left out."""
+    o = orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+    o = asof_lookup(o, cust, "customer_id", "customer_key", ["customer_id", "customer_name"], F.col("is_delete"), "_c", bucket_seconds)
+    o = o.where(F.col("_c").isNotNull())
+    o = asof_lookup(
+        o, prod, "product_id", "product_key", ["product_id", "product_name", "product_price"], F.col("is_delete"), "_p", bucket_seconds
+    )
+    return o.where(F.col("_p").isNotNull())
+
+
+def outdated_orders(orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Orders whose customer or product differs now from the one of the order's time.
+
+    Enriched orders are never revised, so these are the ones to write again.
+    ``customer_change`` and ``product_change`` are same, changed or deleted.
+    """
+    cust = distinct_records(customer_changes(raw_customers).where(F.col("customer_key").isNotNull()))
+    prod = distinct_records(product_changes(raw_products).where(F.col("product_key").isNotNull()))
+    o = with_versions(orders, cust, prod)
+    c = current_customers(raw_customers).select("customer_key", F.struct("customer_id", "customer_name").alias("_c_now"))
+    p = current_products(raw_products).select("product_key", F.struct("product_id", "product_name", "product_price").alias("_p_now"))
+    o = o.join(c, o["customer_id"] == c["customer_key"], "left").join(p, o["product_id"] == p["product_key"], "left")
+
+    def change(then: str, now: str) -> Column:
+        return F.when(F.col(now).isNull(), F.lit("deleted")).when(F.col(then) == F.col(now), F.lit("same")).otherwise(F.lit("changed"))
+
+    changes = o.select(
+        "partition", "offset", "order_key", change("_c", "_c_now").alias("customer_change"), change("_p", "_p_now").alias("product_change")
+    )
+    return changes.where("customer_change != 'same' OR product_change != 'same'")
+
+
 def export_records(enriched: DataFrame) -> DataFrame:
     """Enriched orders as byte records: 8-byte key, JSON document value.
 
@@ -342,6 +369,12 @@ def enrich_orders_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
     return enrich_as_of(orders, _raw(spark, folder, "customer_log"), _raw(spark, folder, "product_log"))
 
 
+def outdated_enriched_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders enriched with a customer or product that has changed since."""
+    orders = usable_orders(_raw(spark, folder, "order_events"))
+    return outdated_orders(orders, _raw(spark, folder, "customer_log"), _raw(spark, folder, "product_log"))
+
+
 def export_enriched_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched orders exported as a topic folder; returns the records read back."""
     out = job_folder(spark, "export_enriched_orders")
