@@ -55,12 +55,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, repeats:
     ).select("source", "source_size", "weight", (F.col("time") * F.col("weight")).alias("target"))
 
 
-def _placed(docs: DataFrame, weights: Sequence[int], repeats: int) -> DataFrame:
+def _placed(docs: DataFrame, weights: Sequence[int], repeats: int, carry: Sequence[str]) -> DataFrame:
     """Every row with its source's figures and ``end``, the words its source has played by then."""
     slices = max(LEAST_SLICES, docs.count() // SLICE_ROWS)
     order = F.xxhash64("row.doc_id", F.lit("slice"))
-    sized = docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size"))
-    sized = sized.withColumn("source", F.coalesce(F.concat(F.lit("="), "row.source"), F.lit("-")))
+    source = F.coalesce(F.concat(F.lit("="), "source"), F.lit("-"))
+    sized = docs.select(F.struct(*carry).alias("row"), word_count(F.col("text")).alias("size"), source.alias("source"))
     # A source is cut into slices of its shuffled order, so that a large one
     # is spread over many tasks.
     sized = sized.withColumn("slice", F.pmod(order, F.lit(slices)))
@@ -105,16 +105,18 @@ def last_play(placed: DataFrame, repeats: int) -> Row | None:
     return inside.where(F.col("played") * repeats < cut["all"]).agg(F.max("play")).first()[0]
 
 
-def schedule(docs: DataFrame, weights: Sequence[int] = WEIGHTS, repeats: int = REPEATS) -> DataFrame:
+def schedule(
+    docs: DataFrame, weights: Sequence[int] = WEIGHTS, repeats: int = REPEATS, carry: Sequence[str] = ("*",)
+) -> DataFrame:
     """When each document plays, and how often the mix takes it.
 
-    ``docs`` has doc_id, text and source.  The result holds the input row as
-    the struct ``row``, and size, source_size, weight, target, play (finish time
+    ``docs`` has doc_id, text and source.  The result holds the columns ``carry``
+    of the input, doc_id among them, as the struct ``row``, and size, source_size, weight, target, play (finish time
     of the first play, and source) and copies.  The document during which the
     budget is spent is taken whole.
     """
-    placed = _placed(docs, weights, repeats)
-    last = last_play(placed, repeats)
+    last = last_play(_placed(docs, weights, repeats, ["doc_id"]), repeats)
+    placed = _placed(docs, weights, repeats, carry)
     copies = F.lit(0)
     if last is not None:
         end = F.struct(F.lit(last["time"]).alias("time"), F.lit(last["source"]).alias("source"))
@@ -134,6 +136,6 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of all documents takes."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "source")
     # Only the size of a text matters here, so the text itself stays behind.
-    return schedule(docs).select(
+    return schedule(docs, carry=["doc_id"]).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
