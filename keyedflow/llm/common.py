@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,13 +55,3 @@ def shingle_hashes(text: Column, width: int = 5) -> Column:
         )
 
     return let(F.transform(words(text), lambda w: F.xxhash64(w)), runs)
-
-
-def constant_array(values: Sequence[float | None]) -> Column:
-    """A constant array column of doubles, null where a value is None.
-
-    The values travel as one string literal, which the optimizer turns into an
-    array once, so a table of many thousand entries stays one plan node.
-    """
-    text = ",".join("" if v is None else f"{v:.6g}" for v in values)
-    return F.split(F.lit(text), ",", -1).try_cast("array<double>")
