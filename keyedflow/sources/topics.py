@@ -59,9 +59,10 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     :func:`distinct_records` after the caller has narrowed the columns, so the
     de-duplicating shuffle carries only what the job needs.
 
-    The scan settings alone decide how a dump is split.
+    The scan settings alone decide how a dump is split.  A landed topic's
+    batch folders add no column.
     """
-    return spark.read.schema(ENVELOPE).parquet(path)
+    return spark.read.schema(ENVELOPE).parquet(path).select(*ENVELOPE.names)
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,7 +74,7 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(path).select(*ENVELOPE.names)
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
