@@ -375,7 +375,7 @@ _SQL_BE_LONG = (
     "ELSE ('0x' || hex({b}))::UBIGINT::HUGEINT END AS BIGINT)"
 )
 
-_SQL_ROWS = f"""
+SQL_ROWS = f"""
 WITH clicks AS (
   SELECT DISTINCT partition, "offset", ts::TIMESTAMP AS ts, decode(key) AS user_id,
          {_SQL_BE_LONG.format(b="value")} AS clicks
@@ -394,47 +394,47 @@ WITH clicks AS (
 )
 """
 
-REGION_CLICK_TOTALS_SQL = _SQL_ROWS + """
+REGION_CLICK_TOTALS_SQL = SQL_ROWS + """
 SELECT region, CAST(sum(clicks) AS BIGINT) AS clicks
 FROM rows WHERE region <> '' AND clicks >= 0 GROUP BY region
 """
 
-CLICKS_WITH_REGION_SQL = _SQL_ROWS + """
+CLICKS_WITH_REGION_SQL = SQL_ROWS + """
 SELECT partition, "offset", ts, user_id, region, clicks FROM rows
 """
 
-REGION_CLICK_REJECTS_SQL = _SQL_ROWS + """
+REGION_CLICK_REJECTS_SQL = SQL_ROWS + """
 SELECT partition, "offset", user_id, region, clicks,
        concat_ws(',', CASE WHEN region = '' THEN 'empty_region' END,
                       CASE WHEN clicks < 0 THEN 'negative_clicks' END) AS reason
 FROM rows WHERE region = '' OR clicks < 0
 """
 
-UNKNOWN_USER_CLICKS_SQL = _SQL_ROWS + """
+UNKNOWN_USER_CLICKS_SQL = SQL_ROWS + """
 SELECT user_id, count(*) AS records, CAST(sum(clicks) FILTER (WHERE clicks >= 0) AS BIGINT) AS clicks
 FROM rows WHERE NOT known GROUP BY user_id
 """
 
-REGION_ACTIVE_USERS_SQL = _SQL_ROWS + """
+REGION_ACTIVE_USERS_SQL = SQL_ROWS + """
 SELECT region, count(DISTINCT user_id) AS users, count(*) AS records, CAST(sum(clicks) AS BIGINT) AS clicks
 FROM rows WHERE region <> '' AND clicks >= 0 GROUP BY region
 """
 
-RUNNING_REGION_CLICKS_SQL = _SQL_ROWS + """
+RUNNING_REGION_CLICKS_SQL = SQL_ROWS + """
 SELECT region, partition, "offset",
        CAST(sum(clicks) OVER (PARTITION BY region ORDER BY ts, partition, "offset"
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS clicks
 FROM rows WHERE region <> '' AND clicks >= 0
 """
 
-REGION_CLICKS_PER_WINDOW_SQL = _SQL_ROWS + """
+REGION_CLICKS_PER_WINDOW_SQL = SQL_ROWS + """
 SELECT region, make_timestamp(epoch_us(ts) - epoch_us(ts) % 5000000) AS start,
        make_timestamp(epoch_us(ts) - epoch_us(ts) % 5000000 + 5000000) AS "end",
        CAST(sum(clicks) AS BIGINT) AS clicks
 FROM rows WHERE region <> '' AND clicks >= 0 GROUP BY ALL
 """
 
-LATEST_USER_REGIONS_SQL = _SQL_ROWS + """
+LATEST_USER_REGIONS_SQL = SQL_ROWS + """
 SELECT user_id, region FROM regions
 """
 
@@ -469,7 +469,7 @@ SELECT user_id, "offset", region, valid_from, valid_to FROM (
 WHERE region IS NOT NULL
 """
 
-_SQL_AS_OF_ROWS = _SQL_ROWS + """
+_SQL_AS_OF_ROWS = SQL_ROWS + """
 , changes AS (
   SELECT DISTINCT partition, "offset", ts::TIMESTAMP AS ts, decode(key) AS user_id, decode(value) AS region
   FROM user_regions WHERE key IS NOT NULL

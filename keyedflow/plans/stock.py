@@ -88,6 +88,24 @@ def window_totals(ticks: DataFrame, size_seconds: int = 5) -> DataFrame:
     )
 
 
+def price_candles(ticks: DataFrame, size_seconds: int = 3600) -> DataFrame:
+    """First, highest, lowest and last price per key per tumbling window.
+
+    First and last go by ts, then partition, then offset.  Late ticks count in
+    the window of their ts.
+    """
+    order = F.struct("ts", "partition", "offset")
+    return ticks.groupBy(
+        "key", window_start(F.col("ts"), size_seconds).alias("start"), window_end(F.col("ts"), size_seconds).alias("end")
+    ).agg(
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.count(F.lit(1)).alias("ticks"),
+    )
+
+
 def price_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per key: n, and approximate p50, p95, p99 drawn from the key's prices."""
     q = F.percentile_approx("price", [0.5, 0.95, 0.99], accuracy)
@@ -204,6 +222,11 @@ def tick_window_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     return window_totals(usable_ticks(_raw(spark, folder)))
 
 
+def price_candles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly opening, highest, lowest and closing price per key."""
+    return price_candles(usable_ticks(_raw(spark, folder)))
+
+
 def approx_price_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per key: approximate p50, p95 and p99 prices."""
     return price_quantiles(usable_ticks(_raw(spark, folder)))
@@ -271,3 +294,11 @@ SELECT key, make_timestamp(epoch_us(ts) - epoch_us(ts) % 5000000) AS start,
        count(*) AS ticks, CAST(sum(price) AS DECIMAL(28, 3)) AS total
 FROM usable GROUP BY ALL
 """
+
+PRICE_CANDLES_SQL = _SQL_TICKS + """
+SELECT key, make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000) AS start,
+       make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000 + 3600000000) AS "end",
+       first(price ORDER BY ts, partition, "offset") AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, partition, "offset") AS close, count(*) AS ticks
+FROM usable GROUP BY ALL
+"""

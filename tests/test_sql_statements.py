@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from keyedflow.plans import audit, orders, regions, stock, words
+from keyedflow.plans import audit, orders, regions, stock, visits, words
 from tests.conftest import duck, duck_rows, spark_rows
 
 CASES = {
@@ -31,6 +31,8 @@ CASES = {
     "tick_rejects": (stock.tick_rejects_job, stock.TICK_REJECTS_SQL),
     "running_stock_totals": (stock.running_stock_totals_job, stock.RUNNING_STOCK_TOTALS_SQL),
     "tick_window_totals": (stock.tick_window_totals_job, stock.TICK_WINDOW_TOTALS_SQL),
+    "price_candles": (stock.price_candles_job, stock.PRICE_CANDLES_SQL),
+    "click_sessions": (visits.click_sessions_job, visits.CLICK_SESSIONS_SQL),
     "windowed_word_counts": (words.windowed_word_counts_job, words.WINDOWED_WORD_COUNTS_SQL),
     "word_counts_short_grace": (words.word_counts_short_grace_job, words.WORD_COUNTS_SHORT_GRACE_SQL),
     "tokenize_lines": (words.tokenize_lines_job, words.TOKENIZE_LINES_SQL),
