@@ -34,7 +34,7 @@ from keyedflow.plans.orders import customer_changes, enrich_from_versions, order
 from keyedflow.session import job_folder
 from keyedflow.sources import kept
 from keyedflow.sources.topics import ENVELOPE, distinct_records, read_topic_stream, topic_glob
-from keyedflow.streaming.common import COMPACT_EVERY, finish, with_trigger
+from keyedflow.streaming.common import finish, keep_last, with_known, with_trigger
 
 log = logging.getLogger(__name__)
 
@@ -51,20 +51,6 @@ CUSTOMER_VERSIONS = _record("customer_key").add("customer_id", "long").add("cust
 PRODUCT_VERSIONS = _record("product_key").add("product_id", "long").add("product_name", "string").add("product_price", T.DecimalType(18, 2))
 
 
-def _versions(spark: SparkSession, table: str, schema: T.StructType, key: str, changes: DataFrame, asked: DataFrame) -> DataFrame:
-    """The batch's changes, and the kept version of every key asked for."""
-    known = kept.read_current(spark, table, schema, [key]).join(asked, F.col(key) == F.col("asked"), "left_semi")
-    return changes.select(*schema.names, "is_delete").unionByName(known.withColumn("is_delete", F.lit(False)))
-
-
-def _keep_last(spark: SparkSession, table: str, schema: T.StructType, key: str, changes: DataFrame, batch_id: int) -> None:
-    """Commit the last version of every key that the batch changes."""
-    last = changes.groupBy(key).agg(F.max_by(F.struct(*[c for c in schema.names if c != key], "is_delete"), F.struct("ts", "partition", "offset")).alias("last"))
-    kept.commit(last.select(key, "last.*"), table, batch_id, deleted="is_delete")
-    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-        kept.compact(spark, table, schema, [key], batch_id)
-
-
 def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
     """Enrich the orders of one batch of records (topic and envelope)."""
     enriched, rejected, customers, products = (f"{root}/{t}" for t in ("enriched_orders", "order_rejects", "customers", "products"))
@@ -77,16 +63,16 @@ def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int)
             orders = usable_orders(raw[ORDERS])
             done = enrich_from_versions(
                 orders,
-                _versions(spark, customers, CUSTOMER_VERSIONS, "customer_key", customer, orders.select(F.col("customer_id").alias("asked"))),
-                _versions(spark, products, PRODUCT_VERSIONS, "product_key", product, orders.select(F.col("product_id").alias("asked"))),
+                with_known(spark, customers, CUSTOMER_VERSIONS, "customer_key", customer, orders.select(F.col("customer_id").alias("asked"))),
+                with_known(spark, products, PRODUCT_VERSIONS, "product_key", product, orders.select(F.col("product_id").alias("asked"))),
             )
             kept.commit(done, enriched, batch_id)
         if not kept.committed(spark, rejected, batch=batch_id):
             rejects = order_rejects(raw[ORDERS])
             log.warning("undecodable orders skipped: %s", rejects.count())
             kept.commit(rejects, rejected, batch_id)
-        _keep_last(spark, customers, CUSTOMER_VERSIONS, "customer_key", customer, batch_id)
-        _keep_last(spark, products, PRODUCT_VERSIONS, "product_key", product, batch_id)
+        keep_last(spark, customers, CUSTOMER_VERSIONS, "customer_key", customer, batch_id)
+        keep_last(spark, products, PRODUCT_VERSIONS, "product_key", product, batch_id)
     finally:
         batch.unpersist()
 

@@ -1,125 +1,65 @@
 """Streaming clicks per region while the user-region changelog streams too.
 
 Both topics are read as streams and unioned.  Each click takes the region
-its user had when the click arrived.  The lookup table is kept as Spark
-state, one entry per user, in the state store: every micro-batch groups its
-records by user, orders each user's records (by ts, region records before
-clicks, then partition and offset), and walks them from the user's stored
-region, so a batch touches only the state of the users in it.  Batches
-must hold every record up to their cut in that order; a record's copies
-share its ts and its user, so they meet in one group of one batch, where
-they are dropped.  No per-record state is kept.
-
-The resolved click rows then go through ``foreachBatch``, which, under the
-batch id:
-
-1. adds the batch's valid clicks to the kept region totals (one row per
+its user had when the click arrived.  The lookup table, one row per user,
+is kept between batches.  Batches must hold every record up to their cut in
+time; a record's copies share its ts, so they meet in one batch, where they
+are dropped.  No per-record state is kept.
+
+Each micro-batch goes through ``foreachBatch``, which, under the batch id:
+
+1. looks up the kept regions of the users that its clicks name, and adds the
+   batch's own changes, from which every click takes its region as of its time,
+2. adds the batch's valid clicks to the kept region totals (one row per
    region, so the merge reads a small table),
-2. keeps the rejects (empty region, negative clicks) in their own table,
-3. optionally publishes the changed totals as an envelope topic.
+3. optionally publishes the changed totals as an envelope topic,
+4. keeps the rejects (empty region, negative clicks) in their own table,
+5. commits the last region of every changed user.
+
+The users come last, so a batch that is repeated after a failure starts from
+the same regions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyedflow.functions.codecs import be_bytes_to_long, long_to_be_bytes, utf8_bytes
 from keyedflow.operators.decode import OK, decode_clicks, decode_regions
 from keyedflow.operators.latest import latest_by_key
-from keyedflow.plans.regions import UNKNOWN, rejects_of_rows, totals_of_rows
+from keyedflow.plans.regions import region_as_of, rejects_of_rows, totals_of_rows
 from keyedflow.session import job_folder
 from keyedflow.sources import kept
-from keyedflow.sources.topics import read_topic, read_topic_stream, topic_glob
-from keyedflow.streaming.common import COMPACT_EVERY, finish, with_trigger
+from keyedflow.sources.topics import distinct_records, read_topic, read_topic_stream, topic_glob
+from keyedflow.streaming.common import COMPACT_EVERY, finish, keep_last, with_known, with_trigger
 
 TOTALS_SCHEMA = T.StructType([T.StructField("region", T.StringType()), T.StructField("clicks", T.LongType())])
-ROWS_DDL = "partition int, offset bigint, ts timestamp, user_id string, region string, clicks bigint"
-# Stored per user: the current region, or null when the user has none.
-STATE_DDL = "region string"
+# The kept lookup table: the record that set each user's current region.
+USER_REGIONS = (
+    T.StructType().add("ts", "timestamp").add("partition", "integer").add("offset", "long").add("user_id", "string").add("region", "string")
+)
 CLICKS, REGIONS = "click_events", "user_regions"
 # Partitions of a published topic.
 TOPIC_PARTITIONS = 8
-_DELETED = "\x00deleted"
-_ORDER = ["ts", "side", "partition", "offset"]
 
 
 def timeline(clicks_stream: DataFrame, regions_stream: DataFrame) -> DataFrame:
     """Usable clicks and region records of both topics, one row per record."""
     c = decode_clicks(clicks_stream).where((F.col("status") == OK) & F.col("user_id").isNotNull())
     c = c.select(
-        F.lit(CLICKS).alias("topic"), "user_id", "ts", F.lit(1).alias("side"), "partition", "offset",
-        F.lit(None).cast("string").alias("region"), "clicks",
+        F.lit(CLICKS).alias("topic"), "user_id", "ts", "partition", "offset", F.lit(None).cast("string").alias("region"), "clicks"
     )
     r = decode_regions(regions_stream).where(F.col("user_id").isNotNull())
     r = r.select(
-        F.lit(REGIONS).alias("topic"), "user_id", "ts", F.lit(0).alias("side"), "partition", "offset", "region",
-        # Not null: pandas would turn the column into floats, which are inexact above 2^53.
-        F.lit(0).cast("bigint").alias("clicks"),
+        F.lit(REGIONS).alias("topic"), "user_id", "ts", "partition", "offset", "region", F.lit(None).cast("bigint").alias("clicks")
     )
     return c.unionByName(r)
 
 
-def _walk_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Resolve one user's clicks of a micro-batch against the user's region."""
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    side = pdf["side"].to_numpy()
-    # Copies of a record have the same side, partition and offset.
-    ids = (side.astype("int64") << 62) | (pdf["partition"].to_numpy().astype("int64") << 44) | pdf["offset"].to_numpy()
-    if np.unique(ids).size != ids.size:
-        pdf = pdf.drop_duplicates(["side", "partition", "offset"], ignore_index=True)
-        side = pdf["side"].to_numpy()
-    current = state.get[0] if state.exists else None
-    if not (side == 0).any():
-        # Only clicks: all of them see the stored region.
-        region = UNKNOWN if current is None else current
-        yield pd.DataFrame(
-            {
-                "partition": pdf["partition"],
-                "offset": pdf["offset"],
-                "ts": pdf["ts"],
-                "user_id": pdf["user_id"],
-                "region": region,
-                "clicks": pdf["clicks"],
-            }
-        )
-        return
-    pdf = pdf.sort_values(_ORDER, kind="stable", ignore_index=True)
-    is_change = pdf["side"].to_numpy() == 0
-    marks = pdf["region"].fillna(_DELETED).where(is_change, None)
-    seen = pd.concat([pd.Series([_DELETED if current is None else current]), marks], ignore_index=True).ffill()
-    latest = seen.iloc[-1]
-    seen = seen.iloc[1:].reset_index(drop=True)
-    state.update((None if latest == _DELETED else latest,))
-    out = pdf[~is_change]
-    yield pd.DataFrame(
-        {
-            "partition": out["partition"],
-            "offset": out["offset"],
-            "ts": out["ts"],
-            "user_id": out["user_id"],
-            "region": seen.where(seen != _DELETED, UNKNOWN)[~is_change],
-            "clicks": out["clicks"],
-        }
-    )
-
-
-def resolve_regions(events: DataFrame) -> DataFrame:
-    """Click rows with the region current when each click arrived."""
-    return events.groupBy("user_id").applyInPandasWithState(
-        _walk_user, ROWS_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def apply_rows_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id: int, publish_to: str | None = None) -> None:
     """Fold one batch of resolved click rows into the kept totals and rejects."""
     totals_root, rejects_root = f"{root}/totals", f"{root}/rejects"
@@ -140,6 +80,27 @@ def apply_rows_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id:
         kept.compact(spark, totals_root, TOTALS_SCHEMA, ["region"], batch_id)
 
 
+def apply_batch(spark: SparkSession, root: str, events: DataFrame, batch_id: int, publish_to: str | None = None) -> None:
+    """Resolve and count the clicks of one batch of a timeline, and keep its changes."""
+    users = f"{root}/user_regions"
+    events = events.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clicks = distinct_records(events.where(F.col("topic") == CLICKS).drop("topic", "region"))
+        changes = distinct_records(events.where(F.col("topic") == REGIONS).drop("topic", "clicks"))
+        changes = changes.withColumn("is_delete", F.col("region").isNull())
+        asked = clicks.select(F.col("user_id").alias("asked"))
+        # Rows feed totals, rejects and publishing: resolve them once.
+        rows = region_as_of(clicks, with_known(spark, users, USER_REGIONS, "user_id", changes, asked))
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            apply_rows_batch(spark, root, rows, batch_id, publish_to)
+        finally:
+            rows.unpersist()
+        keep_last(spark, users, USER_REGIONS, "user_id", changes, batch_id)
+    finally:
+        events.unpersist()
+
+
 def publish_totals(spark: SparkSession, totals_root: str, topic: str, batch_id: int, latest: int | None) -> None:
     """Append the totals changed by ``batch_id`` to an envelope topic folder.
 
@@ -180,21 +141,16 @@ def start_region_clicks_live(
     max_files_per_trigger: int | None = None,
     publish_to: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream; lookup state, totals and rejects live under ``root``."""
+    """Start the stream; the lookup table, totals and rejects are kept under ``root``."""
     events = timeline(
         read_topic_stream(spark, clicks_source, max_files_per_trigger),
         read_topic_stream(spark, regions_source, max_files_per_trigger),
     )
 
-    def each_batch(rows: DataFrame, batch_id: int) -> None:
-        # Rows feed totals, rejects and publishing: resolve them once.
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            apply_rows_batch(spark, root, rows, batch_id, publish_to)
-        finally:
-            rows.unpersist()
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(spark, root, batch, batch_id, publish_to)
 
-    writer = resolve_regions(events).writeStream.outputMode("append").foreachBatch(each_batch)
+    writer = events.writeStream.foreachBatch(each_batch)
     writer = writer.option("checkpointLocation", f"{root}/checkpoints/clicks")
     return with_trigger(writer, available_now).start()
 
