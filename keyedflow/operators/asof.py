@@ -68,21 +68,35 @@ def asof_lookup(
         F.lit(1).alias("_side"),
         time_bucket(F.col("ts"), bucket_seconds).alias("_b"),
     )
-    both = ev.unionByName(ch, allowMissingColumns=True)
+    found = last_before(ev.unionByName(ch, allowMissingColumns=True))
+    value = F.when(~found["_found._deleted"], F.struct(*[found[f"_found.{c}"].alias(c) for c in values]))
+    return found.select(*[F.col(c) for c in ev_cols], value.alias(out))
+
+
+def last_before(both: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The events of a timeline with the last change before each, ``_found``.
+
+    ``both`` holds events (``_side`` 1) and changes (``_side`` 0) with their key
+    ``_k``, time bucket ``_b``, value ``_v`` and place in the order.  ``earlier``
+    has at most one change per key (``_k``, ``_v``), older than all of ``both``.
+    A timeline that is already dealt out by ``_k`` and ``_b`` isn't shuffled again.
+    """
     in_bucket = Window.partitionBy("_k", "_b").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
     local = both.withColumn("_local", F.last("_v", ignorenulls=True).over(in_bucket)).where(F.col("_side") == 1)
 
-    last_in_bucket = ch.groupBy("_k", "_b").agg(
+    last_in_bucket = both.where(F.col("_side") == 0).groupBy("_k", "_b").agg(
         F.max_by("_v", F.struct("ts", "partition", "offset")).alias("_v")
-    ).withColumn("_side", F.lit(1))
-    needed = ev.where(F.col("_k").isNotNull()).select("_k", "_b").distinct().withColumn("_side", F.lit(0))
+    )
+    if earlier is not None:
+        last_in_bucket = last_in_bucket.unionByName(earlier.withColumn("_b", F.lit(None).cast("bigint")))
+    needed = both.where((F.col("_side") == 1) & F.col("_k").isNotNull()).select("_k", "_b").distinct()
+    # Nulls come first, so earlier changes precede every bucket.
     before = Window.partitionBy("_k").orderBy("_b", "_side").rowsBetween(Window.unboundedPreceding, 0)
     carry = (
-        needed.unionByName(last_in_bucket, allowMissingColumns=True)
+        needed.withColumn("_side", F.lit(0))
+        .unionByName(last_in_bucket.withColumn("_side", F.lit(1)), allowMissingColumns=True)
         .withColumn("_carry", F.last("_v", ignorenulls=True).over(before))
-        .where(F.col("_side") == 0)
+        .where((F.col("_side") == 0) & F.col("_carry").isNotNull())
         .select("_k", "_b", "_carry")
     )
-    found = F.coalesce(F.col("_local"), F.col("_carry"))
-    value = F.when(~found["_deleted"], F.struct(*[found[c].alias(c) for c in values]))
-    return local.join(carry, ["_k", "_b"], "left").select(*[F.col(c) for c in ev_cols], value.alias(out))
+    return local.join(carry, ["_k", "_b"], "left").withColumn("_found", F.coalesce("_local", "_carry"))

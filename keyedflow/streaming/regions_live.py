@@ -28,14 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from keyedflow.functions.codecs import be_bytes_to_long, long_to_be_bytes, utf8_bytes
+from keyedflow.functions.codecs import EXACT_LONG_SUM, be_bytes_to_long, long_to_be_bytes, utf8_bytes
+from keyedflow.operators.asof import last_before, time_bucket
 from keyedflow.operators.decode import OK, decode_clicks, decode_regions
 from keyedflow.operators.latest import latest_by_key
-from keyedflow.plans.regions import region_as_of, rejects_of_rows, totals_of_rows
+from keyedflow.plans.regions import UNKNOWN, is_reject, rejects_of_rows, totals_of_rows
 from keyedflow.session import job_folder
 from keyedflow.sources import kept
 from keyedflow.sources.topics import distinct_records, read_topic, read_topic_stream, topic_glob
-from keyedflow.streaming.common import COMPACT_EVERY, finish, keep_last, with_known, with_trigger
+from keyedflow.streaming.common import COMPACT_EVERY, finish, keep_last, with_trigger
 
 TOTALS_SCHEMA = T.StructType([T.StructField("region", T.StringType()), T.StructField("clicks", T.LongType())])
 # The kept lookup table: the record that set each user's current region.
@@ -43,6 +44,9 @@ USER_REGIONS = (
     T.StructType().add("ts", "timestamp").add("partition", "integer").add("offset", "long").add("user_id", "string").add("region", "string")
 )
 CLICKS, REGIONS = "click_events", "user_regions"
+# A user's clicks are looked up together for this long a time: most users have few
+# clicks, and each stretch with clicks needs its own look back; a busy user's are split.
+BUCKET_SECONDS = 6 * 3600
 # Partitions of a published topic.
 TOPIC_PARTITIONS = 8
 
@@ -61,7 +65,7 @@ def timeline(clicks_stream: DataFrame, regions_stream: DataFrame) -> DataFrame:
 
 
 def apply_rows_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id: int, publish_to: str | None = None) -> None:
-    """Fold one batch of resolved click rows into the kept totals and rejects."""
+    """Add one batch of folded click rows to the kept totals and rejects."""
     totals_root, rejects_root = f"{root}/totals", f"{root}/rejects"
     if kept.committed(spark, rejects_root, batch=batch_id):
         return
@@ -75,27 +79,57 @@ def apply_rows_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id:
     if publish_to is not None:
         latest = rows.agg(F.unix_micros(F.max("ts"))).first()[0]
         publish_totals(spark, totals_root, publish_to, batch_id, latest)
-    kept.commit(rejects_of_rows(rows), rejects_root, batch_id)
+    rejects = rejects_of_rows(rows).withColumn("clicks", F.col("clicks").cast("bigint"))
+    kept.commit(rejects, rejects_root, batch_id)
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
         kept.compact(spark, totals_root, TOTALS_SCHEMA, ["region"], batch_id)
 
 
+def placed(events: DataFrame) -> DataFrame:
+    """A timeline without copies, dealt out by user and time for the as-of lookup."""
+    is_click = F.col("topic") == CLICKS
+    change = F.struct(F.col("region").isNull().alias("_deleted"), "region")
+    rows = events.select(
+        F.col("user_id").alias("_k"),
+        time_bucket(F.col("ts"), BUCKET_SECONDS).alias("_b"),
+        F.when(is_click, 1).otherwise(0).alias("_side"),
+        *("ts", "partition", "offset", "clicks"),
+        F.when(~is_click, change).alias("_v"),
+    )
+    # Copies share user and time, so they meet without another shuffle.
+    return distinct_records(rows.repartition("_k", "_b"))
+
+
+def folded(rows: DataFrame) -> DataFrame:
+    """Click rows with the valid ones of a region summed into one; rejects stay as they are."""
+    bad = is_reject(F.col("region"), F.col("clicks"))
+    record = F.when(bad, F.struct("partition", "offset", "user_id", "ts", "clicks"))
+    sums = rows.where(bad.isNotNull()).groupBy("region", record.alias("reject")).agg(
+        F.sum(F.col("clicks").cast(EXACT_LONG_SUM)).alias("clicks"), F.max("ts").alias("ts")
+    )
+    return sums.select("reject.partition", "reject.offset", "reject.user_id", "region", "clicks", "ts")
+
+
 def apply_batch(spark: SparkSession, root: str, events: DataFrame, batch_id: int, publish_to: str | None = None) -> None:
     """Resolve and count the clicks of one batch of a timeline, and keep its changes."""
     users = f"{root}/user_regions"
-    events = events.persist(StorageLevel.MEMORY_AND_DISK)
+    events = placed(events).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clicks = distinct_records(events.where(F.col("topic") == CLICKS).drop("topic", "region"))
-        changes = distinct_records(events.where(F.col("topic") == REGIONS).drop("topic", "clicks"))
-        changes = changes.withColumn("is_delete", F.col("region").isNull())
-        asked = clicks.select(F.col("user_id").alias("asked"))
-        # Rows feed totals, rejects and publishing: resolve them once.
-        rows = region_as_of(clicks, with_known(spark, users, USER_REGIONS, "user_id", changes, asked))
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        earlier = None
+        if kept.committed(spark, users):
+            asked = events.where("_side = 1").select("_k").distinct()
+            known = kept.read_current(spark, users, USER_REGIONS, ["user_id"]).withColumnRenamed("user_id", "_k")
+            earlier = known.join(asked, "_k", "left_semi").select("_k", F.struct(F.lit(False).alias("_deleted"), "region").alias("_v"))
+        found = last_before(events, earlier)
+        region = F.coalesce(F.when(~F.col("_found._deleted"), F.col("_found.region")), F.lit(UNKNOWN))
+        rows = found.select("partition", "offset", "ts", F.col("_k").alias("user_id"), region.alias("region"), "clicks")
+        # Totals, rejects and publishing read the few rows that are left.
+        rows = folded(rows).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             apply_rows_batch(spark, root, rows, batch_id, publish_to)
         finally:
             rows.unpersist()
+        changes = events.where("_side = 0").select("ts", "partition", "offset", F.col("_k").alias("user_id"), "_v.region", F.col("_v._deleted").alias("is_delete"))
         keep_last(spark, users, USER_REGIONS, "user_id", changes, batch_id)
     finally:
         events.unpersist()

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from keyedflow.operators.asof import asof_lookup
+from keyedflow.operators.asof import asof_lookup, last_before
 from keyedflow.operators.lateness import with_stream_time
 from keyedflow.operators.running import running_sum
 from keyedflow.sources import kept
@@ -45,6 +45,15 @@ def test_asof_lookup_matches_brute_force(spark):
     assert got == want
 
 
+def test_earlier_changes_hold_until_the_first_new_one(spark):
+    change = "struct<_deleted:boolean,v:string>"
+    rows = [("a", 0, 1, at(1), None), ("a", 0, 0, at(2), (False, "new")), ("a", 0, 1, at(3), None), ("a", 5, 1, at(50), None), ("b", 5, 1, at(51), None)]
+    both = spark.createDataFrame([(*r, 0, i) for i, r in enumerate(rows)], f"_k string, _b bigint, _side int, ts timestamp, _v {change}, partition int, offset bigint")
+    earlier = spark.createDataFrame([("a", (False, "old")), ("c", (False, "other"))], f"_k string, _v {change}")
+    got = {r.offset: r._found and r._found.v for r in last_before(both, earlier).collect()}
+    assert got == {0: "old", 2: "new", 3: "new", 4: None}
+
+
 def test_running_sum_matches_brute_force(spark):
     rnd = random.Random(11)
     rows = [(rnd.choice(["hot", "hot", "a"]), at(rnd.randint(0, 600)), rnd.randint(0, 3), i, rnd.randint(-5, 20)) for i in range(300)]
