@@ -19,7 +19,7 @@ from keyedflow.plans import orders, regions, stock, words
 from keyedflow.sources.topics import ENVELOPE, topic_path
 from keyedflow.streaming import orders_live, regions_live, stock_live, user_regions_live, words_live
 from keyedflow.streaming.common import finish
-from tests.conftest import spark_rows
+from tests.conftest import at, spark_rows
 
 CUTS = 4
 
@@ -115,6 +115,14 @@ def test_region_clicks_live_restart_and_publish(spark, folder, tmp_path):
     assert spark_rows(last) == want
 
 
+def test_valid_clicks_are_summed_before_they_are_kept(spark):
+    rows = [(0, i, at(i), "u", "north", 2**62 if i < 2 else 1) for i in range(9)]
+    rows += [(0, 10, at(10), "u", "", 4), (0, 11, at(11), "v", "north", -5), (0, 12, at(12), "v", "north", -5)]
+    df = spark.createDataFrame(rows, "partition int, offset bigint, ts timestamp, user_id string, region string, clicks bigint")
+    got = {(r.offset, r.region, int(r.clicks), r.ts.second) for r in regions_live.folded(df).collect()}
+    assert got == {(None, "north", 2**63 + 7, 8), (10, "", 4, 10), (11, "north", -5, 11), (12, "north", -5, 12)}
+
+
 def test_published_totals_are_exact_topic_records(spark, tmp_path):
     # Made-up users; the sum of the clicks has no exact float.
     regions_of = [(b"ann", b"north", 1), (b"bob", b"south", 2), (b"cy", b"east", 3)]
