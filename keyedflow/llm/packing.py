@@ -31,7 +31,7 @@ from keyedflow.llm.common import keep, table
 from keyedflow.llm.tokens import Encoder, vocabulary
 
 SHARD = 20_000
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
 
 
 @dataclass(frozen=True)
@@ -78,15 +78,16 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> np.ndarray:
 
 
 def token_pieces(docs: DataFrame, path: str, capacity: Capacity, closing_id: int = 0) -> DataFrame:
-    """Encode documents (doc_id, text) and cut them into pieces."""
+    """Encode documents (doc_id, text) and cut them into pieces, with their token ids."""
     size = capacity.longest()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(path)
         for batch in batches:
-            rows = []
+            rows, encoded = [], []
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(batch.column(1).to_pylist()), strict=True):
                 ids = np.append(ids, np.uint32(closing_id))
+                encoded.append(ids.astype(np.int32))
                 n = len(ids)
                 start, end = 0, n % size or size
                 piece = 0
@@ -95,14 +96,17 @@ def token_pieces(docs: DataFrame, path: str, capacity: Capacity, closing_id: int
                     piece, start, end = piece + 1, end, end + size
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+            arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+            # The pieces of a batch follow each other and leave no id out.
+            ends = np.cumsum([0, *arrays[3].to_numpy()], dtype=np.int32)
+            arrays.append(pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, dtype=np.int32), *encoded])))
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, PIECES)
 
 
 def pack(docs: DataFrame, path: str, capacity: Capacity = Capacity()) -> DataFrame:
-    """Every piece with its sequence_id and its offset in that sequence."""
+    """Every piece with its sequence_id, its offset in that sequence and its token ids."""
     pieces = keep(token_pieces(docs, path, capacity).withColumn("row_no", F.monotonically_increasing_id()), "token-pieces")
     shards = -(-pieces.count() // SHARD) or 1
 
@@ -111,10 +115,12 @@ def pack(docs: DataFrame, path: str, capacity: Capacity = Capacity()) -> DataFra
         place = best_fit(shard["length"].to_numpy(), capacity)
         shard["sequence_id"] = key[0] * (1 << 32) + place
         shard["offset"] = shard.groupby("sequence_id")["length"].cumsum() - shard["length"]
-        return shard.drop(columns=["row_no", "shard"])
+        return shard[["row_no", "sequence_id", "offset"]]
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("row_no"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInPandas(pack_shard, f"{PIECES}, sequence_id bigint, offset bigint")
+    # Lengths are enough to place the pieces; the ids join them afterwards.
+    dealt = pieces.select("row_no", "length", F.pmod(F.xxhash64("row_no"), F.lit(shards)).alias("shard"))
+    places = dealt.groupBy("shard").applyInPandas(pack_shard, "row_no bigint, sequence_id bigint, offset bigint")
+    return pieces.join(places, "row_no").select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 def pack_documents(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
