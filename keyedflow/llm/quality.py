@@ -29,9 +29,6 @@ MOST_FILES = 10_000
 SMOOTHING = 1.0
 # Log ratios are whole multiples of this, so their sums don't depend on the order.
 RATIO_STEP = 1e-6
-# Trusted documents that the target model is fitted to, at most; the smallest
-# hashes of their ids are taken.
-TRUSTED = 20_000
 LEAST_WORDS = 50
 # Share of trusted documents that may score below the threshold.
 FALSE_REJECTS = 0.002
@@ -93,13 +90,13 @@ def fit(docs: DataFrame, trusted: DataFrame, buckets: int) -> tuple[DataFrame, f
     """Log ratio of every bucket in use, in steps, and the threshold.
 
     ``docs`` has doc_id and text; ``trusted`` has the doc_id of documents known
-    to be good.  The corpus model counts every document.  A fifth of the trusted
+    to be good, all of which count.  The corpus model counts every document.  A fifth of the trusted
     documents is kept out of the target model and sets the threshold, which so
     holds for good documents that the model hasn't seen.
     """
-    target = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED)
+    target = trusted.select("doc_id").distinct()
     held_out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(5)) == 0
-    marked = docs.join(F.broadcast(target.where(~held_out).withColumn("trusted", F.lit(True))), "doc_id", "left")
+    marked = docs.join(target.where(~held_out).withColumn("trusted", F.lit(True)), "doc_id", "left")
     found = marked.select("trusted", F.explode(features(words(F.col("text")), buckets)).alias("bucket"))
     counts = found.groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("trusted").alias("target"))
     counts = keep(counts.repartition(min(buckets // FILE_BUCKETS + 1, MOST_FILES)), "quality-counts")
@@ -108,7 +105,7 @@ def fit(docs: DataFrame, trusted: DataFrame, buckets: int) -> tuple[DataFrame, f
     ratios = counts.select("bucket", F.round(ratio / RATIO_STEP).cast("bigint").alias("ratio"))
     # Short documents fail anyway, and their scores scatter.
     long = F.size(words(F.col("text"))) >= LEAST_WORDS
-    good = docs.where(long).join(F.broadcast(target.where(held_out)), "doc_id", "left_semi").select("doc_id", words(F.col("text")).alias("words"))
+    good = docs.where(long).join(target.where(held_out), "doc_id", "left_semi").select("doc_id", words(F.col("text")).alias("words"))
     least = with_scores(good, ratios, buckets).agg(F.percentile_approx("score", FALSE_REJECTS, 10_000)).first()[0]
     return ratios, least if least is not None else float("-inf")
 
