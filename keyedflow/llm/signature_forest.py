@@ -38,6 +38,8 @@ TREES = 20
 DEPTHS = (4, 8, 16)
 # Most classes and shingles that are compared with each other at once.
 GROUP_CLASSES, GROUP_SHINGLES = 512, 1 << 19
+# Most rows of ids that a join sends whole to every executor, some 400 MB.
+SENT_ROWS = 1 << 23
 
 _RANDOM = np.random.default_rng(WIDTH)
 _VALUES = TREES * DEPTHS[0]
@@ -108,6 +110,11 @@ def _with_sizes(places: DataFrame) -> DataFrame:
     return sizes.where("n > 1").groupBy("n", "least", "members").agg(F.min(F.struct("region", "size")).alias("r")).select("r.region", "n", "r.size")
 
 
+def sent(written: DataFrame) -> DataFrame:
+    """A written table of ids, sent whole if it has few rows, so that texts and signatures aren't shuffled for it."""
+    return F.broadcast(written) if written.count() <= SENT_ROWS else written
+
+
 def _parts(n: str, size: str) -> Column:
     return F.ceil(F.greatest(F.col(n) / GROUP_CLASSES, F.col(size) / GROUP_SHINGLES)).cast("int")
 
@@ -122,19 +129,20 @@ def forest_groups(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
         # The signatures stay behind; only crowded classes need them again.
         located = places.select("class", "n_shingles", "tree", _prefix(depth).alias("region"))
         regions = _with_sizes(located.select("region", "class", "n_shingles")).withColumn("parts", _parts("n", "size"))
-        shared = keep(located.join(regions, "region"), "regions")
+        shared = keep(located.join(sent(keep(regions, "sizes")), "region"), "regions")
         groups.append(shared.where("parts = 1").select(F.xxhash64(F.lit(depth), "region").alias("part"), "class"))
-        places = shared.where("parts > 1").select("class", "tree").join(signatures, "class")
+        dense = keep(shared.where("parts > 1"), "dense")
+        places = signatures.join(sent(dense.select("class", "tree")), "class")
         if crowded is None:
-            crowded = shared.where("parts > 1").select("region", "class", "n_shingles")
+            crowded = dense.select("region", "class", "n_shingles")
     # Classes that even the deepest prefix doesn't tell apart are dealt at random,
     # differently in every tree.
     dealt = F.pmod(F.xxhash64("class", "tree"), F.col("parts"))
-    groups.append(shared.where("parts > 1").select(F.xxhash64("region", dealt).alias("part"), "class"))
+    groups.append(dense.select(F.xxhash64("region", dealt).alias("part"), "class"))
     every = groups[0]
     for more in groups[1:]:
         every = every.unionByName(more)
-    return every, crowded
+    return keep(every, "groups"), crowded
 
 
 def linked(ids: np.ndarray, texts: list[str], similarity: float) -> np.ndarray:
@@ -182,7 +190,7 @@ def _links(groups: DataFrame, keys: list[str], texts: DataFrame, similarity: flo
         least = linked(ids, rows["text"].to_pylist(), similarity)
         return pa.table({"a": ids[least != ids], "b": least[least != ids]})
 
-    return keep(texts.join(groups, "class").groupBy(*keys).applyInArrow(compare, "a bigint, b bigint").distinct(), "links")
+    return keep(texts.join(sent(groups), "class").groupBy(*keys).applyInArrow(compare, "a bigint, b bigint").distinct(), "links")
 
 
 def _leftovers(crowded: DataFrame, components: DataFrame) -> DataFrame:

@@ -95,6 +95,25 @@ def test_forest_components_equal_all_pairs(spark, monkeypatch, most):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+@pytest.mark.parametrize("most", [0, 1 << 23])
+def test_forest_shuffles_texts_only_for_many_groups(spark, monkeypatch, most):
+    monkeypatch.setattr(signature_forest, "SENT_ROWS", most)
+    joined = []
+    keep = signature_forest.keep
+
+    def watched(df, name):
+        if name == "links":
+            joined.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return keep(df, name)
+
+    monkeypatch.setattr(signature_forest, "keep", watched)
+    texts = [edited(text_of(seed, 150), 100 * seed + i, i) for seed in range(4) for i in range(3)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in signature_forest.components(df).collect()}
+    assert [got[i] for i in range(len(texts))] == plain_components(texts)
+    assert ["strategy=broadcast" in plan for plan in joined] == [most > 0] * len(joined) != []
+
+
 def test_forest_takes_repeated_ids_and_empty_tables(spark):
     df = spark.createDataFrame([(3, "a b c d e"), (3, "a b c d e"), (None, "a b c d e"), (None, "alone"), (4, "x")], "doc_id bigint, text string")
     got = sorted(((r.doc_id, r.component_id, r.kept) for r in signature_forest.components(df).collect()), key=str)
