@@ -73,23 +73,32 @@ def asof_lookup(
     return found.select(*[F.col(c) for c in ev_cols], value.alias(out))
 
 
-def last_before(both: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def last_before(both: DataFrame, earlier: DataFrame | None = None, drop_copies: bool = False) -> DataFrame:
     """The events of a timeline with the last change before each, ``_found``.
 
     ``both`` holds events (``_side`` 1) and changes (``_side`` 0) with their key
-    ``_k``, time bucket ``_b``, value ``_v`` and place in the order.  ``earlier``
-    has at most one change per key (``_k``, ``_v``), older than all of ``both``.
+    ``_k``, time bucket ``_b``, value ``_v`` and place in the order.  A null
+    bucket holds all that ``both`` has of its key, so nothing is carried into it.
+    ``earlier`` has at most one change per key (``_k``, ``_v``), older than all of
+    ``both``, for keys with buckets.  With ``drop_copies`` an event delivered
+    again counts once: copies share their place in the order.
     A timeline that is already dealt out by ``_k`` and ``_b`` isn't shuffled again.
     """
-    in_bucket = Window.partitionBy("_k", "_b").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    local = both.withColumn("_local", F.last("_v", ignorenulls=True).over(in_bucket)).where(F.col("_side") == 1)
-
-    last_in_bucket = both.where(F.col("_side") == 0).groupBy("_k", "_b").agg(
+    ordered = Window.partitionBy("_k", "_b").orderBy(*ORDER)
+    found = F.last("_v", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    local = both.withColumn("_local", found)
+    if drop_copies:
+        place = F.struct(*ORDER)
+        local = local.withColumn("_copy", F.lag(place).over(ordered).eqNullSafe(place)).where(~F.col("_copy")).drop("_copy")
+    local = local.where(F.col("_side") == 1)
+
+    cut = both.where(F.col("_b").isNotNull())
+    last_in_bucket = cut.where(F.col("_side") == 0).groupBy("_k", "_b").agg(
         F.max_by("_v", F.struct("ts", "partition", "offset")).alias("_v")
     )
     if earlier is not None:
         last_in_bucket = last_in_bucket.unionByName(earlier.withColumn("_b", F.lit(None).cast("bigint")))
-    needed = both.where((F.col("_side") == 1) & F.col("_k").isNotNull()).select("_k", "_b").distinct()
+    needed = cut.where((F.col("_side") == 1) & F.col("_k").isNotNull()).select("_k", "_b").distinct()
     # Nulls come first, so earlier changes precede every bucket.
     before = Window.partitionBy("_k").orderBy("_b", "_side").rowsBetween(Window.unboundedPreceding, 0)
     carry = (

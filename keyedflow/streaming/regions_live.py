@@ -28,14 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from keyedflow.functions.codecs import EXACT_LONG_SUM, be_bytes_to_long, long_to_be_bytes, utf8_bytes
+from keyedflow.functions.codecs import EXACT_LONG_SUM, be_bytes_to_long, long_to_be_bytes, utf8_bytes, utf8_text
 from keyedflow.operators.asof import last_before, time_bucket
-from keyedflow.operators.decode import OK, decode_clicks, decode_regions
 from keyedflow.operators.latest import latest_by_key
 from keyedflow.plans.regions import UNKNOWN, is_reject, rejects_of_rows, totals_of_rows
 from keyedflow.session import job_folder
 from keyedflow.sources import kept
-from keyedflow.sources.topics import distinct_records, read_topic, read_topic_stream, topic_glob
+from keyedflow.sources.topics import read_topic, read_topic_stream, topic_glob
 from keyedflow.streaming.common import COMPACT_EVERY, finish, keep_last, with_trigger
 
 TOTALS_SCHEMA = T.StructType([T.StructField("region", T.StringType()), T.StructField("clicks", T.LongType())])
@@ -44,24 +43,19 @@ USER_REGIONS = (
     T.StructType().add("ts", "timestamp").add("partition", "integer").add("offset", "long").add("user_id", "string").add("region", "string")
 )
 CLICKS, REGIONS = "click_events", "user_regions"
-# A user's clicks are looked up together for this long a time: most users have few
-# clicks, and each stretch with clicks needs its own look back; a busy user's are split.
+# A user's clicks are looked up together.  Those of users with more than this many in
+# a batch are split by time; each stretch then needs its own look back.
+BUSY_CLICKS = 100_000
 BUCKET_SECONDS = 6 * 3600
 # Partitions of a published topic.
 TOPIC_PARTITIONS = 8
 
 
 def timeline(clicks_stream: DataFrame, regions_stream: DataFrame) -> DataFrame:
-    """Usable clicks and region records of both topics, one row per record."""
-    c = decode_clicks(clicks_stream).where((F.col("status") == OK) & F.col("user_id").isNotNull())
-    c = c.select(
-        F.lit(CLICKS).alias("topic"), "user_id", "ts", "partition", "offset", F.lit(None).cast("string").alias("region"), "clicks"
-    )
-    r = decode_regions(regions_stream).where(F.col("user_id").isNotNull())
-    r = r.select(
-        F.lit(REGIONS).alias("topic"), "user_id", "ts", "partition", "offset", "region", F.lit(None).cast("bigint").alias("clicks")
-    )
-    return c.unionByName(r)
+    """Usable clicks and region records of both topics, copies included, values still as bytes."""
+    c = clicks_stream.where((F.octet_length("value") == 8) & F.col("key").isNotNull()).withColumn("topic", F.lit(CLICKS))
+    r = regions_stream.where(F.col("key").isNotNull()).withColumn("topic", F.lit(REGIONS))
+    return c.unionByName(r).select("topic", utf8_text("key").alias("user_id"), "ts", "partition", "offset", "value")
 
 
 def apply_rows_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id: int, publish_to: str | None = None) -> None:
@@ -85,54 +79,67 @@ def apply_rows_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id:
         kept.compact(spark, totals_root, TOTALS_SCHEMA, ["region"], batch_id)
 
 
-def placed(events: DataFrame) -> DataFrame:
-    """A timeline without copies, dealt out by user and time for the as-of lookup."""
+def busy_users(events: DataFrame) -> list[str]:
+    """The users with the most clicks, if more than BUSY_CLICKS.
+
+    The counts are estimates: they decide how the work is spread, not its result.
+    """
+    top = events.where(F.col("topic") == CLICKS).agg(F.expr("approx_top_k(user_id, 1000, 10000)")).first()[0]
+    return [r["item"] for r in top or [] if r["count"] > BUSY_CLICKS]
+
+
+def placed(events: DataFrame, busy: list[str]) -> DataFrame:
+    """A timeline in the form of the as-of lookup, the users in ``busy`` split by time."""
     is_click = F.col("topic") == CLICKS
-    change = F.struct(F.col("region").isNull().alias("_deleted"), "region")
-    rows = events.select(
+    region = utf8_text("value")
+    return events.select(
         F.col("user_id").alias("_k"),
-        time_bucket(F.col("ts"), BUCKET_SECONDS).alias("_b"),
+        F.when(F.col("user_id").isin(busy), time_bucket(F.col("ts"), BUCKET_SECONDS)).alias("_b"),
         F.when(is_click, 1).otherwise(0).alias("_side"),
-        *("ts", "partition", "offset", "clicks"),
-        F.when(~is_click, change).alias("_v"),
+        *("ts", "partition", "offset"),
+        F.when(is_click, be_bytes_to_long("value")).alias("clicks"),
+        F.when(~is_click, F.struct(region.isNull().alias("_deleted"), region.alias("region"))).alias("_v"),
     )
-    # Copies share user and time, so they meet without another shuffle.
-    return distinct_records(rows.repartition("_k", "_b"))
 
 
 def folded(rows: DataFrame) -> DataFrame:
     """Click rows with the valid ones of a region summed into one; rejects stay as they are."""
     bad = is_reject(F.col("region"), F.col("clicks"))
     record = F.when(bad, F.struct("partition", "offset", "user_id", "ts", "clicks"))
+    # Sums of both halves of a long are exact, and faster than sums of wide decimals.
+    high, low = F.shiftright("clicks", 32), F.col("clicks").bitwiseAND(F.lit(2**32 - 1))
     sums = rows.where(bad.isNotNull()).groupBy("region", record.alias("reject")).agg(
-        F.sum(F.col("clicks").cast(EXACT_LONG_SUM)).alias("clicks"), F.max("ts").alias("ts")
+        F.sum(high).cast(EXACT_LONG_SUM).alias("high"), F.sum(low).alias("low"), F.max("ts").alias("ts")
     )
+    sums = sums.withColumn("clicks", (F.col("high") * F.lit(2**32) + F.col("low")).cast(EXACT_LONG_SUM))
     return sums.select("reject.partition", "reject.offset", "reject.user_id", "region", "clicks", "ts")
 
 
 def apply_batch(spark: SparkSession, root: str, events: DataFrame, batch_id: int, publish_to: str | None = None) -> None:
-    """Resolve and count the clicks of one batch of a timeline, and keep its changes."""
+    """Resolve and count the clicks of one batch of a timeline, and keep its changes.
+
+    The batch is read anew for each step: its files take less time to read than a
+    copy of them takes to store.
+    """
     users = f"{root}/user_regions"
-    events = placed(events).persist(StorageLevel.MEMORY_AND_DISK)
+    history = events
+    if kept.committed(spark, users):
+        # The records that set the regions in force are older than the batch.
+        asked = events.where(F.col("topic") == CLICKS).select("user_id").distinct()
+        known = kept.read_current(spark, users, USER_REGIONS, ["user_id"]).join(asked, "user_id", "left_semi")
+        known = known.withColumn("topic", F.lit(REGIONS)).withColumn("value", utf8_bytes("region")).drop("region")
+        history = events.unionByName(known)
+    found = last_before(placed(history, busy_users(events)), drop_copies=True)
+    region = F.coalesce(F.when(~F.col("_found._deleted"), F.col("_found.region")), F.lit(UNKNOWN))
+    rows = found.select("partition", "offset", "ts", F.col("_k").alias("user_id"), region.alias("region"), "clicks")
+    # Totals, rejects and publishing read the few rows that are left.
+    rows = folded(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        earlier = None
-        if kept.committed(spark, users):
-            asked = events.where("_side = 1").select("_k").distinct()
-            known = kept.read_current(spark, users, USER_REGIONS, ["user_id"]).withColumnRenamed("user_id", "_k")
-            earlier = known.join(asked, "_k", "left_semi").select("_k", F.struct(F.lit(False).alias("_deleted"), "region").alias("_v"))
-        found = last_before(events, earlier)
-        region = F.coalesce(F.when(~F.col("_found._deleted"), F.col("_found.region")), F.lit(UNKNOWN))
-        rows = found.select("partition", "offset", "ts", F.col("_k").alias("user_id"), region.alias("region"), "clicks")
-        # Totals, rejects and publishing read the few rows that are left.
-        rows = folded(rows).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            apply_rows_batch(spark, root, rows, batch_id, publish_to)
-        finally:
-            rows.unpersist()
-        changes = events.where("_side = 0").select("ts", "partition", "offset", F.col("_k").alias("user_id"), "_v.region", F.col("_v._deleted").alias("is_delete"))
-        keep_last(spark, users, USER_REGIONS, "user_id", changes, batch_id)
+        apply_rows_batch(spark, root, rows, batch_id, publish_to)
     finally:
-        events.unpersist()
+        rows.unpersist()
+    changes = events.where(F.col("topic") == REGIONS).withColumn("region", utf8_text("value"))
+    keep_last(spark, users, USER_REGIONS, "user_id", changes.withColumn("is_delete", F.col("region").isNull()), batch_id)
 
 
 def publish_totals(spark: SparkSession, totals_root: str, topic: str, batch_id: int, latest: int | None) -> None:

@@ -102,3 +102,15 @@ def test_with_next_matches_brute_force(spark):
         later = sorted((o2, t2) for k2, o2, t2 in rows if k2 == k and o2 > o)
         want[(k, o)] = later[0][1] if later else None
     assert got == want
+
+
+def test_last_before_without_buckets_counts_copies_once(spark):
+    ddl = "_k string, _b bigint, _side int, ts timestamp, partition int, offset bigint, _v struct<v:string>"
+    t = [at(s) for s in range(6)]
+    rows = [("a", None, 0, t[0], 0, 0, ("x",)), ("a", None, 1, t[1], 0, 1, None), ("a", None, 1, t[1], 0, 1, None)]
+    rows += [("a", None, 1, t[1], 1, 1, None), ("a", None, 0, t[2], 0, 2, ("y",)), ("a", None, 1, t[3], 0, 3, None)]
+    # A key with buckets beside it still gets its last change from an earlier bucket.
+    rows += [("b", 1, 0, t[0], 0, 4, ("z",)), ("b", 2, 1, t[4], 0, 5, None), ("b", 2, 1, t[4], 0, 5, None)]
+    found = last_before(spark.createDataFrame(rows, ddl), drop_copies=True)
+    got = sorted((r.offset, r.partition, r._found.v) for r in found.collect())
+    assert got == [(1, 0, "x"), (1, 1, "x"), (3, 0, "y"), (5, 0, "z")]

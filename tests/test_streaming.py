@@ -123,6 +123,17 @@ def test_valid_clicks_are_summed_before_they_are_kept(spark):
     assert got == {(None, "north", 2**63 + 7, 8), (10, "", 4, 10), (11, "north", -5, 11), (12, "north", -5, 12)}
 
 
+def test_region_clicks_of_busy_users_split_by_time(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(regions_live, "BUSY_CLICKS", 20)
+    events = regions_live.timeline(*(spark.read.schema(ENVELOPE).parquet(topic_path(folder, t)) for t in ("click_events", "user_regions")))
+    busy = regions_live.busy_users(events)
+    assert 0 < len(busy) < events.select("user_id").distinct().count()
+    regions_live.apply_batch(spark, str(tmp_path / "out"), events, 0)
+    usable, raw_log, _ = regions._inputs(spark, folder)
+    want = regions.totals_of_rows(regions.clicks_region_as_of(usable, raw_log))
+    assert spark_rows(regions_live.read_totals(spark, str(tmp_path / "out"))) == spark_rows(want)
+
+
 def test_published_totals_are_exact_topic_records(spark, tmp_path):
     # Made-up users; the sum of the clicks has no exact float.
     regions_of = [(b"ann", b"north", 1), (b"bob", b"south", 2), (b"cy", b"east", 3)]
