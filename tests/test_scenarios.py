@@ -57,6 +57,8 @@ def test_wrongly_typed_orders_and_changelogs_are_rejected(spark):
     assert statuses(decode_orders, '{"orderTotal":"12.50"}', '{"orderTotal":12.5}') == ["malformed", "ok"]
     assert statuses(decode_customers, '{"customerId":1,"customerName":123}', '{"customerName":null}') == ["malformed", "ok"]
     assert statuses(decode_products, '{"productPrice":"9.5"}', '{"productName":true}', '{"productPrice":9}') == ["malformed", "malformed", "ok"]
+    # Blanks may stand before an object, anything else may not.
+    assert statuses(decode_products, '\t\r\n {"productPrice":9} ', 'x{"productPrice":9}', '[{"productPrice":9}]', "") == ["ok"] + 3 * ["malformed"]
 
 
 def test_report_takes_decimals_from_the_price_itself(spark):
