@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from keyedflow.operators import asof
 from keyedflow.operators.asof import asof_lookup, last_before
 from keyedflow.operators.lateness import with_stream_time
 from keyedflow.operators.running import running_sum
@@ -15,7 +17,9 @@ from tests.conftest import at
 ROWS = "k string, ts timestamp, partition int, offset bigint"
 
 
-def test_asof_lookup_matches_brute_force(spark):
+@pytest.mark.parametrize("busy_records", [asof.BUSY_RECORDS, 100, 0])
+def test_asof_lookup_matches_brute_force(spark, monkeypatch, busy_records):
+    monkeypatch.setattr(asof, "BUSY_RECORDS", busy_records)
     rnd = random.Random(7)
     keys = ["hot"] * 8 + ["a", "b", None]
     events, changes = [], []
@@ -45,6 +49,22 @@ def test_asof_lookup_matches_brute_force(spark):
     assert got == want
 
 
+def test_events_of_keys_with_few_records_are_shuffled_once(spark):
+    ev = spark.range(2000).selectExpr("cast(id % 50 as string) k", "timestamp_seconds(id * 60) ts", "0 partition", "id offset")
+    ch = ev.where("offset < 100").withColumn("v", F.col("k"))
+    found = asof_lookup(ev, ch, "k", "k", ["v"], F.lit(False), "found")
+    assert found.where("found.v = k").count() == 2000 and len(found.collect()) == 2000
+    # Only the plan as it was run counts: steps for busy keys drop out of it.
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning(_k") == 1
+
+
+def test_busy_keys_count_events_and_changes(spark, monkeypatch):
+    monkeypatch.setattr(asof, "BUSY_RECORDS", 10)
+    few, many = spark.range(3).selectExpr("id"), spark.range(12).selectExpr("if(id < 10, 1L, null)")
+    assert [r._busy for r in asof.busy_keys(few, many).collect()] == [1]
+
+
 def test_earlier_changes_hold_until_the_first_new_one(spark):
     change = "struct<_deleted:boolean,v:string>"
     rows = [("a", 0, 1, at(1), None), ("a", 0, 0, at(2), (False, "new")), ("a", 0, 1, at(3), None), ("a", 5, 1, at(50), None), ("b", 5, 1, at(51), None)]
