enrich_orders_live_changing: a batch's records are decoded once for all lookups

Symptom: Enriching 0.5 million orders took 9,108 CPU seconds a GB and shuffled 417 MB, from an input of about 20 MB.
Evidence: Only the raw batch was stored. Every use of its orders and changes parsed the JSON and removed copies again, in some 20 stages that each wrote the same 16 MB.
Fix: The decoded orders, customers and products of a batch are stored beside it until the batch ends. Undecodable orders are counted while they are written, and the first batch no longer looks into empty tables of kept versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3244 -> 1418 s, shuffle 4.16 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 9.86 -> 3.33 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 201 -> 118 MB; at 6 GB of input CPU 15302 -> 3746 s, shuffle 24.57 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 58.98 -> 19.88 GB, longest task 58 -> 56 s, peak JVM execution memory of a task 503 -> 239 MB; with hot keys, at 1 GB of input CPU 3300 -> 1293 s, shuffle 4.16 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 10.94 -> 3.33 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 201 -> 118 MB.

@@ -33,8 +33,11 @@ def finish(*queries: StreamingQuery) -> None:
 
 def with_known(spark: SparkSession, table: str, schema: T.StructType, key: str, changes: DataFrame, asked: DataFrame) -> DataFrame:
     """The batch's changes, and the kept version of every key asked for."""
+    changes = changes.select(*schema.names, "is_delete")
+    if not kept.committed(spark, table):
+        return changes
     known = kept.read_current(spark, table, schema, [key]).join(asked, F.col(key) == F.col("asked"), "left_semi")
-    return changes.select(*schema.names, "is_delete").unionByName(known.withColumn("is_delete", F.lit(False)))
+    return changes.unionByName(known.withColumn("is_delete", F.lit(False)))
 
 
 def keep_last(spark: SparkSession, table: str, schema: T.StructType, key: str, changes: DataFrame, batch_id: int) -> None:

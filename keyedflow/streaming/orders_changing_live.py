@@ -6,7 +6,7 @@ later changes only affect later orders.  An order that finds no customer or
 no product is dropped for good.
 
 The versions in force before a batch are kept as two tables, one row per key.
-Each micro-batch:
+Each micro-batch is decoded once for all lookups, and then:
 
 1. looks up the kept versions of the keys that its orders name, and adds the
    batch's own changes,
@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from keyedflow.operators.decode import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
+from keyedflow.operators.tap import tap
 from keyedflow.plans.orders import customer_changes, enrich_from_versions, order_rejects, product_changes, usable_orders
 from keyedflow.session import job_folder
 from keyedflow.sources import kept
@@ -54,13 +55,16 @@ PRODUCT_VERSIONS = _record("product_key").add("product_id", "long").add("product
 def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
     """Enrich the orders of one batch of records (topic and envelope)."""
     enriched, rejected, customers, products = (f"{root}/{t}" for t in ("enriched_orders", "order_rejects", "customers", "products"))
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    raw = {t: batch.where(F.col("topic") == t).drop("topic") for t in (ORDERS, CUSTOMERS, PRODUCTS)}
+    orders = usable_orders(raw[ORDERS])
+    customer = customer_changes(raw[CUSTOMERS]).where("customer_key is not null")
+    customer = distinct_records(customer.select(*CUSTOMER_VERSIONS.names, "is_delete"))
+    product = product_changes(raw[PRODUCTS]).where("product_key is not null")
+    product = distinct_records(product.select(*PRODUCT_VERSIONS.names, "is_delete"))
+    # The steps below ask for decoded records many times; each payload is parsed once for them.
+    stored = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (batch, orders, customer, product)]
     try:
-        raw = {t: batch.where(F.col("topic") == t).drop("topic") for t in (ORDERS, CUSTOMERS, PRODUCTS)}
-        customer = distinct_records(customer_changes(raw[CUSTOMERS]).where("customer_key is not null"))
-        product = distinct_records(product_changes(raw[PRODUCTS]).where("product_key is not null"))
         if not kept.committed(spark, enriched, batch=batch_id):
-            orders = usable_orders(raw[ORDERS])
             done = enrich_from_versions(
                 orders,
                 with_known(spark, customers, CUSTOMER_VERSIONS, "customer_key", customer, orders.select(F.col("customer_id").alias("asked"))),
@@ -68,13 +72,14 @@ def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int)
             )
             kept.commit(done, enriched, batch_id)
         if not kept.committed(spark, rejected, batch=batch_id):
-            rejects = order_rejects(raw[ORDERS])
-            log.warning("undecodable orders skipped: %s", rejects.count())
-            kept.commit(rejects, rejected, batch_id)
+            rejects, seen = tap(order_rejects(raw[ORDERS]), "order_rejects")
+            if kept.commit(rejects, rejected, batch_id):
+                log.warning("undecodable orders skipped: %s", seen.get["records"])
         keep_last(spark, customers, CUSTOMER_VERSIONS, "customer_key", customer, batch_id)
         keep_last(spark, products, PRODUCT_VERSIONS, "product_key", product, batch_id)
     finally:
-        batch.unpersist()
+        for df in stored:
+            df.unpersist()
 
 
 def read_enriched(spark: SparkSession, root: str) -> DataFrame:
