land_broker_topics: offset ranges of all topics are found in one pass

Symptom: Landing seven topics scanned each stored micro-batch 14 times, twice for every topic.
Evidence: Before a topic was written, a job of its own went through the whole batch for the topic's lowest and highest offsets.
Fix: One job per micro-batch finds the ranges of all topics and their partitions. Records of topics that aren't landed are no longer stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1476 -> 1344 s, shuffle 4.88 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 32.01 -> 20.35 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7298 -> 7832 s, shuffle 30.28 -> 30.28 GB, spill 0.00 -> 0.00 GB, read 195.63 -> 124.27 GB, longest task 57 -> 65 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1326 -> 1485 s, shuffle 4.88 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 32.01 -> 20.35 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -53,13 +53,12 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED).parquet(path)
 
 
-def _land(records: DataFrame, path: str, batch_id: int) -> None:
-    """Add the records of one topic that its table doesn't hold yet."""
+def _land(records: DataFrame, ranges: list[Row], path: str, batch_id: int) -> None:
+    """Add the records of one topic that its table doesn't hold yet.
+
+    ``ranges`` has the lowest and highest offset of each of their partitions.
+    """
     spark = records.sparkSession
-    # One row per topic partition.
-    ranges = records.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
-    if not ranges:
-        return
     near = reduce(
         lambda a, b: a | b, ((F.col("partition") == r.partition) & F.col("offset").between(r.low, r.high) for r in ranges)
     )
@@ -87,10 +86,13 @@ def land_topics(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         records = batch.select("topic", "key", "value", F.col("timestamp").alias("ts"), "partition", "offset")
-        records = records.persist(StorageLevel.MEMORY_AND_DISK)
+        records = records.where(F.col("topic").isin([*paths])).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # One row per topic partition.
+            ends = records.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
             for topic, path in paths.items():
-                _land(records.where(F.col("topic") == topic), path, batch_id)
+                if ranges := [r for r in ends if r.topic == topic]:
+                    _land(records.where(F.col("topic") == topic), ranges, path, batch_id)
         finally:
             records.unpersist()
 

@@ -38,6 +38,17 @@ def test_records_delivered_again_are_landed_once(spark, tmp_path):
     assert got.where("topic = 'b' and offset = 5").first().ts == at(5)
 
 
+def test_offset_ranges_of_all_topics_are_found_in_one_pass(spark, tmp_path, monkeypatch):
+    asked, frame = [], type(spark.range(1))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: asked.append(df.columns) or collect(df))
+    # The topics have known records at different offsets of the same partition.
+    out = land(spark, tmp_path, [record("a", 5), record("b", 1), record("b", 9)], [record("a", 1), record("a", 9), record("b", 5), record("b", 9)])
+    assert asked == [["topic", "partition", "low", "high"]] * 2
+    got = landed_records(spark, out, ["a", "b", "none"]).collect()
+    assert sorted((r.topic, r.offset) for r in got) == [("a", 1), ("a", 5), ("a", 9), ("b", 1), ("b", 5), ("b", 9)]
+
+
 def test_a_batch_that_was_broken_off_is_written_anew(spark, tmp_path):
     out = land(spark, tmp_path, [record("a", 1)])
     # The second micro-batch left one of its records behind before it broke off.
